@@ -17,8 +17,13 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.plans import bronze as B, dimensions as D, gold as G, reviews as R, silver as S
-from larder.session import ensure_utc
+from larder.functions.reviews import review_prompt
+from larder.operators.classify import classify_reviews
+from larder.plans import analytics as An, bronze as B, dashboards as Dash, dimensions as D, gold as G
+from larder.plans import prepare as P, reports as Rep, reviews as R, runlog as RunLog, silver as S
+from larder.schemas import ORDER_HISTORY
+from larder.session import ensure_utc, run_folder
+from larder.sources.snapshot import SNAPSHOT_TABLES, snapshot_tables
 from larder.sources.tables import read_source
 
 # Reference date of the customer profile's at-risk flag.
@@ -93,3 +98,208 @@ def gold_customer_360(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def gold_restaurant_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.restaurant_reviews(silver_fact_reviews(spark, source_dir), dim_restaurants(spark, source_dir))
+
+
+# ---- dashboards ---------------------------------------------------------------
+
+def _facts(spark: SparkSession, source_dir: str):
+    bronze = bronze_orders(spark, source_dir)
+    return S.fact_orders(bronze), S.fact_order_items(bronze)
+
+
+def sales_kpis(spark: SparkSession, source_dir: str, start=None, end=None) -> DataFrame:
+    return Dash.sales_kpis(silver_fact_orders(spark, source_dir), start, end)
+
+
+def daily_sales(spark: SparkSession, source_dir: str, start=None, end=None) -> DataFrame:
+    return Dash.daily_sales(gold_sales_summary(spark, source_dir), start, end)
+
+
+def best_selling_items(spark: SparkSession, source_dir: str, start=None, end=None, k: int = 10) -> DataFrame:
+    return Dash.best_selling_items(silver_fact_order_items(spark, source_dir), k, start, end)
+
+
+def orders_by_weekday(spark: SparkSession, source_dir: str, start=None, end=None) -> DataFrame:
+    return Dash.orders_by_weekday(silver_fact_orders(spark, source_dir), start, end)
+
+
+def peak_hour_heatmap(spark: SparkSession, source_dir: str, start=None, end=None) -> DataFrame:
+    return Dash.peak_hour_heatmap(silver_fact_orders(spark, source_dir), start, end)
+
+
+def revenue_by_order_type(spark: SparkSession, source_dir: str, start=None, end=None) -> DataFrame:
+    return Dash.revenue_by_order_type(silver_fact_orders(spark, source_dir), start, end)
+
+
+def revenue_by_category(spark: SparkSession, source_dir: str, start=None, end=None) -> DataFrame:
+    return Dash.revenue_by_category(silver_fact_order_items(spark, source_dir), start, end)
+
+
+def _scoped_reviews(spark: SparkSession, source_dir: str, restaurant_name: str | None) -> DataFrame:
+    return Dash.restaurant_filter(silver_fact_reviews(spark, source_dir),
+                                  dim_restaurants(spark, source_dir), restaurant_name)
+
+
+def review_volume(spark: SparkSession, source_dir: str, grain: str = "day",
+                  restaurant_name: str | None = None) -> DataFrame:
+    return Dash.review_volume(_scoped_reviews(spark, source_dir, restaurant_name), grain)
+
+
+def restaurant_rating(spark: SparkSession, source_dir: str, restaurant_name: str | None = None) -> DataFrame:
+    return Dash.restaurant_rating(gold_restaurant_reviews(spark, source_dir), restaurant_name)
+
+
+def sentiment_counts(spark: SparkSession, source_dir: str, restaurant_name: str | None = None) -> DataFrame:
+    return Dash.sentiment_counts(_scoped_reviews(spark, source_dir, restaurant_name))
+
+
+def sentiment_trend(spark: SparkSession, source_dir: str, grain: str = "day",
+                    restaurant_name: str | None = None) -> DataFrame:
+    return Dash.sentiment_trend(_scoped_reviews(spark, source_dir, restaurant_name), grain)
+
+
+def rating_distribution(spark: SparkSession, source_dir: str, restaurant_name: str | None = None) -> DataFrame:
+    return Dash.rating_distribution(_scoped_reviews(spark, source_dir, restaurant_name))
+
+
+def issue_categories(spark: SparkSession, source_dir: str, restaurant_name: str | None = None) -> DataFrame:
+    return Dash.issue_categories(_scoped_reviews(spark, source_dir, restaurant_name))
+
+
+def recent_review_feed(spark: SparkSession, source_dir: str, restaurant_name: str | None = None,
+                       k: int = 10) -> DataFrame:
+    return Dash.recent_review_feed(_scoped_reviews(spark, source_dir, restaurant_name), k)
+
+
+# ---- run log --------------------------------------------------------------------
+
+def run_log_planning(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    return RunLog.run_log_planning(_src(spark, source_dir, "run_log"), k)
+
+
+def flow_latest_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    return RunLog.flow_latest_status(_src(spark, source_dir, "run_log"))
+
+
+# ---- quality and reconciliation ---------------------------------------------------
+
+def order_quality_rule_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Rep.order_quality_rule_counts(bronze_orders(spark, source_dir))
+
+
+def rejected_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Rep.rejected_orders(bronze_orders(spark, source_dir))
+
+
+def order_total_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Rep.order_total_reconciliation(bronze_orders(spark, source_dir))
+
+
+def lines_of_rejected_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    orders, items = _facts(spark, source_dir)
+    return Rep.lines_of_rejected_orders(orders, items)
+
+
+def orphan_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Rep.orphan_reviews(_src(spark, source_dir, "reviews"), bronze_orders(spark, source_dir))
+
+
+def undecodable_order_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Rep.undecodable_order_events(_src(spark, source_dir, "order_events"))
+
+
+def late_order_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Rep.late_order_arrivals(_src(spark, source_dir, "order_events"))
+
+
+# ---- analytics ----------------------------------------------------------------------
+
+def rating_by_order_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    return An.rating_by_order_type(silver_fact_reviews(spark, source_dir), silver_fact_orders(spark, source_dir))
+
+
+def restaurant_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    return An.restaurant_scorecard(dim_restaurants(spark, source_dir), silver_fact_orders(spark, source_dir),
+                                   silver_fact_reviews(spark, source_dir))
+
+
+def city_monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    return An.city_monthly_sales(silver_fact_orders(spark, source_dir), dim_restaurants(spark, source_dir))
+
+
+def restaurant_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    return An.restaurant_daily_sales(silver_fact_orders(spark, source_dir))
+
+
+def item_sales_by_restaurant(spark: SparkSession, source_dir: str) -> DataFrame:
+    return An.item_sales_by_restaurant(silver_fact_order_items(spark, source_dir))
+
+
+def approx_unique_customers_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    return An.approx_unique_customers_daily(silver_fact_orders(spark, source_dir))
+
+
+def approx_restaurant_reach(spark: SparkSession, source_dir: str) -> DataFrame:
+    return An.approx_restaurant_reach(silver_fact_orders(spark, source_dir))
+
+
+# ---- preparation --------------------------------------------------------------------
+
+def order_event_encode(spark: SparkSession, source_dir: str) -> DataFrame:
+    return P.order_event_encode(_src(spark, source_dir, "order_history"))
+
+
+def nest_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return P.nest_order_lines(silver_fact_order_items(spark, source_dir))
+
+
+def menu_by_restaurant(spark: SparkSession, source_dir: str) -> DataFrame:
+    return P.menu_by_restaurant(_src(spark, source_dir, "menu_items"))
+
+
+def load_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return P.load_profile(bronze_orders(spark, source_dir))
+
+
+def order_sample(spark: SparkSession, source_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    return P.order_sample(silver_fact_orders(spark, source_dir), fraction, seed)
+
+
+def deduplicate_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    return P.deduplicate_orders(_src(spark, source_dir, "order_events"), _src(spark, source_dir, "order_history"))
+
+
+def csv_export_roundtrip(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export the history as headered CSV in time order and read it back."""
+    path = out_dir or f"{run_folder(spark, 'csv-export')}/order_history"
+    P.csv_export(_src(spark, source_dir, "order_history"), path, "timestamp")
+    return P.csv_scan(spark, path, ORDER_HISTORY)
+
+
+def review_classification(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each review with the prompt a language model would get and the default classifier's answer."""
+    reviews = _src(spark, source_dir, "reviews")
+    return classify_reviews(reviews.select("review_id", "review_text")).select(
+        "review_id", review_prompt("review_text").alias("prompt"), "analysis_json")
+
+
+def source_snapshot_load(spark: SparkSession, source_dir: str, out_dir: str | None = None,
+                         partitions: int = 8) -> DataFrame:
+    """Copy each source table as an initial snapshot and report rows per table.
+
+    Against a live database use ``larder.sources.jdbc.jdbc_snapshot``; here
+    the source folder stands in for the database, read as parallel splits.
+    """
+    root = out_dir or run_folder(spark, "snapshot")
+    return snapshot_tables(spark, {name: _src(spark, source_dir, name) for name in SNAPSHOT_TABLES},
+                           root, partitions)
+
+
+# Commit time at which ``customer_state_as_of`` reconstructs the dimension by default.
+CUSTOMER_STATE_AS_OF = dt.datetime(2025, 8, 15, tzinfo=dt.timezone.utc)
+
+
+def customer_state_as_of(spark: SparkSession, source_dir: str, as_of=CUSTOMER_STATE_AS_OF) -> DataFrame:
+    """The customer dimension as it stood at commit time ``as_of``."""
+    return D.customers_as_of(_src(spark, source_dir, "customers"), _src(spark, source_dir, "customer_changes"),
+                             as_of)

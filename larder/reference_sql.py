@@ -24,11 +24,34 @@ FRAGMENTS = {
     "dim_customers": [],
     "dim_menu_items": [],
     "valid_reviews": [],
+    "gold_sales_summary": ["silver_fact_orders"],
 }
 
 # Fragments each query statement reads directly.
 QUERY_NEEDS = {
     "gold_sales_summary": ["silver_fact_orders"],
+    "sales_kpis": ["silver_fact_orders"],
+    "daily_sales": ["gold_sales_summary"],
+    "best_selling_items": ["silver_fact_order_items"],
+    "orders_by_weekday": ["silver_fact_orders"],
+    "peak_hour_heatmap": ["silver_fact_orders"],
+    "revenue_by_order_type": ["silver_fact_orders"],
+    "revenue_by_category": ["silver_fact_order_items"],
+    "review_volume": ["valid_reviews"],
+    "rating_distribution": ["valid_reviews"],
+    "restaurant_rating": ["valid_reviews", "dim_restaurants"],
+    "restaurant_scorecard": ["valid_reviews", "dim_restaurants", "silver_fact_orders"],
+    "order_quality_rule_counts": ["order_fact_columns"],
+    "rejected_orders": ["order_fact_columns"],
+    "order_total_reconciliation": ["fact_orders_all"],
+    "lines_of_rejected_orders": ["silver_fact_orders", "silver_fact_order_items"],
+    "orphan_reviews": ["bronze_orders"],
+    "rating_by_order_type": ["valid_reviews", "silver_fact_orders"],
+    "city_monthly_sales": ["silver_fact_orders", "dim_restaurants"],
+    "restaurant_daily_sales": ["silver_fact_orders"],
+    "item_sales_by_restaurant": ["silver_fact_order_items"],
+    "nest_order_lines": ["silver_fact_order_items"],
+    "load_profile": ["order_fact_columns"],
     "gold_customer_360": ["silver_fact_orders", "silver_fact_order_items", "dim_customers",
                           "dim_restaurants", "valid_reviews"],
 }
