@@ -21,10 +21,12 @@ from larder.functions.reviews import review_prompt
 from larder.operators.classify import classify_reviews
 from larder.plans import analytics as An, bronze as B, dashboards as Dash, dimensions as D, gold as G
 from larder.plans import prepare as P, reports as Rep, reviews as R, runlog as RunLog, silver as S
-from larder.schemas import ORDER_HISTORY
+from larder.schemas import CUSTOMER_CHANGES, ORDER_HISTORY
 from larder.session import ensure_utc, run_folder
 from larder.sources.snapshot import SNAPSHOT_TABLES, snapshot_tables
-from larder.sources.tables import read_source
+from larder.sources.tables import read_source, table_path
+from larder.streaming import changes as Chg, live as Live, refresh as Ref, sources as Src
+from larder.streaming.sinks import run_until_idle
 
 # Reference date of the customer profile's at-risk flag.
 PROFILE_AS_OF = dt.date(2025, 10, 1)
@@ -303,3 +305,105 @@ def customer_state_as_of(spark: SparkSession, source_dir: str, as_of=CUSTOMER_ST
     """The customer dimension as it stood at commit time ``as_of``."""
     return D.customers_as_of(_src(spark, source_dir, "customers"), _src(spark, source_dir, "customer_changes"),
                              as_of)
+
+
+# ---- streams and incremental jobs -------------------------------------------------
+
+def _topic_stream(spark: SparkSession, source_dir: str, max_files: int | None = None) -> DataFrame:
+    ensure_utc(spark)
+    return Src.topic_file_stream(spark, Src.stream_glob(table_path(source_dir, "order_events")), max_files)
+
+
+def _read_facts(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    return spark.read.parquet(path).select(*columns)
+
+
+def ingest_order_events(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Stream the captured order topic into bronze orders; returns the stored bronze rows."""
+    root = root or run_folder(spark, "ingest-order-events")
+    run_until_idle(Live.ingest_order_events(_topic_stream(spark, source_dir), f"{root}/bronze",
+                                            f"{root}/checkpoints/bronze"))
+    return spark.read.schema(Live.BRONZE_SCHEMA).parquet(f"{root}/bronze")
+
+
+def stream_orders_to_silver(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Topic to bronze to both silver facts, each a checkpointed stream; returns fact_orders."""
+    root = root or run_folder(spark, "orders-to-silver")
+    run_until_idle(Live.ingest_order_events(_topic_stream(spark, source_dir), f"{root}/bronze",
+                                            f"{root}/checkpoints/bronze"))
+    for q in Live.stream_bronze_to_silver(spark, f"{root}/bronze", f"{root}/fact_orders",
+                                          f"{root}/fact_order_items", f"{root}/checkpoints"):
+        run_until_idle(q)
+    return _read_facts(spark, f"{root}/fact_orders", S.FACT_ORDER_COLUMNS)
+
+
+def order_stream_dedup(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Live orders with redeliveries removed across micro-batches; one row per order id."""
+    root = root or run_folder(spark, "order-stream-dedup")
+    run_until_idle(Live.stream_deduplicate_orders(spark, _topic_stream(spark, source_dir), f"{root}/orders",
+                                                  f"{root}/checkpoints/dedup"))
+    return Live.deduplicated_orders(spark, f"{root}/orders").select(*B.BRONZE_ORDER_COLUMNS)
+
+
+def customer_cdc_stream(spark: SparkSession, source_dir: str, root: str | None = None,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Apply the customer change feed as a stream onto the snapshot; returns the dimension."""
+    root = root or run_folder(spark, "customer-cdc")
+    state = f"{root}/state"
+    Chg.initialize_state(spark, state, _src(spark, source_dir, "customers"), D.CUSTOMER_KEYS,
+                         D.DIM_CUSTOMER_COLUMNS)
+    changes = Src.file_stream(spark, Src.stream_glob(table_path(source_dir, "customer_changes")),
+                              CUSTOMER_CHANGES, "parquet", max_files_per_trigger)
+    run_until_idle(Chg.stream_changes(spark, changes, state, f"{root}/checkpoints/changes",
+                                      D.CUSTOMER_KEYS, D.DIM_CUSTOMER_COLUMNS))
+    return Chg.current_dimension(spark, state, D.CUSTOMER_KEYS, D.DIM_CUSTOMER_COLUMNS)
+
+
+def _live_facts(spark: SparkSession, source_dir: str, root: str) -> None:
+    run_until_idle(Live.ingest_order_events(_topic_stream(spark, source_dir), f"{root}/bronze",
+                                            f"{root}/checkpoints/bronze"))
+    for q in Live.stream_bronze_to_silver(spark, f"{root}/bronze", f"{root}/fact_orders",
+                                          f"{root}/fact_order_items", f"{root}/checkpoints"):
+        run_until_idle(q)
+
+
+def live_hourly_revenue(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Orders and revenue per restaurant and hour of order time from the live topic, kept
+    current per micro-batch; late orders update their old window."""
+    root = root or run_folder(spark, "live-hourly-revenue")
+    _live_facts(spark, source_dir, root)
+    facts_path, out = f"{root}/fact_orders", f"{root}/hourly_revenue"
+    run_until_idle(Ref.stream_refresh(
+        spark, Live.fact_stream(spark, facts_path), lambda: spark.read.parquet(facts_path),
+        Ref.hourly_revenue, out, "order_date", f"{root}/checkpoints/hourly_revenue"))
+    return spark.read.parquet(out).select("restaurant_id", "window_start", "orders", "revenue")
+
+
+def refresh_sales_summary_incremental(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Load the history once, then the live topic, refreshing only the summary dates each
+    batch touches; returns the stored summary."""
+    root = root or run_folder(spark, "sales-summary-refresh")
+    facts_path, out = f"{root}/fact_orders", f"{root}/sales_summary"
+
+    def refresh():
+        bronze = [f"{root}/bronze/history", f"{root}/bronze/live"]
+        for q in Live.stream_bronze_to_silver(spark, bronze, facts_path, f"{root}/fact_order_items",
+                                              f"{root}/checkpoints"):
+            run_until_idle(q)
+        run_until_idle(Ref.stream_refresh(
+            spark, Live.fact_stream(spark, facts_path), lambda: spark.read.parquet(facts_path),
+            G.sales_summary, out, "order_date", f"{root}/checkpoints/sales_summary"))
+
+    ensure_utc(spark)
+    Live.prepare_bronze_folder(spark, f"{root}/bronze/live")
+    run_until_idle(Live.ingest_history_files(spark, Src.stream_glob(table_path(source_dir, "order_history")),
+                                             f"{root}/bronze/history", f"{root}/checkpoints/history"))
+    refresh()
+    run_until_idle(Live.ingest_order_events(_topic_stream(spark, source_dir), f"{root}/bronze/live",
+                                            f"{root}/checkpoints/live"))
+    refresh()
+    return spark.read.parquet(out).select(*SALES_SUMMARY_COLUMNS)
+
+
+SALES_SUMMARY_COLUMNS = ["order_date", "total_orders", "total_revenue", "avg_order_value", "unique_customers",
+                         "unique_restaurants", "dine_in_orders", "takeaway_orders", "delivery_orders"]

@@ -52,6 +52,11 @@ QUERY_NEEDS = {
     "item_sales_by_restaurant": ["silver_fact_order_items"],
     "nest_order_lines": ["silver_fact_order_items"],
     "load_profile": ["order_fact_columns"],
+    "ingest_order_events": ["bronze_orders"],
+    "stream_orders_to_silver": ["fact_orders_all"],
+    "live_hourly_revenue": ["fact_orders_all"],
+    "customer_cdc_stream": ["dim_customers"],
+    "refresh_sales_summary_incremental": ["gold_sales_summary"],
     "gold_customer_360": ["silver_fact_orders", "silver_fact_order_items", "dim_customers",
                           "dim_restaurants", "valid_reviews"],
 }
