@@ -22,7 +22,7 @@ from larder.operators.classify import classify_reviews
 from larder.plans import analytics as An, bronze as B, dashboards as Dash, dimensions as D, gold as G
 from larder.plans import prepare as P, reports as Rep, reviews as R, runlog as RunLog, silver as S
 from larder.schemas import CUSTOMER_CHANGES, ORDER_HISTORY
-from larder.session import ensure_utc, run_folder
+from larder.session import ensure_utc, run_folder, work_root
 from larder.sources.snapshot import SNAPSHOT_TABLES, snapshot_tables
 from larder.sources.tables import read_source, table_path
 from larder.streaming import changes as Chg, live as Live, refresh as Ref, sources as Src
