@@ -6,8 +6,8 @@ SELECT order_date,
             AS DECIMAL(10, 2)) AS avg_order_value,
        CAST(count(DISTINCT customer_id) AS BIGINT) AS unique_customers,
        CAST(count(DISTINCT restaurant_id) AS BIGINT) AS unique_restaurants,
-       CAST(count_if(order_type = 'dine_in') AS BIGINT) AS dine_in_orders,
-       CAST(count_if(order_type = 'takeaway') AS BIGINT) AS takeaway_orders,
-       CAST(count_if(order_type = 'delivery') AS BIGINT) AS delivery_orders
+       CAST(count_if(coalesce(order_type = 'dine_in', false)) AS BIGINT) AS dine_in_orders,
+       CAST(count_if(coalesce(order_type = 'takeaway', false)) AS BIGINT) AS takeaway_orders,
+       CAST(count_if(coalesce(order_type = 'delivery', false)) AS BIGINT) AS delivery_orders
 FROM silver_fact_orders
 GROUP BY order_date

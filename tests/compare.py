@@ -66,7 +66,7 @@ def rows_of_spark(df) -> tuple[list[str], list[tuple]]:
 
 
 def rows_of_sql(con, sql: str) -> tuple[list[str], list[tuple]]:
-    table = con.execute(sql).to_arrow_table()
+    table = con.sql(sql).to_arrow_table()
     cols = table.column_names
     return cols, [tuple(norm(r[c], c) for c in cols) for r in table.to_pylist()]
 
