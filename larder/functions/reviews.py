@@ -74,25 +74,35 @@ def review_prompt(text) -> Column:
     return F.concat(F.lit(REVIEW_INSTRUCTION), text)
 
 
-def lexicon_analysis(text) -> Column:
-    """The default classifier's JSON answer for a review text; NULL text gives NULL."""
+def lexicon_matches(text) -> Column:
+    """Per pattern: match count and first matched phrase, over lower-cased, space-normalised text.
+
+    Returned as one struct so a caller can evaluate it once per row (see
+    ``larder.plans.bronze.parse_once``) and derive the answer from it.
+    """
     text = F.col(text) if isinstance(text, str) else text
     lowered = F.lower(F.regexp_replace(text, r"\s+", " "))
+    fields = [F.regexp_count(lowered, F.lit(POSITIVE_PATTERN)).alias("positive"),
+              F.regexp_count(lowered, F.lit(NEGATIVE_PATTERN)).alias("negative")]
+    for issue in ISSUES:
+        fields += [F.regexp_count(lowered, F.lit(ISSUE_PATTERNS[issue])).alias(f"{issue}_hits"),
+                   F.regexp_extract(lowered, ISSUE_PATTERNS[issue], 0).alias(f"{issue}_phrase")]
+    return F.struct(*fields)
+
+
+def lexicon_answer(matches) -> Column:
+    """The JSON answer built from ``lexicon_matches``; NULL when the matches are NULL."""
+    m = F.col(matches) if isinstance(matches, str) else matches
     fields = []
     issue_hits = F.lit(0)
     for issue in ISSUES:
-        pattern = F.lit(ISSUE_PATTERNS[issue])
-        hit = F.regexp_count(lowered, pattern)
-        flag = hit > 0
-        issue_hits = issue_hits + hit
-        reason = F.when(flag, F.concat(F.lit("mentions \""), F.regexp_extract(lowered, ISSUE_PATTERNS[issue], 0),
-                                       F.lit("\""))).otherwise(F.lit(""))
-        fields += [flag.alias(f"issue_{issue}"), reason.alias(f"issue_{issue}_reason")]
-    score = (F.regexp_count(lowered, F.lit(POSITIVE_PATTERN))
-             - F.regexp_count(lowered, F.lit(NEGATIVE_PATTERN)) - issue_hits)
-    sentiment = (F.when(score > 0, "positive").when(score < 0, "negative").otherwise("neutral"))
-    answer = F.to_json(F.struct(sentiment.alias("sentiment"), *fields))
-    return F.when(text.isNotNull(), answer)
+        hits = m[f"{issue}_hits"]
+        issue_hits = issue_hits + hits
+        reason = F.when(hits > 0, F.concat(F.lit('mentions "'), m[f"{issue}_phrase"], F.lit('"'))).otherwise("")
+        fields += [(hits > 0).alias(f"issue_{issue}"), reason.alias(f"issue_{issue}_reason")]
+    score = m["positive"] - m["negative"] - issue_hits
+    sentiment = F.when(score > 0, "positive").when(score < 0, "negative").otherwise("neutral")
+    return F.when(m.isNotNull(), F.to_json(F.struct(sentiment.alias("sentiment"), *fields)))
 
 
 def analysis_fields(analysis_json) -> list[Column]:

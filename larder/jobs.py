@@ -85,14 +85,27 @@ def gold_sales_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return G.sales_summary(silver_fact_orders(spark, source_dir))
 
 
+def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a Parquet table under the shared work folder and read it back.
+
+    Used where a job reads the same silver table in several branches: the
+    raw feeds are decoded once, the branches read only the columns they
+    need, and the lineage ends at the stored files (so a lost executor
+    re-reads files instead of recomputing the decode).
+    """
+    path = f"{run_folder(spark, name)}/{name}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def gold_customer_360(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Customer profiles as of PROFILE_AS_OF."""
+    """Customer profiles as of PROFILE_AS_OF, over stored silver facts."""
     bronze = bronze_orders(spark, source_dir)
     return G.customer_360(
         dim_customers(spark, source_dir),
         dim_restaurants(spark, source_dir),
-        S.fact_orders(bronze),
-        S.fact_order_items(bronze),
+        stored(spark, S.fact_orders(bronze), "fact_orders"),
+        stored(spark, S.fact_order_items(bronze), "fact_order_items"),
         silver_fact_reviews(spark, source_dir),
         PROFILE_AS_OF,
     )
@@ -110,7 +123,7 @@ def _facts(spark: SparkSession, source_dir: str):
 
 
 def sales_kpis(spark: SparkSession, source_dir: str, start=None, end=None) -> DataFrame:
-    return Dash.sales_kpis(silver_fact_orders(spark, source_dir), start, end)
+    return Dash.sales_kpis(stored(spark, silver_fact_orders(spark, source_dir), "fact_orders"), start, end)
 
 
 def daily_sales(spark: SparkSession, source_dir: str, start=None, end=None) -> DataFrame:

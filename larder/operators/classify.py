@@ -16,7 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.functions import pandas_udf
 
-from larder.functions.reviews import lexicon_analysis, review_prompt
+from larder.functions.reviews import lexicon_answer, lexicon_matches, review_prompt
+from larder.functions.evaluation import parse_once
 
 Model = Callable[[pd.Series], pd.Series]
 
@@ -37,9 +38,14 @@ def model_udf(model: Model):
 
 
 def classify_reviews(reviews: DataFrame, model: Model | None = None) -> DataFrame:
-    """Add ``analysis_json``: one answer per non-NULL review text, NULL otherwise."""
+    """Add ``analysis_json``: one answer per non-NULL review text, NULL otherwise.
+
+    The answer is produced through a one-row generator, so later filters on
+    fields read from it cannot be pushed below it and re-run the classifier.
+    """
     if model is None:
-        answer = lexicon_analysis("review_text")
-    else:
-        answer = model_udf(model)(review_prompt("review_text"))
-    return reviews.withColumn("analysis_json", answer)
+        text = F.col("review_text")
+        matched = reviews.select("*", parse_once(F.when(text.isNotNull(), lexicon_matches(text)).alias("_m")))
+        return matched.select(*reviews.columns, lexicon_answer("_m").alias("analysis_json"))
+    answer = model_udf(model)(review_prompt("review_text"))
+    return reviews.select("*", parse_once(answer.alias("analysis_json")))

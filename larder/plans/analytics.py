@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, functions as F
 from larder.functions.money import mean_of_ints_half_up
 from larder.plans.reviews import review_stats
 
-# Relative standard deviation asked of the HyperLogLog++ sketches.
+# Relative standard deviation asked of the HyperLogLog++ sketches, and the estimate
+# below which a group is small enough to count exactly.
 APPROX_RSD = 0.01
+EXACT_BELOW = 2000
 
 
 def rating_by_order_type(reviews: DataFrame, fact_orders: DataFrame) -> DataFrame:
@@ -79,13 +81,30 @@ def item_sales_by_restaurant(fact_items: DataFrame) -> DataFrame:
         F.countDistinct("order_id").alias("orders"))
 
 
+def approx_distinct(df: DataFrame, key: str, column: str, rsd: float = APPROX_RSD,
+                    exact_below: int = EXACT_BELOW) -> DataFrame:
+    """Estimated distinct ``column`` values per ``key``, exact for small groups.
+
+    A HyperLogLog++ sketch per group (merged map-side) estimates every
+    group.  Without a sparse mode the sketch can merge two of a handful of
+    values into one register, which is a large relative error for a tiny
+    group, so groups estimated below ``exact_below`` are recounted exactly;
+    that recount only touches the rows of small groups and deduplicates
+    (key, value) pairs map-side before its shuffle.
+    """
+    est = df.groupBy(key).agg(F.approx_count_distinct(column, rsd).alias("_est"))
+    small = est.filter(F.col("_est") < exact_below).select(key)
+    exact = (df.join(small, key, "left_semi").filter(F.col(column).isNotNull())
+             .select(key, column).distinct().groupBy(key).agg(F.count(F.lit(1)).alias("_exact")))
+    return est.join(exact, key, "left").select(
+        key, F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias("approx_customers"))
+
+
 def approx_unique_customers_daily(fact_orders: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
-    """Estimated distinct customers per order date (HyperLogLog++, mergeable map-side)."""
-    return fact_orders.groupBy("order_date").agg(
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_customers"))
+    """Estimated distinct customers per order date."""
+    return approx_distinct(fact_orders, "order_date", "customer_id", rsd)
 
 
 def approx_restaurant_reach(fact_orders: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
     """Estimated distinct customers per restaurant over all time."""
-    return fact_orders.groupBy("restaurant_id").agg(
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_customers"))
+    return approx_distinct(fact_orders, "restaurant_id", "customer_id", rsd)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from larder.functions.evaluation import parse_once
 from larder.schemas import BRONZE_ORDER_COLUMNS, ORDER_MESSAGE
 
 
@@ -27,7 +28,7 @@ def decode_order_value(value) -> Column:
 def bronze_from_topic(topic: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One bronze row per topic message; key and offsets are dropped unless kept."""
     keep = keep or []
-    msg = topic.select(*[F.col(c) for c in keep], decode_order_value("value").alias("m"))
+    msg = topic.select(*[F.col(c) for c in keep], parse_once(decode_order_value("value").alias("m")))
     return msg.select(
         *[F.col(f"m.{c}").alias(c) if c != "order_timestamp" else F.col("m.timestamp").alias(c)
           for c in BRONZE_ORDER_COLUMNS],

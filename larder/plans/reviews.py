@@ -8,6 +8,7 @@ from larder.functions.money import mean_of_ints_half_up
 from larder.functions.reviews import SENTIMENTS, analysis_fields
 from larder.operators.classify import Model, classify_reviews
 from larder.operators.quality import expect_all_or_drop
+from larder.functions.evaluation import parse_once
 
 REVIEW_COLUMNS = ["review_id", "order_id", "customer_id", "restaurant_id", "rating", "review_text"]
 FACT_REVIEW_COLUMNS = REVIEW_COLUMNS + [
@@ -31,8 +32,8 @@ def fact_reviews(
 ) -> DataFrame:
     """Classified reviews that pass both rules, with the answer and its nine fields."""
     analysed = classify_reviews(reviews.select(*REVIEW_COLUMNS, "review_timestamp"), model)
-    fact = analysed.select(*REVIEW_COLUMNS, "analysis_json", *analysis_fields("analysis_json"),
-                           "review_timestamp")
+    parsed = analysed.select("*", parse_once(F.struct(*analysis_fields("analysis_json")).alias("_a")))
+    fact = parsed.select(*REVIEW_COLUMNS, "analysis_json", "_a.*", "review_timestamp")
     return expect_all_or_drop(fact, review_rules(), observation)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation, functions as F
 from larder.functions.parsing import (
     day_of_week, is_weekend, money, parse_items, parse_order_timestamp,
 )
+from larder.functions.evaluation import parse_once
 from larder.operators.quality import expect_all_or_drop
 
 FACT_ORDER_COLUMNS = [
@@ -60,11 +61,11 @@ def order_line_rules() -> dict[str, Column]:
 def order_fact_columns(bronze: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """All thirteen fact columns for every bronze row, before any rule is applied."""
     keep = keep or []
-    ts = parse_order_timestamp("order_timestamp")
     parsed = bronze.select(
-        "order_id", ts.alias("order_timestamp"), "restaurant_id", "customer_id", "order_type",
-        F.size(parse_items("items")).alias("item_count"),
-        money("total_amount").alias("total_amount"), "payment_method", "order_status", *keep,
+        "order_id", "restaurant_id", "customer_id", "order_type", "payment_method", "order_status", *keep,
+        parse_once(parse_order_timestamp("order_timestamp").alias("order_timestamp"),
+                   F.size(parse_items("items")).alias("item_count"),
+                   money("total_amount").alias("total_amount")),
     )
     return parsed.select(
         "order_id", "order_timestamp",
@@ -87,11 +88,11 @@ def fact_orders(
 def order_line_columns(bronze: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per element of each bronze row's parsed lines, before the line rules."""
     keep = keep or []
-    ts = parse_order_timestamp("order_timestamp")
     lines = bronze.select(
-        "order_id", ts.alias("order_timestamp"), "restaurant_id", *keep,
-        F.explode(parse_items("items")).alias("line"),
-    )
+        "order_id", "restaurant_id", *keep,
+        parse_once(parse_order_timestamp("order_timestamp").alias("order_timestamp"),
+                   parse_items("items").alias("_lines")),
+    ).select("order_id", "order_timestamp", "restaurant_id", *keep, F.explode("_lines").alias("line"))
     return lines.select(
         "order_id", "order_timestamp", F.to_date("order_timestamp").alias("order_date"),
         "restaurant_id",

@@ -70,3 +70,14 @@ def test_restaurant_name_filter(spark, sf001):
     assert sum(r.reviews for r in scoped) <= sum(r.reviews for r in total)
     weekly = jobs.review_volume(spark, sf001, grain="week").collect()
     assert all(r.period_start.weekday() == 0 for r in weekly)
+
+
+def test_approximate_distinct_large_and_tiny_groups(spark):
+    from pyspark.sql import functions as F
+
+    from larder.plans.analytics import approx_distinct
+    big = spark.range(0, 300000).select(F.lit("big").alias("k"), (F.col("id") % 150000).cast("string").alias("c"))
+    tiny = spark.range(0, 11).select(F.lit("tiny").alias("k"), F.col("id").cast("string").alias("c"))
+    got = {r.k: r.approx_customers for r in approx_distinct(big.unionByName(tiny), "k", "c").collect()}
+    assert got["tiny"] == 11
+    assert abs(got["big"] - 150000) <= 0.05 * 150000
