@@ -21,12 +21,12 @@ from larder.functions.reviews import review_prompt
 from larder.operators.classify import classify_reviews
 from larder.plans import analytics as An, bronze as B, dashboards as Dash, dimensions as D, gold as G
 from larder.plans import prepare as P, reports as Rep, reviews as R, runlog as RunLog, silver as S
-from larder.schemas import CUSTOMER_CHANGES, ORDER_HISTORY
+from larder.schemas import CUSTOMER_CHANGES, ORDER_HISTORY, REVIEWS
 from larder.session import ensure_utc, run_folder, work_root
 from larder.sources.snapshot import SNAPSHOT_TABLES, snapshot_tables
 from larder.sources.tables import read_source, table_path
-from larder.streaming import changes as Chg, live as Live, refresh as Ref, sources as Src
-from larder.streaming.sinks import run_until_idle
+from larder.streaming import changes as Chg, live as Live, refresh as Ref, reviews as Rev, sources as Src
+from larder.streaming.sinks import overwrite_table, run_until_idle
 
 # Reference date of the customer profile's at-risk flag.
 PROFILE_AS_OF = dt.date(2025, 10, 1)
@@ -37,52 +37,38 @@ def _src(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_source(spark, root, name)
 
 
-# ---- bronze -----------------------------------------------------------------
+# ---- shared building blocks (lazy) ---------------------------------------------
 
-def bronze_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Both order feeds as one bronze table with a ``feed`` column."""
+def _bronze(spark: SparkSession, source_dir: str) -> DataFrame:
     return B.bronze_orders(_src(spark, source_dir, "order_events"), _src(spark, source_dir, "order_history"))
 
 
-def load_order_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The order history export as bronze rows (batch load, explicit schema)."""
-    return B.bronze_from_history(_src(spark, source_dir, "order_history"))
-
-
-# ---- silver -----------------------------------------------------------------
-
-def silver_fact_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Silver order fact over both feeds."""
-    return S.fact_orders(bronze_orders(spark, source_dir))
+def _fact_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    return S.fact_orders(_bronze(spark, source_dir))
 
 
-def silver_fact_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Silver order line fact over both feeds."""
-    return S.fact_order_items(bronze_orders(spark, source_dir))
+def _fact_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    return S.fact_order_items(_bronze(spark, source_dir))
 
 
-def silver_fact_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Silver review fact, classified with the default lexicon."""
+def _fact_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.fact_reviews(_src(spark, source_dir, "reviews"))
 
 
-def dim_restaurants(spark: SparkSession, source_dir: str) -> DataFrame:
+def _dim_restaurants(spark: SparkSession, source_dir: str) -> DataFrame:
     return D.dim_restaurants(_src(spark, source_dir, "restaurants"))
 
 
-def dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+def _dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     return D.dim_customers(_src(spark, source_dir, "customers"), _src(spark, source_dir, "customer_changes"))
 
 
-def dim_menu_items(spark: SparkSession, source_dir: str) -> DataFrame:
-    return D.dim_menu_items(_src(spark, source_dir, "menu_items"), _src(spark, source_dir, "menu_changes"))
+def _sales_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return G.sales_summary(_fact_orders(spark, source_dir))
 
 
-# ---- gold -------------------------------------------------------------------
-
-def gold_sales_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Daily sales summary over the silver order fact."""
-    return G.sales_summary(silver_fact_orders(spark, source_dir))
+def _restaurant_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.restaurant_reviews(_fact_reviews(spark, source_dir), _dim_restaurants(spark, source_dir))
 
 
 def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
@@ -98,61 +84,146 @@ def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def publish(spark: SparkSession, df: DataFrame, name: str, root: str | None = None) -> DataFrame:
+    """Store ``df`` as table ``name`` (replacing any previous version) and return the stored rows."""
+    path = f"{root or run_folder(spark, name)}/{name}"
+    overwrite_table(df, path)
+    return spark.read.parquet(path).select(*df.columns)
+
+
+# ---- bronze -----------------------------------------------------------------
+
+def bronze_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Both order feeds as one bronze table with a ``feed`` column."""
+    return _bronze(spark, source_dir)
+
+
+def load_order_history(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Batch-load the order history export (explicit schema) and append it to bronze orders."""
+    path = f"{root or run_folder(spark, 'bronze')}/bronze/history"
+    B.bronze_from_history(_src(spark, source_dir, "order_history")).write.mode("append").parquet(path)
+    return spark.read.schema(Live.BRONZE_SCHEMA).parquet(path)
+
+
+# ---- silver -----------------------------------------------------------------
+
+def _silver_streams(spark: SparkSession, source_dir: str, root: str) -> None:
+    """History and topic into per-feed bronze folders, then both silver fact streams."""
+    ensure_utc(spark)
+    run_until_idle(Live.ingest_history_files(spark, Src.stream_glob(table_path(source_dir, "order_history")),
+                                             f"{root}/bronze/history", f"{root}/checkpoints/history"))
+    run_until_idle(Live.ingest_order_events(_topic_stream(spark, source_dir), f"{root}/bronze/live",
+                                            f"{root}/checkpoints/live"))
+    for q in Live.stream_bronze_to_silver(spark, [f"{root}/bronze/history", f"{root}/bronze/live"],
+                                          f"{root}/fact_orders", f"{root}/fact_order_items",
+                                          f"{root}/checkpoints"):
+        run_until_idle(q)
+
+
+def silver_fact_orders(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Both feeds streamed through bronze into the stored silver order fact (with its
+    ingestion timestamp and per-rule failure counts); returns the stored fact columns."""
+    root = root or run_folder(spark, "silver")
+    _silver_streams(spark, source_dir, root)
+    return _read_facts(spark, f"{root}/fact_orders", S.FACT_ORDER_COLUMNS)
+
+
+def silver_fact_order_items(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Both feeds streamed through bronze into the stored silver order line fact."""
+    root = root or run_folder(spark, "silver")
+    _silver_streams(spark, source_dir, root)
+    return _read_facts(spark, f"{root}/fact_order_items", S.FACT_ORDER_ITEM_COLUMNS)
+
+
+def silver_fact_reviews(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Reviews streamed through the classifier into the stored silver review fact."""
+    ensure_utc(spark)
+    root = root or run_folder(spark, "silver-reviews")
+    reviews = Src.file_stream(spark, Src.stream_glob(table_path(source_dir, "reviews")), REVIEWS)
+    run_until_idle(Rev.stream_reviews_to_silver(reviews, f"{root}/fact_reviews", f"{root}/checkpoints/reviews"))
+    return _read_facts(spark, f"{root}/fact_reviews", R.FACT_REVIEW_COLUMNS)
+
+
+def dim_restaurants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The silver restaurant dimension, replaced on each run."""
+    return publish(spark, _dim_restaurants(spark, source_dir), "dim_restaurants")
+
+
+def dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The silver customer dimension (snapshot plus change log), replaced on each run."""
+    return publish(spark, _dim_customers(spark, source_dir), "dim_customers")
+
+
+def dim_menu_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The silver menu dimension (snapshot plus change log), replaced on each run."""
+    dim = D.dim_menu_items(_src(spark, source_dir, "menu_items"), _src(spark, source_dir, "menu_changes"))
+    return publish(spark, dim, "dim_menu_items")
+
+
+# ---- gold -------------------------------------------------------------------
+
+def gold_sales_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily sales summary over the silver order fact, stored as the gold table."""
+    return publish(spark, _sales_summary(spark, source_dir), "sales_summary")
+
+
 def gold_customer_360(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Customer profiles as of PROFILE_AS_OF, over stored silver facts."""
-    bronze = bronze_orders(spark, source_dir)
-    return G.customer_360(
-        dim_customers(spark, source_dir),
-        dim_restaurants(spark, source_dir),
+    """Customer profiles as of PROFILE_AS_OF over stored silver facts, stored as the gold table."""
+    bronze = _bronze(spark, source_dir)
+    profile = G.customer_360(
+        _dim_customers(spark, source_dir),
+        _dim_restaurants(spark, source_dir),
         stored(spark, S.fact_orders(bronze), "fact_orders"),
         stored(spark, S.fact_order_items(bronze), "fact_order_items"),
-        silver_fact_reviews(spark, source_dir),
+        _fact_reviews(spark, source_dir),
         PROFILE_AS_OF,
     )
+    return publish(spark, profile, "customer_360")
 
 
 def gold_restaurant_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.restaurant_reviews(silver_fact_reviews(spark, source_dir), dim_restaurants(spark, source_dir))
+    """Per-restaurant review summary, stored as the gold table."""
+    return publish(spark, _restaurant_reviews(spark, source_dir), "restaurant_reviews")
 
 
 # ---- dashboards ---------------------------------------------------------------
 
 def _facts(spark: SparkSession, source_dir: str):
-    bronze = bronze_orders(spark, source_dir)
+    bronze = _bronze(spark, source_dir)
     return S.fact_orders(bronze), S.fact_order_items(bronze)
 
 
 def sales_kpis(spark: SparkSession, source_dir: str, start=None, end=None) -> DataFrame:
-    return Dash.sales_kpis(stored(spark, silver_fact_orders(spark, source_dir), "fact_orders"), start, end)
+    return Dash.sales_kpis(stored(spark, _fact_orders(spark, source_dir), "fact_orders"), start, end)
 
 
 def daily_sales(spark: SparkSession, source_dir: str, start=None, end=None) -> DataFrame:
-    return Dash.daily_sales(gold_sales_summary(spark, source_dir), start, end)
+    return Dash.daily_sales(_sales_summary(spark, source_dir), start, end)
 
 
 def best_selling_items(spark: SparkSession, source_dir: str, start=None, end=None, k: int = 10) -> DataFrame:
-    return Dash.best_selling_items(silver_fact_order_items(spark, source_dir), k, start, end)
+    return Dash.best_selling_items(_fact_items(spark, source_dir), k, start, end)
 
 
 def orders_by_weekday(spark: SparkSession, source_dir: str, start=None, end=None) -> DataFrame:
-    return Dash.orders_by_weekday(silver_fact_orders(spark, source_dir), start, end)
+    return Dash.orders_by_weekday(_fact_orders(spark, source_dir), start, end)
 
 
 def peak_hour_heatmap(spark: SparkSession, source_dir: str, start=None, end=None) -> DataFrame:
-    return Dash.peak_hour_heatmap(silver_fact_orders(spark, source_dir), start, end)
+    return Dash.peak_hour_heatmap(_fact_orders(spark, source_dir), start, end)
 
 
 def revenue_by_order_type(spark: SparkSession, source_dir: str, start=None, end=None) -> DataFrame:
-    return Dash.revenue_by_order_type(silver_fact_orders(spark, source_dir), start, end)
+    return Dash.revenue_by_order_type(_fact_orders(spark, source_dir), start, end)
 
 
 def revenue_by_category(spark: SparkSession, source_dir: str, start=None, end=None) -> DataFrame:
-    return Dash.revenue_by_category(silver_fact_order_items(spark, source_dir), start, end)
+    return Dash.revenue_by_category(_fact_items(spark, source_dir), start, end)
 
 
 def _scoped_reviews(spark: SparkSession, source_dir: str, restaurant_name: str | None) -> DataFrame:
-    return Dash.restaurant_filter(silver_fact_reviews(spark, source_dir),
-                                  dim_restaurants(spark, source_dir), restaurant_name)
+    return Dash.restaurant_filter(_fact_reviews(spark, source_dir),
+                                  _dim_restaurants(spark, source_dir), restaurant_name)
 
 
 def review_volume(spark: SparkSession, source_dir: str, grain: str = "day",
@@ -161,7 +232,7 @@ def review_volume(spark: SparkSession, source_dir: str, grain: str = "day",
 
 
 def restaurant_rating(spark: SparkSession, source_dir: str, restaurant_name: str | None = None) -> DataFrame:
-    return Dash.restaurant_rating(gold_restaurant_reviews(spark, source_dir), restaurant_name)
+    return Dash.restaurant_rating(_restaurant_reviews(spark, source_dir), restaurant_name)
 
 
 def sentiment_counts(spark: SparkSession, source_dir: str, restaurant_name: str | None = None) -> DataFrame:
@@ -199,15 +270,16 @@ def flow_latest_status(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---- quality and reconciliation ---------------------------------------------------
 
 def order_quality_rule_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Rep.order_quality_rule_counts(bronze_orders(spark, source_dir))
+    return Rep.order_quality_rule_counts(_bronze(spark, source_dir))
 
 
 def rejected_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Rep.rejected_orders(bronze_orders(spark, source_dir))
+    """Bronze orders the silver rules drop, with their failed rules, stored as a quarantine table."""
+    return publish(spark, Rep.rejected_orders(_bronze(spark, source_dir)), "rejected_orders")
 
 
 def order_total_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Rep.order_total_reconciliation(bronze_orders(spark, source_dir))
+    return Rep.order_total_reconciliation(_bronze(spark, source_dir))
 
 
 def lines_of_rejected_orders(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -216,11 +288,13 @@ def lines_of_rejected_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def orphan_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Rep.orphan_reviews(_src(spark, source_dir, "reviews"), bronze_orders(spark, source_dir))
+    return Rep.orphan_reviews(_src(spark, source_dir, "reviews"), _bronze(spark, source_dir))
 
 
 def undecodable_order_events(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Rep.undecodable_order_events(_src(spark, source_dir, "order_events"))
+    """Topic messages that cannot be decoded, stored as a quarantine table."""
+    return publish(spark, Rep.undecodable_order_events(_src(spark, source_dir, "order_events")),
+                   "undecodable_order_events")
 
 
 def late_order_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -230,42 +304,43 @@ def late_order_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---- analytics ----------------------------------------------------------------------
 
 def rating_by_order_type(spark: SparkSession, source_dir: str) -> DataFrame:
-    return An.rating_by_order_type(silver_fact_reviews(spark, source_dir), silver_fact_orders(spark, source_dir))
+    return An.rating_by_order_type(_fact_reviews(spark, source_dir), _fact_orders(spark, source_dir))
 
 
 def restaurant_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
-    return An.restaurant_scorecard(dim_restaurants(spark, source_dir), silver_fact_orders(spark, source_dir),
-                                   silver_fact_reviews(spark, source_dir))
+    return An.restaurant_scorecard(_dim_restaurants(spark, source_dir), _fact_orders(spark, source_dir),
+                                   _fact_reviews(spark, source_dir))
 
 
 def city_monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    return An.city_monthly_sales(silver_fact_orders(spark, source_dir), dim_restaurants(spark, source_dir))
+    return An.city_monthly_sales(_fact_orders(spark, source_dir), _dim_restaurants(spark, source_dir))
 
 
 def restaurant_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    return An.restaurant_daily_sales(silver_fact_orders(spark, source_dir))
+    return An.restaurant_daily_sales(_fact_orders(spark, source_dir))
 
 
 def item_sales_by_restaurant(spark: SparkSession, source_dir: str) -> DataFrame:
-    return An.item_sales_by_restaurant(silver_fact_order_items(spark, source_dir))
+    return An.item_sales_by_restaurant(_fact_items(spark, source_dir))
 
 
 def approx_unique_customers_daily(spark: SparkSession, source_dir: str) -> DataFrame:
-    return An.approx_unique_customers_daily(silver_fact_orders(spark, source_dir))
+    return An.approx_unique_customers_daily(_fact_orders(spark, source_dir))
 
 
 def approx_restaurant_reach(spark: SparkSession, source_dir: str) -> DataFrame:
-    return An.approx_restaurant_reach(silver_fact_orders(spark, source_dir))
+    return An.approx_restaurant_reach(_fact_orders(spark, source_dir))
 
 
 # ---- preparation --------------------------------------------------------------------
 
 def order_event_encode(spark: SparkSession, source_dir: str) -> DataFrame:
-    return P.order_event_encode(_src(spark, source_dir, "order_history"))
+    """History orders encoded as topic messages and written to a folder for replay."""
+    return publish(spark, P.order_event_encode(_src(spark, source_dir, "order_history")), "order_messages")
 
 
 def nest_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    return P.nest_order_lines(silver_fact_order_items(spark, source_dir))
+    return P.nest_order_lines(_fact_items(spark, source_dir))
 
 
 def menu_by_restaurant(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -273,11 +348,11 @@ def menu_by_restaurant(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def load_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    return P.load_profile(bronze_orders(spark, source_dir))
+    return P.load_profile(_bronze(spark, source_dir))
 
 
 def order_sample(spark: SparkSession, source_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    return P.order_sample(silver_fact_orders(spark, source_dir), fraction, seed)
+    return P.order_sample(_fact_orders(spark, source_dir), fraction, seed)
 
 
 def deduplicate_orders(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -388,7 +463,7 @@ def live_hourly_revenue(spark: SparkSession, source_dir: str, root: str | None =
     facts_path, out = f"{root}/fact_orders", f"{root}/hourly_revenue"
     run_until_idle(Ref.stream_refresh(
         spark, Live.fact_stream(spark, facts_path), lambda: spark.read.parquet(facts_path),
-        Ref.hourly_revenue, out, "order_date", f"{root}/checkpoints/hourly_revenue"))
+        Ref.hourly_revenue, out, "order_date", f"{root}/checkpoints/hourly_revenue", Live.FACT_PARTITION))
     return spark.read.parquet(out).select("restaurant_id", "window_start", "orders", "revenue")
 
 
@@ -405,7 +480,7 @@ def refresh_sales_summary_incremental(spark: SparkSession, source_dir: str, root
             run_until_idle(q)
         run_until_idle(Ref.stream_refresh(
             spark, Live.fact_stream(spark, facts_path), lambda: spark.read.parquet(facts_path),
-            G.sales_summary, out, "order_date", f"{root}/checkpoints/sales_summary"))
+            G.sales_summary, out, "order_date", f"{root}/checkpoints/sales_summary", Live.FACT_PARTITION))
 
     ensure_utc(spark)
     Live.prepare_bronze_folder(spark, f"{root}/bronze/live")

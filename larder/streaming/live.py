@@ -62,14 +62,32 @@ def bronze_stream(spark: SparkSession, bronze_paths, max_files_per_trigger: int
     return out
 
 
+FACT_PARTITION = "order_month"
+
+
+def with_order_month(df: DataFrame) -> DataFrame:
+    """Add the storage partition column of the facts: the first day of the order's month."""
+    return df.withColumn(FACT_PARTITION, F.trunc("order_date", "month"))
+
+
+def cluster_by_month(df: DataFrame) -> DataFrame:
+    """Range-partition rows by (order month, order id) before a month-partitioned write.
+
+    Each task then holds a contiguous run of months, so a micro-batch writes
+    about one file per month plus one per task instead of one per (task,
+    month), while a month holding a large share of the rows is still split
+    across several tasks by order id.
+    """
+    return df.repartitionByRange(F.col(FACT_PARTITION), F.col("order_id"))
+
+
 def stream_bronze_to_silver(spark: SparkSession, bronze_path, fact_orders_path: str,
                             fact_items_path: str, checkpoint_root: str,
-                            processing_time: str | None = None,
-                            partition_by_date: bool = True) -> tuple[StreamingQuery, StreamingQuery]:
+                            processing_time: str | None = None) -> tuple[StreamingQuery, StreamingQuery]:
     """Two independent readers of bronze: the order fact and the order line fact.
 
-    Both facts are partitioned by order date, so date-scoped refreshes and
-    dashboard filters read only the dates they need.  Rule failures are
+    Both facts are partitioned by order month, so date-scoped refreshes and
+    dashboard filters read only the months they need.  Rule failures are
     published per micro-batch through ``observe`` under the
     names ``fact_orders_rules`` and ``fact_order_items_rules`` (see the
     query's progress events).
@@ -78,7 +96,8 @@ def stream_bronze_to_silver(spark: SparkSession, bronze_path, fact_orders_path:
                                                   observation="fact_orders_rules"))
     items = with_ingestion_timestamp(fact_order_items(bronze_stream(spark, bronze_path),
                                                       observation="fact_order_items_rules"))
-    parts = ["order_date"] if partition_by_date else []
+    parts = [FACT_PARTITION]
+    orders, items = cluster_by_month(with_order_month(orders)), cluster_by_month(with_order_month(items))
     q1 = append_stream(orders, fact_orders_path, f"{checkpoint_root}/fact_orders", parts,
                        processing_time=processing_time)
     q2 = append_stream(items, fact_items_path, f"{checkpoint_root}/fact_order_items", parts,

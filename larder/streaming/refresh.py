@@ -22,24 +22,34 @@ Aggregate = Callable[[DataFrame], DataFrame]
 
 
 def refresh_partitions(spark: SparkSession, facts: DataFrame, new_rows: DataFrame, aggregate: Aggregate,
-                       out_path: str, partition_col: str) -> None:
-    """Recompute ``aggregate`` for the partitions ``new_rows`` touch and overwrite only those."""
+                       out_path: str, partition_col: str, prune_col: str | None = None) -> None:
+    """Recompute ``aggregate`` for the partitions ``new_rows`` touch and overwrite only those.
+
+    ``prune_col`` names a coarser storage partition of ``facts`` (such as the
+    order month) that determines ``partition_col``; the semi join on it lets
+    Spark skip every fact partition the new rows do not touch.
+    """
     touched = new_rows.select(partition_col).distinct()
-    scoped = facts.join(touched, partition_col, "left_semi")
+    scoped = facts
+    if prune_col is not None:
+        scoped = scoped.join(new_rows.select(prune_col).distinct(), prune_col, "left_semi")
+    scoped = scoped.join(touched, partition_col, "left_semi")
     result = aggregate(scoped)
     overwrite_partitions(result, out_path, [partition_col])
 
 
 def stream_refresh(spark: SparkSession, new_fact_stream: DataFrame, read_facts: Callable[[], DataFrame],
                    aggregate: Aggregate, out_path: str, partition_col: str, checkpoint: str,
-                   processing_time: str | None = None) -> StreamingQuery:
+                   prune_col: str | None = None, processing_time: str | None = None) -> StreamingQuery:
     """Per micro-batch of newly stored facts, refresh the partitions they touch."""
+    keys = [partition_col] + ([prune_col] if prune_col else [])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.select(partition_col).distinct().persist()
+        batch = batch.select(*keys).distinct().persist()
         try:
             if batch.limit(1).count() > 0:
-                refresh_partitions(batch.sparkSession, read_facts(), batch, aggregate, out_path, partition_col)
+                refresh_partitions(batch.sparkSession, read_facts(), batch, aggregate, out_path, partition_col,
+                                   prune_col)
         finally:
             batch.unpersist()
 
