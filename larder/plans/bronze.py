@@ -7,13 +7,16 @@ carries the same fields as columns.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from larder.functions.evaluation import parse_once
 from larder.schemas import BRONZE_ORDER_COLUMNS, ORDER_MESSAGE
 
+# The nine message fields bronze keeps; created_at is only decoded where it is used.
+BRONZE_MESSAGE = T.StructType([f for f in ORDER_MESSAGE.fields if f.name != "created_at"])
 
-def decode_order_value(value) -> Column:
+
+def decode_order_value(value, with_created_at: bool = False) -> Column:
     """Decode a message value (binary UTF-8 JSON) into the order message struct.
 
     A NULL value, text that is not JSON, or JSON that is not an object gives a
@@ -22,7 +25,8 @@ def decode_order_value(value) -> Column:
     content.  Unknown fields are ignored.
     """
     value = F.col(value) if isinstance(value, str) else value
-    return F.from_json(value.cast("string"), ORDER_MESSAGE)
+    schema = ORDER_MESSAGE if with_created_at else BRONZE_MESSAGE
+    return F.from_json(value.cast("string"), schema)
 
 
 def bronze_from_topic(topic: DataFrame, keep: list[str] | None = None) -> DataFrame:

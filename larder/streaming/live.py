@@ -70,15 +70,19 @@ def with_order_month(df: DataFrame) -> DataFrame:
     return df.withColumn(FACT_PARTITION, F.trunc("order_date", "month"))
 
 
-def cluster_by_month(df: DataFrame) -> DataFrame:
-    """Range-partition rows by (order month, order id) before a month-partitioned write.
+# Tasks (and so files per micro-batch) one order month may spread over.
+MONTH_SPREAD = 4
 
-    Each task then holds a contiguous run of months, so a micro-batch writes
-    about one file per month plus one per task instead of one per (task,
-    month), while a month holding a large share of the rows is still split
-    across several tasks by order id.
+
+def cluster_by_month(df: DataFrame, spread: int = MONTH_SPREAD) -> DataFrame:
+    """Hash-cluster rows by order month and a salt of the order id before a month-partitioned write.
+
+    A micro-batch then writes at most ``spread`` files per month instead of
+    one per upstream task, and a month holding a large share of the rows is
+    still split over ``spread`` tasks.  (Hash rather than range partitioning:
+    a range needs a sampling pass, which would also run the rule counters.)
     """
-    return df.repartitionByRange(F.col(FACT_PARTITION), F.col("order_id"))
+    return df.repartition(F.col(FACT_PARTITION), F.pmod(F.xxhash64("order_id"), F.lit(spread)))
 
 
 def stream_bronze_to_silver(spark: SparkSession, bronze_path, fact_orders_path: str,
