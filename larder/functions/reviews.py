@@ -19,6 +19,7 @@ SENTIMENTS = ["positive", "neutral", "negative"]
 ISSUE_PATTERNS = {
     "delivery": (
         r"\b(arrived late|minutes late|hours? late|was late|came late|delayed|delay|took forever|"
+        r"took (over )?an hour|over an hour|took too long|"
         r"took ages|waited|still waiting|never arrived|never came|wrong address|wrong order|"
         r"missing items?|spilled|spilt|leaked|rude (rider|driver|courier)|late delivery)\b"
     ),
@@ -39,16 +40,18 @@ ISSUE_PATTERNS = {
     ),
 }
 
-# Cues of overall tone; issue matches also count as negative cues.
+# Cues of overall tone, words first and then symbols (which have no word boundaries);
+# issue matches also count as negative cues.
 POSITIVE_PATTERN = (
     r"\b(loved|love|great|best|excellent|amazing|delicious|perfect|perfectly|fantastic|"
     r"wonderful|tasty|friendly|quick|fast|fresh|generous|fair prices?|good value|"
-    r"will (definitely )?order again|highly recommend|recommend it|superb|lovely)\b"
+    r"will (definitely )?order again|highly recommend|recommend it|superb|lovely|"
+    r"delicioso|muy bueno|très bon|tres bon|lecker|buonissimo|10/10)\b|😋|👍|😍|★★★★|❤"
 )
 NEGATIVE_PATTERN = (
     r"\b(would not recommend|wouldn't recommend|not recommend|terrible|awful|worst|horrible|"
     r"disappointing|disappointed|disgusting|never again|not the standard|not good|bad|poor|"
-    r"complaint|unacceptable|refund)\b"
+    r"complaint|unacceptable|refund|malo|schlecht|mauvais)\b|😡|👎|🤢|😠"
 )
 
 ANALYSIS_SCHEMA = T.StructType(

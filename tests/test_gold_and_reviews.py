@@ -131,3 +131,25 @@ def test_restaurant_reviews_ratings_buckets_and_zeros(spark):
     assert [a.rating_5_count, a.rating_4_count, a.rating_3_count, a.rating_2_count, a.rating_1_count] == [0] * 5
     assert a.sentiment_positive_count + a.sentiment_neutral_count + a.sentiment_negative_count == 2
     assert (b.total_reviews, b.avg_rating, b.sentiment_positive_count) == (0, Decimal("0.00"), 0)
+
+
+def test_lexicon_sentiment_agrees_with_held_out_ratings(spark, sf001):
+    """The classifier never sees the rating; on the source reviews its sentiment should
+    still agree with clearly good and clearly bad ratings."""
+    from larder import jobs
+    fact = jobs._fact_reviews(spark, sf001)
+    low = fact.filter("rating in (1, 2)").groupBy().agg(F.avg((F.col("sentiment") == "negative").cast("double")))
+    high = fact.filter("rating in (4, 5)").groupBy().agg(F.avg((F.col("sentiment") == "positive").cast("double")))
+    assert low.first()[0] >= 0.9
+    assert high.first()[0] >= 0.85
+
+
+def test_issue_phrases(spark):
+    texts = ["Delivery took over an hour.", "The naan tasted stale.", "Way too expensive for what you get.",
+             "The biryani portion was half of what it used to be.", "Generous portions, fair prices for the quality."]
+    df = spark.createDataFrame([(t,) for t in texts], "review_text string")
+    answers = [json.loads(r.analysis_json) for r in R.classify_reviews(df).collect()]
+    flags = [[a[f"issue_{i}"] for i in ["delivery", "food_quality", "pricing", "portion_size"]] for a in answers]
+    assert flags == [[True, False, False, False], [False, True, False, False], [False, False, True, False],
+                     [False, False, False, True], [False, False, False, False]]
+    assert answers[4]["sentiment"] == "positive"
