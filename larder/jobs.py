@@ -23,6 +23,7 @@ from larder.plans import analytics as An, bronze as B, dashboards as Dash, dimen
 from larder.plans import prepare as P, reports as Rep, reviews as R, runlog as RunLog, silver as S
 from larder.schemas import CUSTOMER_CHANGES, ORDER_HISTORY, REVIEWS
 from larder.session import ensure_utc, run_folder, work_root
+from larder.sources import csv as Csv
 from larder.sources.snapshot import SNAPSHOT_TABLES, snapshot_tables
 from larder.sources.tables import read_source, table_path
 from larder.streaming import changes as Chg, live as Live, refresh as Ref, reviews as Rev, sources as Src
@@ -362,8 +363,8 @@ def deduplicate_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 def csv_export_roundtrip(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the history as headered CSV in time order and read it back."""
     path = out_dir or f"{run_folder(spark, 'csv-export')}/order_history"
-    P.csv_export(_src(spark, source_dir, "order_history"), path, "timestamp")
-    return P.csv_scan(spark, path, ORDER_HISTORY)
+    Csv.csv_export(_src(spark, source_dir, "order_history"), path, "timestamp")
+    return Csv.csv_scan(spark, path, ORDER_HISTORY)
 
 
 def review_classification(spark: SparkSession, source_dir: str) -> DataFrame:

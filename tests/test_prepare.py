@@ -12,6 +12,7 @@ from larder.operators.nesting import dense_index
 from larder.plans import bronze as B, prepare as P, silver as S
 from larder.schemas import MENU_ITEMS, ORDER_HISTORY, RESTAURANTS
 from larder.session import work_root
+from larder.sources.csv import csv_export, csv_scan
 from tests.helpers import history_df, line, order, rows
 
 
@@ -36,8 +37,8 @@ def test_csv_round_trip_keeps_quotes_nulls_and_empty_strings(spark):
                                     customer_id=None, items='[{"name": "Naan \\"special\\"\\nline"}]'),
                               order(order_id="z", timestamp=None, total_amount=0.1 + 0.2)])
     path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "out")
-    P.csv_export(hist, path, "timestamp")
-    back = P.csv_scan(spark, path, ORDER_HISTORY)
+    csv_export(hist, path, "timestamp")
+    back = csv_scan(spark, path, ORDER_HISTORY)
     assert rows(back) == rows(hist)
 
 
