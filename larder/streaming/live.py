@@ -13,7 +13,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from larder.plans.bronze import bronze_from_history, bronze_from_topic
-from larder.plans.silver import fact_order_items, fact_orders, with_ingestion_timestamp
+from larder.operators.quality import expect_all_or_drop
+from larder.plans.silver import (
+    order_fact_columns, order_line_columns, order_line_rules, order_rules, with_ingestion_timestamp,
+)
 from larder.schemas import ORDER_HISTORY
 from larder.streaming.keyed import merge_into, read_merge_table
 from larder.streaming.sinks import append_stream, foreach_batch, table_exists
@@ -70,19 +73,15 @@ def with_order_month(df: DataFrame) -> DataFrame:
     return df.withColumn(FACT_PARTITION, F.trunc("order_date", "month"))
 
 
-# Tasks (and so files per micro-batch) one order month may spread over.
-MONTH_SPREAD = 4
+def cluster_by_date(df: DataFrame) -> DataFrame:
+    """Range-partition rows by (order month, order date, order id) before a month-partitioned write.
 
-
-def cluster_by_month(df: DataFrame, spread: int = MONTH_SPREAD) -> DataFrame:
-    """Hash-cluster rows by order month and a salt of the order id before a month-partitioned write.
-
-    A micro-batch then writes at most ``spread`` files per month instead of
-    one per upstream task, and a month holding a large share of the rows is
-    still split over ``spread`` tasks.  (Hash rather than range partitioning:
-    a range needs a sampling pass, which would also run the rule counters.)
+    Each task holds a contiguous run of dates, so every written file covers a
+    narrow date range and its statistics let date filters skip it; a micro-batch
+    writes about one file per task plus one per month boundary, and a date
+    holding a large share of the rows is still split across tasks by order id.
     """
-    return df.repartition(F.col(FACT_PARTITION), F.pmod(F.xxhash64("order_id"), F.lit(spread)))
+    return df.repartitionByRange(F.col(FACT_PARTITION), F.col("order_date"), F.col("order_id"))
 
 
 def stream_bronze_to_silver(spark: SparkSession, bronze_path, fact_orders_path: str,
@@ -96,12 +95,13 @@ def stream_bronze_to_silver(spark: SparkSession, bronze_path, fact_orders_path:
     names ``fact_orders_rules`` and ``fact_order_items_rules`` (see the
     query's progress events).
     """
-    orders = with_ingestion_timestamp(fact_orders(bronze_stream(spark, bronze_path),
-                                                  observation="fact_orders_rules"))
-    items = with_ingestion_timestamp(fact_order_items(bronze_stream(spark, bronze_path),
-                                                      observation="fact_order_items_rules"))
+    # Rows are clustered before the rules run: the range partitioner samples its
+    # input, and the rule counters must see each row once.
+    orders = cluster_by_date(with_order_month(order_fact_columns(bronze_stream(spark, bronze_path))))
+    orders = with_ingestion_timestamp(expect_all_or_drop(orders, order_rules(), "fact_orders_rules"))
+    items = cluster_by_date(with_order_month(order_line_columns(bronze_stream(spark, bronze_path))))
+    items = with_ingestion_timestamp(expect_all_or_drop(items, order_line_rules(), "fact_order_items_rules"))
     parts = [FACT_PARTITION]
-    orders, items = cluster_by_month(with_order_month(orders)), cluster_by_month(with_order_month(items))
     q1 = append_stream(orders, fact_orders_path, f"{checkpoint_root}/fact_orders", parts,
                        processing_time=processing_time)
     q2 = append_stream(items, fact_items_path, f"{checkpoint_root}/fact_order_items", parts,

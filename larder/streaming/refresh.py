@@ -20,6 +20,9 @@ from larder.streaming.sinks import foreach_batch, overwrite_partitions
 
 Aggregate = Callable[[DataFrame], DataFrame]
 
+# Most touched keys passed to the scan as literal filters; more use a semi join.
+MAX_LITERAL_KEYS = 5000
+
 
 def refresh_partitions(spark: SparkSession, facts: DataFrame, new_rows: DataFrame, aggregate: Aggregate,
                        out_path: str, partition_col: str, prune_col: str | None = None) -> None:
@@ -29,11 +32,19 @@ def refresh_partitions(spark: SparkSession, facts: DataFrame, new_rows: DataFram
     order month) that determines ``partition_col``; the semi join on it lets
     Spark skip every fact partition the new rows do not touch.
     """
-    touched = new_rows.select(partition_col).distinct()
-    scoped = facts
-    if prune_col is not None:
-        scoped = scoped.join(new_rows.select(prune_col).distinct(), prune_col, "left_semi")
-    scoped = scoped.join(touched, partition_col, "left_semi")
+    keys = [partition_col] + ([prune_col] if prune_col else [])
+    touched = new_rows.select(*keys).distinct()
+    few = touched.limit(MAX_LITERAL_KEYS + 1).collect()
+    if len(few) <= MAX_LITERAL_KEYS:
+        # A bounded set (one entry per calendar date in the batch): as literals the
+        # filters reach the scan, pruning storage partitions and skipping files and
+        # row groups whose date range misses every touched date.
+        cond = F.col(partition_col).isin(sorted({r[0] for r in few}))
+        if prune_col:
+            cond = cond & F.col(prune_col).isin(sorted({r[1] for r in few}))
+        scoped = facts.filter(cond)
+    else:
+        scoped = facts.join(touched.select(partition_col), partition_col, "left_semi")
     result = aggregate(scoped)
     overwrite_partitions(result, out_path, [partition_col])
 
