@@ -333,6 +333,18 @@ def approx_restaurant_reach(spark: SparkSession, source_dir: str) -> DataFrame:
     return An.approx_restaurant_reach(_fact_orders(spark, source_dir))
 
 
+def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return An.customer_cohort_retention(_fact_orders(spark, source_dir))
+
+
+def restaurant_hourly_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    return An.restaurant_hourly_load(_fact_orders(spark, source_dir))
+
+
+def review_issue_trend(spark: SparkSession, source_dir: str, restaurant_name: str | None = None) -> DataFrame:
+    return An.review_issue_trend(_scoped_reviews(spark, source_dir, restaurant_name))
+
+
 # ---- preparation --------------------------------------------------------------------
 
 def order_event_encode(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from larder.functions.money import mean_of_ints_half_up
+from larder.functions.money import half_up_mean, mean_of_ints_half_up
+from larder.functions.reviews import ISSUES
 from larder.plans.reviews import review_stats
 
 # Relative standard deviation asked of the HyperLogLog++ sketches, and the estimate
@@ -108,3 +109,40 @@ def approx_unique_customers_daily(fact_orders: DataFrame, rsd: float = APPROX_RS
 def approx_restaurant_reach(fact_orders: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
     """Estimated distinct customers per restaurant over all time."""
     return approx_distinct(fact_orders, "restaurant_id", "customer_id", rsd)
+
+
+def customer_cohort_retention(fact_orders: DataFrame) -> DataFrame:
+    """Per first-order month (cohort) and order month: how many of the cohort's customers ordered.
+
+    Customers are reduced to one row per (customer, month) before the join, so
+    a customer with a huge history contributes one row per active month.
+    """
+    first = fact_orders.groupBy("customer_id").agg(F.trunc(F.min("order_date"), "month").alias("cohort_month"))
+    active = fact_orders.select("customer_id", F.trunc("order_date", "month").alias("order_month")).distinct()
+    sizes = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_customers"))
+    counts = active.join(first, "customer_id").groupBy("cohort_month", "order_month").agg(
+        F.count(F.lit(1)).alias("active_customers"))
+    return counts.join(sizes, "cohort_month").select(
+        "cohort_month", "order_month",
+        F.months_between("order_month", "cohort_month").cast("int").alias("months_since_first"),
+        "active_customers", "cohort_customers",
+        F.round(F.col("active_customers") / F.col("cohort_customers"), 4).alias("retention"))
+
+
+def restaurant_hourly_load(fact_orders: DataFrame) -> DataFrame:
+    """Per restaurant and UTC hour of day: orders, revenue, days with orders in that hour and
+    orders per such day (half-up to cents), for kitchen staffing."""
+    agg = fact_orders.groupBy("restaurant_id", "order_hour").agg(
+        F.countDistinct("order_id").alias("orders"),
+        F.sum("total_amount").cast("decimal(18,2)").alias("revenue"),
+        F.countDistinct("order_date").alias("active_days"))
+    return agg.select("restaurant_id", "order_hour", "orders", "revenue", "active_days",
+                      half_up_mean(F.col("orders") * 100, "active_days").alias("orders_per_active_day"))
+
+
+def review_issue_trend(reviews: DataFrame) -> DataFrame:
+    """Per week (Monday start, UTC) of review time: kept reviews and those flagged per issue type."""
+    week = F.to_date(F.date_trunc("week", "review_timestamp")).alias("week_start")
+    return reviews.groupBy(week).agg(
+        F.countDistinct("review_id").alias("reviews"),
+        *[F.count_if(F.col(f"issue_{i}")).alias(f"{i}_issues") for i in ISSUES])

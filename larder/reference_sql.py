@@ -57,6 +57,8 @@ QUERY_NEEDS = {
     "live_hourly_revenue": ["fact_orders_all"],
     "customer_cdc_stream": ["dim_customers"],
     "refresh_sales_summary_incremental": ["gold_sales_summary"],
+    "customer_cohort_retention": ["silver_fact_orders"],
+    "restaurant_hourly_load": ["silver_fact_orders"],
     "gold_customer_360": ["silver_fact_orders", "silver_fact_order_items", "dim_customers",
                           "dim_restaurants", "valid_reviews"],
 }

@@ -18,7 +18,8 @@ CHECKED = [
     "orphan_reviews", "undecodable_order_events", "late_order_arrivals", "rating_by_order_type",
     "restaurant_scorecard", "city_monthly_sales", "restaurant_daily_sales", "item_sales_by_restaurant",
     "ingest_order_events", "stream_orders_to_silver", "order_stream_dedup", "customer_cdc_stream",
-    "live_hourly_revenue", "refresh_sales_summary_incremental",
+    "live_hourly_revenue", "refresh_sales_summary_incremental", "customer_cohort_retention",
+    "restaurant_hourly_load",
 ]
 ODD_CHECKED = ["bronze_orders", "silver_fact_orders", "silver_fact_order_items", "dim_customers",
                "dim_menu_items", "gold_sales_summary", "gold_customer_360", "rejected_orders",
@@ -81,3 +82,12 @@ def test_approximate_distinct_large_and_tiny_groups(spark):
     got = {r.k: r.approx_customers for r in approx_distinct(big.unionByName(tiny), "k", "c").collect()}
     assert got["tiny"] == 11
     assert abs(got["big"] - 150000) <= 0.05 * 150000
+
+
+def test_issue_trend_adds_up_to_issue_counts(spark, sf001):
+    trend = jobs.review_issue_trend(spark, sf001).collect()
+    totals = {r.issue: r.reviews for r in jobs.issue_categories(spark, sf001).collect()}
+    for issue in ["delivery", "food_quality", "pricing", "portion_size"]:
+        assert sum(getattr(r, f"{issue}_issues") for r in trend) == totals[issue]
+    weekly = {r.period_start: r.reviews for r in jobs.review_volume(spark, sf001, grain="week").collect()}
+    assert {r.week_start: r.reviews for r in trend} == weekly
