@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from larder.functions.loyalty import is_at_risk, loyalty_tier
 from larder.plans import bronze as B, gold as G, reviews as R, silver as S
 from larder.schemas import CUSTOMERS, RESTAURANTS, REVIEWS
-from tests.helpers import history_df, line, order, rows, topic_df
+from tests.helpers import history_df, line, order, topic_df
 
 
 def test_loyalty_tiers_and_vip(spark):
@@ -61,7 +61,7 @@ def test_favourites_break_ties_by_smallest_id_and_name(spark):
     assert p.total_orders == 2 and p.lifetime_spend == Decimal("40.00")
 
 
-def test_lexicon_answer_contract(spark):
+def test_lexicon_answer_shape(spark):
     texts = [("Absolutely loved it, will order again!",),
              ("The rider arrived 45 minutes late and the rice was undercooked. Overpriced, portions were tiny.",),
              ("Average experience overall.",), (None,)]

@@ -5,8 +5,6 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import functions as F
-
 from larder.plans import bronze as B, gold as G, silver as S
 from larder.streaming import live as Live, refresh as Ref
 from larder.streaming.sinks import run_until_idle
