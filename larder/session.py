@@ -46,16 +46,19 @@ def work_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not spark.conf.get("spark.master", "").startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
         root = tempfile.mkdtemp(prefix="larder-work-")
         try:
             spark.conf.set("spark.checkpoint.dir", root)
         except Exception:
-            pass  # a core setting some versions refuse at run time; the line below suffices
-        spark.sparkContext.setCheckpointDir(root)
+            pass  # a core setting some versions refuse at run time; the checkpoint folder is set below
+    try:
+        context = spark.sparkContext
+    except Exception:
+        context = None  # a remote (Connect) session takes its checkpoint folder from the setting
+    if context is not None and not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
