@@ -386,16 +386,14 @@ def review_classification(spark: SparkSession, source_dir: str) -> DataFrame:
         "review_id", review_prompt("review_text").alias("prompt"), "analysis_json")
 
 
-def source_snapshot_load(spark: SparkSession, source_dir: str, out_dir: str | None = None,
-                         partitions: int = 8) -> DataFrame:
+def source_snapshot_load(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Copy each source table as an initial snapshot and report rows per table.
 
     Against a live database use ``larder.sources.jdbc.jdbc_snapshot``; here
     the source folder stands in for the database, read as parallel splits.
     """
     root = out_dir or run_folder(spark, "snapshot")
-    return snapshot_tables(spark, {name: _src(spark, source_dir, name) for name in SNAPSHOT_TABLES},
-                           root, partitions)
+    return snapshot_tables(spark, {name: _src(spark, source_dir, name) for name in SNAPSHOT_TABLES}, root)
 
 
 # Commit time at which ``customer_state_as_of`` reconstructs the dimension by default.
