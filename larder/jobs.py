@@ -108,7 +108,7 @@ def load_order_history(spark: SparkSession, source_dir: str, root: str | None =
 
 # ---- silver -----------------------------------------------------------------
 
-def _silver_streams(spark: SparkSession, source_dir: str, root: str) -> None:
+def _silver_streams(spark: SparkSession, source_dir: str, root: str, facts: tuple[str, ...]) -> None:
     """History and topic into per-feed bronze folders, then both silver fact streams."""
     ensure_utc(spark)
     run_until_idle(Live.ingest_history_files(spark, Src.stream_glob(table_path(source_dir, "order_history")),
@@ -117,7 +117,7 @@ def _silver_streams(spark: SparkSession, source_dir: str, root: str) -> None:
                                             f"{root}/checkpoints/live"))
     for q in Live.stream_bronze_to_silver(spark, [f"{root}/bronze/history", f"{root}/bronze/live"],
                                           f"{root}/fact_orders", f"{root}/fact_order_items",
-                                          f"{root}/checkpoints"):
+                                          f"{root}/checkpoints", facts=facts):
         run_until_idle(q)
 
 
@@ -125,14 +125,14 @@ def silver_fact_orders(spark: SparkSession, source_dir: str, root: str | None =
     """Both feeds streamed through bronze into the stored silver order fact (with its
     ingestion timestamp and per-rule failure counts); returns the stored fact columns."""
     root = root or run_folder(spark, "silver")
-    _silver_streams(spark, source_dir, root)
+    _silver_streams(spark, source_dir, root, ("orders",))
     return _read_facts(spark, f"{root}/fact_orders", S.FACT_ORDER_COLUMNS)
 
 
 def silver_fact_order_items(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Both feeds streamed through bronze into the stored silver order line fact."""
     root = root or run_folder(spark, "silver")
-    _silver_streams(spark, source_dir, root)
+    _silver_streams(spark, source_dir, root, ("items",))
     return _read_facts(spark, f"{root}/fact_order_items", S.FACT_ORDER_ITEM_COLUMNS)
 
 
@@ -462,7 +462,7 @@ def _live_facts(spark: SparkSession, source_dir: str, root: str) -> None:
     run_until_idle(Live.ingest_order_events(_topic_stream(spark, source_dir), f"{root}/bronze",
                                             f"{root}/checkpoints/bronze"))
     for q in Live.stream_bronze_to_silver(spark, f"{root}/bronze", f"{root}/fact_orders",
-                                          f"{root}/fact_order_items", f"{root}/checkpoints"):
+                                          f"{root}/fact_order_items", f"{root}/checkpoints", facts=("orders",)):
         run_until_idle(q)
 
 
@@ -487,7 +487,7 @@ def refresh_sales_summary_incremental(spark: SparkSession, source_dir: str, root
     def refresh():
         bronze = [f"{root}/bronze/history", f"{root}/bronze/live"]
         for q in Live.stream_bronze_to_silver(spark, bronze, facts_path, f"{root}/fact_order_items",
-                                              f"{root}/checkpoints"):
+                                              f"{root}/checkpoints", facts=("orders",)):
             run_until_idle(q)
         run_until_idle(Ref.stream_refresh(
             spark, Live.fact_stream(spark, facts_path), lambda: spark.read.parquet(facts_path),

@@ -86,7 +86,8 @@ def cluster_by_date(df: DataFrame) -> DataFrame:
 
 def stream_bronze_to_silver(spark: SparkSession, bronze_path, fact_orders_path: str,
                             fact_items_path: str, checkpoint_root: str,
-                            processing_time: str | None = None) -> tuple[StreamingQuery, StreamingQuery]:
+                            processing_time: str | None = None,
+                            facts: tuple[str, ...] = ("orders", "items")) -> tuple[StreamingQuery, ...]:
     """Two independent readers of bronze: the order fact and the order line fact.
 
     Both facts are partitioned by order month, so date-scoped refreshes and
@@ -102,11 +103,14 @@ def stream_bronze_to_silver(spark: SparkSession, bronze_path, fact_orders_path:
     items = cluster_by_date(with_order_month(order_line_columns(bronze_stream(spark, bronze_path))))
     items = with_ingestion_timestamp(expect_all_or_drop(items, order_line_rules(), "fact_order_items_rules"))
     parts = [FACT_PARTITION]
-    q1 = append_stream(orders, fact_orders_path, f"{checkpoint_root}/fact_orders", parts,
-                       processing_time=processing_time)
-    q2 = append_stream(items, fact_items_path, f"{checkpoint_root}/fact_order_items", parts,
-                       processing_time=processing_time)
-    return q1, q2
+    queries = []
+    if "orders" in facts:
+        queries.append(append_stream(orders, fact_orders_path, f"{checkpoint_root}/fact_orders", parts,
+                                     processing_time=processing_time))
+    if "items" in facts:
+        queries.append(append_stream(items, fact_items_path, f"{checkpoint_root}/fact_order_items", parts,
+                                     processing_time=processing_time))
+    return tuple(queries)
 
 
 def fact_stream(spark: SparkSession, fact_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
