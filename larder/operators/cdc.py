@@ -82,8 +82,8 @@ def changes_as_of(changes: DataFrame, as_of) -> DataFrame:
     return changes.filter(F.col("commit_time") <= F.lit(as_of).cast("timestamp"))
 
 
-def merge_change_logs(old: DataFrame, new: DataFrame, cursor) -> DataFrame:
-    """Carry over old-log rows past ``cursor`` that the new log lacks.
+def merge_change_logs(old: DataFrame, new: DataFrame, cursor=0) -> DataFrame:
+    """Carry over old-log rows past ``cursor`` (default zero) that the new log lacks.
 
     Rows match on (lsn, seq, op).  Each missing change is added once; it keeps
     the old values of columns whose name and type both match the new log and
