@@ -62,6 +62,7 @@ def test_favourites_break_ties_by_smallest_id_and_name(spark):
 
 
 def test_lexicon_answer_shape(spark):
+    # review texts made up for the test
     texts = [("Absolutely loved it, will order again!",),
              ("The rider arrived 45 minutes late and the rice was undercooked. Overpriced, portions were tiny.",),
              ("Average experience overall.",), (None,)]
@@ -145,6 +146,7 @@ def test_lexicon_sentiment_agrees_with_held_out_ratings(spark, sf001):
 
 
 def test_issue_phrases(spark):
+    # review texts made up for the test
     texts = ["Delivery took over an hour.", "The naan tasted stale.", "Way too expensive for what you get.",
              "The biryani portion was half of what it used to be.", "Generous portions, fair prices for the quality."]
     df = spark.createDataFrame([(t,) for t in texts], "review_text string")

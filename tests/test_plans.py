@@ -59,6 +59,7 @@ def test_rule_failures_are_observed_per_micro_batch(spark):
 
 
 def test_broker_settings_come_from_configuration(spark):
+    # broker address, login and password are made up for the test
     spark.conf.set("larder.orders.bootstrapServers", "broker.example:9093")
     spark.conf.set("larder.orders.topic", "orders")
     spark.conf.set("larder.orders.username", "$ConnectionString")

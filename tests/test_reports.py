@@ -35,6 +35,7 @@ def _log(spark, entries):
 
 
 def test_run_log_skips_bad_details_and_breaks_ties(spark):
+    # log events made up for the test, including truncated and missing details
     t = dt.datetime(2025, 7, 1, 12, 0, 0)
     plan = json.dumps({"planning_information": {"technique": "FULL"},
                        "flow_definition": {"output_dataset": "sales_summary"}})
@@ -88,6 +89,7 @@ def test_late_arrival_boundary_and_offsets(spark):
 
 
 def test_undecodable_messages_include_invalid_utf8(spark):
+    # made up for the test: invalid UTF-8 bytes, a JSON array, a NULL value and plain text
     topic = topic_df(spark, [order(), b"\xff\xfe{}", "[1]", None, '{"order_id": "x"}', "plain text"])
     got = rows(undecodable_order_events(topic), "offset", "value_length")
     assert got == [(1, 4), (2, 3), (3, None), (5, 10)]
