@@ -89,3 +89,18 @@ def test_hourly_revenue_counts_late_orders_in_their_window(spark):
         order(order_id="b", timestamp="2025-07-01T10:59:59Z", total_amount=4.0)])))
     got = Ref.hourly_revenue(facts).collect()
     assert len(got) == 1 and got[0].orders == 2 and str(got[0].revenue) == "10.00"
+
+
+def test_continuous_trigger_picks_up_files_landing_while_running(spark):
+    root = tempfile.mkdtemp(prefix="continuous-")
+    topic, bronze = os.path.join(root, "topic"), os.path.join(root, "bronze")
+    _land(topic_df(spark, [order(order_id="A")], 0), topic)
+    query = Live.ingest_order_events(topic_file_stream(spark, topic), bronze, os.path.join(root, "ck"),
+                                     processing_time="1 second")
+    try:
+        query.processAllAvailable()
+        _land(topic_df(spark, [order(order_id="B"), order(order_id="C")], 1), topic)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows(spark.read.schema(Live.BRONZE_SCHEMA).parquet(bronze), "order_id") == [("A",), ("B",), ("C",)]
