@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, functions as F, types as T
 
+# Issue types and sentiment labels of a review answer.
 ISSUES = ["delivery", "food_quality", "pricing", "portion_size"]
 SENTIMENTS = ["positive", "neutral", "negative"]
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, functions as F
 from larder.functions.loyalty import is_at_risk, is_vip, loyalty_tier
 from larder.functions.money import half_up_mean, mean_of_ints_half_up, to_cents
 
+# Order types counted in their own summary columns, exact spelling.
 ORDER_TYPES = ["dine_in", "takeaway", "delivery"]
 
 

@@ -27,6 +27,7 @@ FACT_ORDER_ITEM_COLUMNS = [
     "category", "quantity", "unit_price", "subtotal",
 ]
 
+# Accepted payment methods and order statuses, exact spelling.
 PAYMENT_METHODS = ["cash", "card", "wallet"]
 ORDER_STATUSES = ["completed", "delivered", "ready", "pending", "preparing", "confirmed"]
 
