@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from larder.plans.bronze import bronze_from_history, bronze_from_topic
+from larder.functions.parsing import parse_order_timestamp
 from larder.operators.quality import expect_all_or_drop
 from larder.plans.silver import (
     order_fact_columns, order_line_columns, order_line_rules, order_rules, with_ingestion_timestamp,
@@ -73,15 +74,19 @@ def with_order_month(df: DataFrame) -> DataFrame:
     return df.withColumn(FACT_PARTITION, F.trunc("order_date", "month"))
 
 
-def cluster_by_date(df: DataFrame) -> DataFrame:
-    """Range-partition rows by (order month, order date, order id) before a month-partitioned write.
+def cluster_by_date(bronze: DataFrame) -> DataFrame:
+    """Range-partition bronze rows by (order date, order id) before the facts are derived.
 
-    Each task holds a contiguous run of dates, so every written file covers a
-    narrow date range and its statistics let date filters skip it; a micro-batch
-    writes about one file per task plus one per month boundary, and a date
-    holding a large share of the rows is still split across tasks by order id.
+    Each task then holds a contiguous run of dates, so every written file
+    covers a narrow date range and its statistics let date filters skip it;
+    a micro-batch writes about one file per task plus one per month boundary,
+    and a date holding a large share of the rows is still split across tasks
+    by order id.  The range partitioner samples its input by running the plan
+    below it, so the key is only the cheaply parsed order time: the line
+    parse, the rules and their counters all run after the shuffle, once.
     """
-    return df.repartitionByRange(F.col(FACT_PARTITION), F.col("order_date"), F.col("order_id"))
+    date = F.to_date(parse_order_timestamp("order_timestamp"))
+    return bronze.repartitionByRange(date, F.col("order_id"))
 
 
 def stream_bronze_to_silver(spark: SparkSession, bronze_path, fact_orders_path: str,
@@ -96,11 +101,9 @@ def stream_bronze_to_silver(spark: SparkSession, bronze_path, fact_orders_path:
     names ``fact_orders_rules`` and ``fact_order_items_rules`` (see the
     query's progress events).
     """
-    # Rows are clustered before the rules run: the range partitioner samples its
-    # input, and the rule counters must see each row once.
-    orders = cluster_by_date(with_order_month(order_fact_columns(bronze_stream(spark, bronze_path))))
+    orders = with_order_month(order_fact_columns(cluster_by_date(bronze_stream(spark, bronze_path))))
     orders = with_ingestion_timestamp(expect_all_or_drop(orders, order_rules(), "fact_orders_rules"))
-    items = cluster_by_date(with_order_month(order_line_columns(bronze_stream(spark, bronze_path))))
+    items = with_order_month(order_line_columns(cluster_by_date(bronze_stream(spark, bronze_path))))
     items = with_ingestion_timestamp(expect_all_or_drop(items, order_line_rules(), "fact_order_items_rules"))
     parts = [FACT_PARTITION]
     queries = []
