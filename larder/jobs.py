@@ -109,7 +109,7 @@ def load_order_history(spark: SparkSession, source_dir: str, root: str | None =
 # ---- silver -----------------------------------------------------------------
 
 def _silver_streams(spark: SparkSession, source_dir: str, root: str, facts: tuple[str, ...]) -> None:
-    """History and topic into per-feed bronze folders, then both silver fact streams."""
+    """History and topic into per-feed bronze folders, then the requested silver fact streams."""
     ensure_utc(spark)
     run_until_idle(Live.ingest_history_files(spark, Src.stream_glob(table_path(source_dir, "order_history")),
                                              f"{root}/bronze/history", f"{root}/checkpoints/history"))

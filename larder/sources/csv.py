@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true", "encoding": "UTF-8"}
+# Writing keeps leading and trailing spaces; reading treats only unquoted empty
+# fields as NULL (the NULL marker is a NUL character, which no written field equals).
+CSV_WRITE_OPTIONS = {**CSV_OPTIONS, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000"}
 
 
 def csv_export(df: DataFrame, path: str, order_by: str) -> None:
     """Write headered CSV in ascending ``order_by`` (NULLs last).  Quotes are doubled, so
     embedded quotes, commas, JSON and line breaks survive; NULL is written empty and the
     empty string as \"\"."""
-    (df.orderBy(F.asc_nulls_last(order_by)).write.mode("errorifexists").options(**CSV_OPTIONS)
-     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
+    df.orderBy(F.asc_nulls_last(order_by)).write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def csv_scan(spark, path: str, schema) -> DataFrame:
@@ -22,4 +25,4 @@ def csv_scan(spark, path: str, schema) -> DataFrame:
     string: the NULL marker is set to a NUL character, which never matches
     a written field, so only truly empty fields become NULL.
     """
-    return spark.read.schema(schema).options(**CSV_OPTIONS, nullValue="\u0000").csv(path)
+    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
