@@ -26,7 +26,8 @@ from larder.session import ensure_utc, run_folder
 from larder.sources import csv as Csv
 from larder.sources.snapshot import SNAPSHOT_TABLES, snapshot_tables
 from larder.sources.tables import read_source, table_path
-from larder.streaming import changes as Chg, live as Live, refresh as Ref, reviews as Rev, sources as Src
+from larder.streaming import changes as Chg, live as Live, metrics as Metrics, refresh as Ref, reviews as Rev
+from larder.streaming import sources as Src
 from larder.streaming.sinks import overwrite_table, run_until_idle
 
 # Reference date of the customer profile's at-risk flag.
@@ -115,10 +116,13 @@ def _silver_streams(spark: SparkSession, source_dir: str, root: str, facts: tupl
                                              f"{root}/bronze/history", f"{root}/checkpoints/history"))
     run_until_idle(Live.ingest_order_events(_topic_stream(spark, source_dir), f"{root}/bronze/live",
                                             f"{root}/checkpoints/live"))
-    for q in Live.stream_bronze_to_silver(spark, [f"{root}/bronze/history", f"{root}/bronze/live"],
-                                          f"{root}/fact_orders", f"{root}/fact_order_items",
-                                          f"{root}/checkpoints", facts=facts):
-        run_until_idle(q)
+    queries = Live.stream_bronze_to_silver(spark, [f"{root}/bronze/history", f"{root}/bronze/live"],
+                                           f"{root}/fact_orders", f"{root}/fact_order_items",
+                                           f"{root}/checkpoints", facts=facts)
+    for fact, query in zip(facts, queries):
+        run_until_idle(query)
+        name = "fact_orders_rules" if fact == "orders" else "fact_order_items_rules"
+        Metrics.append_rule_counts(spark, query, name, f"{root}/quality/{name}")
 
 
 def silver_fact_orders(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:

@@ -1,0 +1,34 @@
+"""Per-batch quality metrics published by streaming queries.
+
+Rule counters are attached to a stream with ``DataFrame.observe``; Spark
+reports their values with each micro-batch's progress.  These helpers turn
+the progress of a query into rows (one per batch and rule) and append them
+to a quality table, so failure counts can be queried like any other table.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+RULE_COUNT_SCHEMA = "observation string, batch_id long, rule string, failed long"
+
+
+def observed_rule_counts(spark: SparkSession, query: StreamingQuery, observation: str) -> DataFrame:
+    """(observation, batch_id, rule, failed) for the query's recent batches that reported ``observation``.
+
+    One row per batch and rule, so the size is bounded by the number of
+    progress updates Spark keeps for the query times the number of rules.
+    """
+    rows = []
+    for progress in query.recentProgress:
+        metrics = progress.observedMetrics.get(observation)
+        if metrics is not None:
+            rows += [(observation, progress.batchId, rule, int(failed or 0))
+                     for rule, failed in metrics.asDict().items()]
+    return spark.createDataFrame(rows, RULE_COUNT_SCHEMA)
+
+
+def append_rule_counts(spark: SparkSession, query: StreamingQuery, observation: str, path: str) -> None:
+    """Append the query's reported rule failure counts to the quality table at ``path``."""
+    observed_rule_counts(spark, query, observation).write.mode("append").parquet(path)

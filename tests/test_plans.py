@@ -70,3 +70,16 @@ def test_broker_settings_come_from_configuration(spark):
     assert options["startingOffsets"] == "earliest" and options["maxOffsetsPerTrigger"] == "50000"
     assert options["failOnDataLoss"] == "true" and options["kafka.security.protocol"] == "SASL_SSL"
     assert "made-up-secret-for-the-test" in options["kafka.sasl.jaas.config"]
+
+
+def test_rule_failure_counts_are_stored_per_batch(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from larder.session import run_folder
+    root = run_folder(spark, "quality-test")
+    facts = jobs.silver_fact_orders(spark, sf001, root=root)
+    counts = spark.read.parquet(os.path.join(root, "quality", "fact_orders_rules"))
+    per_rule = {r.rule: r.n for r in counts.groupBy("rule").agg(F.sum("failed").alias("n")).collect()}
+    expected = {r.rule: r.failed for r in jobs.order_quality_rule_counts(spark, sf001).collect()}
+    assert per_rule == expected
+    assert facts.count() == jobs.bronze_orders(spark, sf001).count() - jobs.rejected_orders(spark, sf001).count()
