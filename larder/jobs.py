@@ -145,7 +145,9 @@ def silver_fact_reviews(spark: SparkSession, source_dir: str, root: str | None =
     ensure_utc(spark)
     root = root or run_folder(spark, "silver-reviews")
     reviews = Src.file_stream(spark, Src.stream_glob(table_path(source_dir, "reviews")), REVIEWS)
-    run_until_idle(Rev.stream_reviews_to_silver(reviews, f"{root}/fact_reviews", f"{root}/checkpoints/reviews"))
+    query = Rev.stream_reviews_to_silver(reviews, f"{root}/fact_reviews", f"{root}/checkpoints/reviews")
+    run_until_idle(query)
+    Metrics.append_rule_counts(spark, query, "fact_reviews_rules", f"{root}/quality/fact_reviews_rules")
     return _read_facts(spark, f"{root}/fact_reviews", R.FACT_REVIEW_COLUMNS)
 
 
