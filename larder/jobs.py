@@ -180,8 +180,8 @@ def gold_customer_360(spark: SparkSession, source_dir: str) -> DataFrame:
     profile = G.customer_360(
         _dim_customers(spark, source_dir),
         _dim_restaurants(spark, source_dir),
-        stored(spark, S.fact_orders(bronze), "fact_orders"),
-        stored(spark, S.fact_order_items(bronze), "fact_order_items"),
+        stored(spark, S.fact_orders(bronze), "fact_orders"),  # read by three branches
+        S.fact_order_items(bronze),
         _fact_reviews(spark, source_dir),
         PROFILE_AS_OF,
     )
