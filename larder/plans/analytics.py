@@ -8,10 +8,8 @@ from larder.functions.money import half_up_mean, mean_of_ints_half_up
 from larder.functions.reviews import ISSUES
 from larder.plans.reviews import review_stats
 
-# Relative standard deviation asked of the HyperLogLog++ sketches, and the estimate
-# below which a group is small enough to count exactly.
-APPROX_RSD = 0.01
-EXACT_BELOW = 2000
+# Log2 of the register count of the distinct-count sketches (2^14 registers, ~0.8% error).
+HLL_LG_K = 14
 
 
 def rating_by_order_type(reviews: DataFrame, fact_orders: DataFrame) -> DataFrame:
@@ -82,33 +80,27 @@ def item_sales_by_restaurant(fact_items: DataFrame) -> DataFrame:
         F.countDistinct("order_id").alias("orders"))
 
 
-def approx_distinct(df: DataFrame, key: str, column: str, rsd: float = APPROX_RSD,
-                    exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Estimated distinct ``column`` values per ``key``, exact for small groups.
+def approx_distinct(df: DataFrame, key: str, column: str, lg_config_k: int = HLL_LG_K) -> DataFrame:
+    """Estimated distinct ``column`` values per ``key`` from a DataSketches HLL sketch.
 
-    A HyperLogLog++ sketch per group (merged map-side) estimates every
-    group.  Without a sparse mode the sketch can merge two of a handful of
-    values into one register, which is a large relative error for a tiny
-    group, so groups estimated below ``exact_below`` are recounted exactly;
-    that recount only touches the rows of small groups and deduplicates
-    (key, value) pairs map-side before its shuffle.
+    The sketch is built map-side and merged per key, so no (key, value) pairs
+    are shuffled.  It keeps exact coupon lists while a group is small (so tiny
+    groups are counted exactly) and switches to HLL registers as it grows;
+    with 2^14 registers the relative standard error is about 0.8%.  Sketches
+    of single days can also be stored and unioned later for any date range.
     """
-    est = df.groupBy(key).agg(F.approx_count_distinct(column, rsd).alias("_est"))
-    small = est.filter(F.col("_est") < exact_below).select(key)
-    exact = (df.join(small, key, "left_semi").filter(F.col(column).isNotNull())
-             .select(key, column).distinct().groupBy(key).agg(F.count(F.lit(1)).alias("_exact")))
-    return est.join(exact, key, "left").select(
-        key, F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias("approx_customers"))
+    return df.groupBy(key).agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_config_k)).cast("double").alias("approx_customers"))
 
 
-def approx_unique_customers_daily(fact_orders: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
+def approx_unique_customers_daily(fact_orders: DataFrame, lg_config_k: int = HLL_LG_K) -> DataFrame:
     """Estimated distinct customers per order date."""
-    return approx_distinct(fact_orders, "order_date", "customer_id", rsd)
+    return approx_distinct(fact_orders, "order_date", "customer_id", lg_config_k)
 
 
-def approx_restaurant_reach(fact_orders: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
+def approx_restaurant_reach(fact_orders: DataFrame, lg_config_k: int = HLL_LG_K) -> DataFrame:
     """Estimated distinct customers per restaurant over all time."""
-    return approx_distinct(fact_orders, "restaurant_id", "customer_id", rsd)
+    return approx_distinct(fact_orders, "restaurant_id", "customer_id", lg_config_k)
 
 
 def customer_cohort_retention(fact_orders: DataFrame) -> DataFrame:
