@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from larder.functions.money import half_up_mean, mean_of_ints_half_up
 from larder.functions.reviews import ISSUES
+from larder.plans.dashboards import date_range_filter
 from larder.plans.reviews import review_stats
 
 # Log2 of the register count of the distinct-count sketches (2^14 registers, ~0.8% error).
@@ -93,6 +94,21 @@ def approx_distinct(df: DataFrame, key: str, column: str, lg_config_k: int = HLL
         F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_config_k)).cast("double").alias("approx_customers"))
 
 
+def daily_customer_sketches(fact_orders: DataFrame, lg_config_k: int = HLL_LG_K) -> DataFrame:
+    """One distinct-customer sketch per order date, to store next to the daily summary."""
+    return fact_orders.groupBy("order_date").agg(F.hll_sketch_agg("customer_id", lg_config_k).alias("sketch"))
+
+
+def approx_customers_in_range(sketches: DataFrame, start=None, end=None) -> DataFrame:
+    """Estimated distinct customers over an inclusive date range, from stored daily sketches.
+
+    Unioning one small sketch per day answers any range without reading the
+    facts again; the result is one row.
+    """
+    return date_range_filter(sketches, start, end).agg(
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double").alias("approx_customers"))
+
+
 def approx_unique_customers_daily(fact_orders: DataFrame, lg_config_k: int = HLL_LG_K) -> DataFrame:
     """Estimated distinct customers per order date."""
     return approx_distinct(fact_orders, "order_date", "customer_id", lg_config_k)

@@ -91,3 +91,17 @@ def test_issue_trend_adds_up_to_issue_counts(spark, sf001):
         assert sum(getattr(r, f"{issue}_issues") for r in trend) == totals[issue]
     weekly = {r.period_start: r.reviews for r in jobs.review_volume(spark, sf001, grain="week").collect()}
     assert {r.week_start: r.reviews for r in trend} == weekly
+
+
+def test_range_estimate_from_daily_sketches(spark, sf001):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from larder.plans.analytics import approx_customers_in_range, daily_customer_sketches
+    facts = jobs._fact_orders(spark, sf001)
+    sketches = daily_customer_sketches(facts)
+    start, end = dt.date(2024, 3, 1), dt.date(2024, 9, 30)
+    estimate = approx_customers_in_range(sketches, start, end).first().approx_customers
+    exact = facts.filter(F.col("order_date").between(start, end)).select("customer_id").distinct().count()
+    assert abs(estimate - exact) <= 0.05 * exact
