@@ -29,9 +29,16 @@ def refresh_partitions(spark: SparkSession, facts: DataFrame, new_rows: DataFram
     """Recompute ``aggregate`` for the partitions ``new_rows`` touch and overwrite only those.
 
     ``prune_col`` names a coarser storage partition of ``facts`` (such as the
-    order month) that determines ``partition_col``; the semi join on it lets
-    Spark skip every fact partition the new rows do not touch.
+    order month) that determines ``partition_col``; filtering on it lets Spark
+    skip every fact partition the new rows do not touch.
     """
+    scoped = touched_facts(facts, new_rows, partition_col, prune_col)
+    overwrite_partitions(aggregate(scoped), out_path, [partition_col])
+
+
+def touched_facts(facts: DataFrame, new_rows: DataFrame, partition_col: str,
+                  prune_col: str | None = None) -> DataFrame:
+    """The stored facts of the partitions ``new_rows`` touch."""
     keys = [partition_col] + ([prune_col] if prune_col else [])
     touched = new_rows.select(*keys).distinct()
     few = touched.limit(MAX_LITERAL_KEYS + 1).collect()
@@ -45,8 +52,7 @@ def refresh_partitions(spark: SparkSession, facts: DataFrame, new_rows: DataFram
         scoped = facts.filter(cond)
     else:
         scoped = facts.join(touched.select(partition_col), partition_col, "left_semi")
-    result = aggregate(scoped)
-    overwrite_partitions(result, out_path, [partition_col])
+    return scoped
 
 
 def stream_refresh(spark: SparkSession, new_fact_stream: DataFrame, read_facts: Callable[[], DataFrame],

@@ -83,3 +83,18 @@ def test_rule_failure_counts_are_stored_per_batch(spark, sf001):
     expected = {r.rule: r.failed for r in jobs.order_quality_rule_counts(spark, sf001).collect()}
     assert per_rule == expected
     assert facts.count() == jobs.bronze_orders(spark, sf001).count() - jobs.rejected_orders(spark, sf001).count()
+
+
+def test_refresh_reads_only_touched_month_partitions_and_dates(spark, sf001):
+    from larder.session import run_folder
+    from larder.streaming.refresh import touched_facts
+    root = run_folder(spark, "refresh-plan")
+    jobs.silver_fact_orders(spark, sf001, root=root)
+    facts = spark.read.parquet(os.path.join(root, "fact_orders"))
+    new_rows = facts.filter("order_date = DATE'2025-03-14'").limit(3)
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")  # print scan filters in full
+    scan = [line for line in _plan(touched_facts(facts, new_rows, "order_date", "order_month")).split("\n")
+            if "FileScan" in line][0]
+    assert "PartitionFilters: [isnotnull(order_month" in scan and "2025-03-01" in scan
+    pushed = scan.split("PushedFilters: [")[1].split("]")[0]
+    assert "order_date" in pushed and "2025-03-14" in pushed
