@@ -32,6 +32,9 @@ from larder.streaming.sinks import overwrite_table, run_until_idle
 
 # Reference date of the customer profile's at-risk flag.
 PROFILE_AS_OF = dt.date(2025, 10, 1)
+# Columns of the stored daily sales summary, in order.
+SALES_SUMMARY_COLUMNS = ["order_date", "total_orders", "total_revenue", "avg_order_value", "unique_customers",
+                         "unique_restaurants", "dine_in_orders", "takeaway_orders", "delivery_orders"]
 
 
 def _src(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -508,7 +511,3 @@ def refresh_sales_summary_incremental(spark: SparkSession, source_dir: str, root
                                             f"{root}/checkpoints/live"))
     refresh()
     return spark.read.parquet(out).select(*SALES_SUMMARY_COLUMNS)
-
-
-SALES_SUMMARY_COLUMNS = ["order_date", "total_orders", "total_revenue", "avg_order_value", "unique_customers",
-                         "unique_restaurants", "dine_in_orders", "takeaway_orders", "delivery_orders"]
