@@ -19,8 +19,8 @@ from larder.plans.silver import (
     order_fact_columns, order_line_columns, order_line_rules, order_rules, with_ingestion_timestamp,
 )
 from larder.schemas import ORDER_HISTORY
-from larder.streaming.keyed import merge_into, read_merge_table
-from larder.streaming.sinks import append_stream, foreach_batch, table_exists
+from larder.streaming.keyed import pick_per_key
+from larder.streaming.sinks import append_stream, foreach_batch, table_exists, write_batch_partition
 from larder.streaming.sources import file_stream
 
 BRONZE_SCHEMA = "order_id string, order_timestamp string, restaurant_id string, customer_id string, " \
@@ -127,24 +127,29 @@ DEDUP_ORDER = ["_broker_ts", "_partition", "_offset"]
 
 
 def stream_deduplicate_orders(spark: SparkSession, topic_stream: DataFrame, table_path: str, checkpoint: str,
-                              buckets: int = 64, processing_time: str | None = None) -> StreamingQuery:
+                              processing_time: str | None = None) -> StreamingQuery:
     """Keep, per decoded order id, the message first by (broker time, partition, offset).
 
-    Seen ids live in a keyed merge table, so a redelivery any time later is
-    still removed, and the result does not depend on batch boundaries.
+    The best delivery per id lives in the stream's state store (keyed lookups,
+    so work per micro-batch follows the batch, not the history), with no
+    lateness bound: a redelivery any time later is still removed.  Each batch
+    appends only the ids whose best delivery changed, as its own partition of
+    the table, so a retried batch replaces just its own rows.
     """
     decoded = bronze_from_topic(topic_stream, keep=["timestamp", "partition", "offset"]).filter(
         F.col("order_id").isNotNull())
-    rows = decoded.select(F.col("timestamp").alias("_broker_ts"), F.col("partition").alias("_partition"),
-                          F.col("offset").alias("_offset"), *[c for c in decoded.columns
-                                                             if c not in ("timestamp", "partition", "offset")])
+    fields = [c for c in decoded.columns if c not in ("order_id", "timestamp", "partition", "offset")]
+    best = decoded.groupBy("order_id").agg(F.min(F.struct(
+        F.col("timestamp").alias("_broker_ts"), F.col("partition").alias("_partition"),
+        F.col("offset").alias("_offset"), *fields)).alias("_best"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_into(batch.sparkSession, table_path, batch, ["order_id"], DEDUP_ORDER, "min", buckets)
+        write_batch_partition(batch.select("order_id", "_best.*"), table_path, batch_id)
 
-    return foreach_batch(rows, handle, checkpoint, processing_time)
+    return foreach_batch(best, handle, checkpoint, processing_time, output_mode="update")
 
 
 def deduplicated_orders(spark: SparkSession, table_path: str) -> DataFrame:
-    """The deduplicated live orders, bronze columns only."""
-    return read_merge_table(spark, table_path).drop(*DEDUP_ORDER)
+    """The deduplicated live orders (bronze columns): the best delivery logged per order id."""
+    log = spark.read.parquet(table_path).drop("_batch")
+    return pick_per_key(log, ["order_id"], DEDUP_ORDER, "min").drop(*DEDUP_ORDER)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
@@ -26,9 +26,10 @@ def append_stream(stream: DataFrame, path: str, checkpoint: str, partition_by: S
 
 
 def foreach_batch(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
-                  processing_time: str | None = None) -> StreamingQuery:
+                  processing_time: str | None = None, output_mode: str = "append") -> StreamingQuery:
     """Run ``handler(batch, batch_id)`` per micro-batch; the handler must be idempotent per id."""
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    writer = (stream.writeStream.outputMode(output_mode).foreachBatch(handler)
+              .option("checkpointLocation", checkpoint))
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(
         availableNow=True)
     return writer.start()
@@ -61,6 +62,16 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str])
      .partitionBy(*partition_by).parquet(path))
 
 
+def write_batch_partition(df: DataFrame, path: str, batch_id: int, column: str = "_batch") -> None:
+    """Write one micro-batch's rows as partition ``column=batch_id`` of the table at ``path``.
+
+    A retried batch replaces its own partition and nothing else, so the write
+    is idempotent per batch id.
+    """
+    (df.withColumn(column, F.lit(batch_id).cast("long")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path))
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when a completed write left its success marker at ``path``."""
     try:

@@ -50,11 +50,11 @@ def test_stream_dedup_removes_late_redelivery(spark):
     first = order(order_id="A", order_status="pending")
     _land(topic_df(spark, [first, order(order_id="B")], 0), topic)
     run_until_idle(Live.stream_deduplicate_orders(spark, topic_file_stream(spark, topic, 1),
-                                                  os.path.join(root, "t"), os.path.join(root, "ck"), buckets=4))
+                                                  os.path.join(root, "t"), os.path.join(root, "ck")))
     # a redelivery much later, with another status, must not replace the first delivery
     _land(topic_df(spark, [dict(first, order_status="delivered")], 10), topic)
     run_until_idle(Live.stream_deduplicate_orders(spark, topic_file_stream(spark, topic, 1),
-                                                  os.path.join(root, "t"), os.path.join(root, "ck"), buckets=4))
+                                                  os.path.join(root, "t"), os.path.join(root, "ck")))
     got = rows(Live.deduplicated_orders(spark, os.path.join(root, "t")), "order_id", "order_status")
     assert got == [("A", "pending"), ("B", "delivered")]
 
