@@ -1,23 +1,34 @@
-"""Change-feed apply as a stream of micro-batches.
-
-The state is a keyed merge table (``larder.streaming.keyed``) with one row per
-key: the deciding change so far, tombstones included, tagged with its
-(source, lsn, seq, is_delete) order.  Each micro-batch merges its changes
-into the buckets its keys touch, so work per batch follows the batch, not
-the table.  Because a delete stays stored as a tombstone, an older change
-arriving in a later batch can never revive a deleted key.
+"""Change-feed apply, in batches and as a stream of micro-batches.
+
+A dimension's state lives under one folder:
+
+- ``base``: a keyed merge table (``larder.streaming.keyed``) seeded with the
+  snapshot; batches applied with ``apply_changes`` merge into the buckets
+  their keys touch.
+- ``log``: written by ``stream_changes``.  The deciding change per key is kept
+  in the stream's state store (keyed lookups, so work per micro-batch follows
+  the batch), and each batch appends the keys whose deciding change it saw,
+  as its own partition, so a retried batch replaces only its own rows.
+
+Every row carries its (source, lsn, seq, is_delete) order; the current
+dimension is the highest row per key over base and log with tombstones
+dropped.  Because deletes are kept as tombstones, an older change arriving in
+a later batch can never revive a deleted key.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from larder.operators.cdc import DELETE
 from larder.streaming.keyed import merge_into, pick_per_key, read_merge_table
-from larder.streaming.sinks import foreach_batch, table_exists
+from larder.streaming.sinks import foreach_batch, table_exists, write_batch_partition
+
+BATCH = "_batch"
 
 ORDER = ["_src", "_lsn", "_seq", "_del"]
 
@@ -41,32 +52,51 @@ def snapshot_rows(snapshot: DataFrame, keys: Sequence[str], value_columns: Seque
 def initialize_state(spark: SparkSession, state_path: str, snapshot: DataFrame, keys: Sequence[str],
                      value_columns: Sequence[str], buckets: int = 64) -> None:
     """Seed the state with the snapshot once; a state that already exists is left alone."""
-    if not table_exists(spark, state_path):
-        merge_into(spark, state_path, pick_per_key(snapshot_rows(snapshot, keys, value_columns), keys, ORDER),
+    base = f"{state_path}/base"
+    if not table_exists(spark, base):
+        merge_into(spark, base, pick_per_key(snapshot_rows(snapshot, keys, value_columns), keys, ORDER),
                    keys, ORDER, "max", buckets)
 
 
 def apply_changes(spark: SparkSession, state_path: str, changes: DataFrame, keys: Sequence[str],
                   value_columns: Sequence[str], buckets: int = 64) -> None:
-    """Merge one batch of changes into the state (idempotent: a retry changes nothing more)."""
-    merge_into(spark, state_path, change_rows(changes, keys, value_columns), keys, ORDER, "max", buckets)
+    """Merge one batch of changes into the state (idempotent: a retry changes nothing more).
+
+    New columns in the changes widen the state; rows they do not touch read NULL there.
+    """
+    merge_into(spark, f"{state_path}/base", change_rows(changes, keys, value_columns), keys, ORDER, "max",
+               buckets)
+
+
+def _stream_log(spark: SparkSession, state_path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(f"{state_path}/log").drop(BATCH)
+    except AnalysisException:
+        return None
 
 
 def current_dimension(spark: SparkSession, state_path: str, keys: Sequence[str],
                       value_columns: Sequence[str] | None = None) -> DataFrame:
-    """The live rows of the state: tombstones dropped, order columns removed."""
-    state = read_merge_table(spark, state_path)
+    """The live rows: the highest row per key over base and stream log, tombstones dropped."""
+    state = read_merge_table(spark, f"{state_path}/base")
+    log = _stream_log(spark, state_path)
+    if log is not None:
+        state = pick_per_key(state.unionByName(log, allowMissingColumns=True), keys, ORDER, "max")
     values = [c for c in (value_columns or state.columns) if c in state.columns and c not in ORDER
               and c not in keys]
     return state.filter(F.col("_del") == 0).select(*keys, *values)
 
 
 def stream_changes(spark: SparkSession, change_stream: DataFrame, state_path: str, checkpoint: str,
-                   keys: Sequence[str], value_columns: Sequence[str], buckets: int = 64,
-                   processing_time: str | None = None) -> StreamingQuery:
-    """Apply a change-log stream to the state, one merge per micro-batch."""
+                   keys: Sequence[str], value_columns: Sequence[str], processing_time: str | None = None
+                   ) -> StreamingQuery:
+    """Apply a change-log stream: deciding change per key in the state store, changed keys
+    appended to the log once per micro-batch."""
+    rows = change_rows(change_stream, keys, value_columns)
+    payload = [c for c in rows.columns if c not in keys and c not in ORDER]
+    best = rows.groupBy(*keys).agg(F.max(F.struct(*ORDER, *payload)).alias("_best"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        apply_changes(batch.sparkSession, state_path, batch, keys, value_columns, buckets)
+        write_batch_partition(batch.select(*keys, "_best.*"), f"{state_path}/log", batch_id, BATCH)
 
-    return foreach_batch(change_stream, handle, checkpoint, processing_time)
+    return foreach_batch(best, handle, checkpoint, processing_time, output_mode="update")

@@ -82,7 +82,7 @@ def test_stream_apply_matches_batch_after_every_batch_and_restart(spark):
         changes(spark, batch).coalesce(1).write.mode("append").parquet(src)
         stream = file_stream(spark, src, CUSTOMER_CHANGES, max_files_per_trigger=1)
         run_until_idle(Chg.stream_changes(spark, stream, state, os.path.join(root, "ck"), CUSTOMER_KEYS,
-                                          DIM_CUSTOMER_COLUMNS, buckets=4))
+                                          DIM_CUSTOMER_COLUMNS))
         seen += batch
         expected = cdc_apply(snap, changes(spark, seen), CUSTOMER_KEYS, DIM_CUSTOMER_COLUMNS)
         got = Chg.current_dimension(spark, state, CUSTOMER_KEYS, DIM_CUSTOMER_COLUMNS)
