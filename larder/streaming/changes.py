@@ -100,3 +100,19 @@ def stream_changes(spark: SparkSession, change_stream: DataFrame, state_path: st
         write_batch_partition(batch.select(*keys, "_best.*"), f"{state_path}/log", batch_id, BATCH)
 
     return foreach_batch(best, handle, checkpoint, processing_time, output_mode="update")
+
+
+def compact_state(spark: SparkSession, state_path: str, new_state_path: str, keys: Sequence[str],
+                  buckets: int = 64) -> None:
+    """Fold base and stream log into a new state folder, tombstones kept.
+
+    Reads then need only the new base until the stream (restarted with
+    ``new_state_path``) logs again; the stream's own state store is unaffected.
+    The old folder is left in place for the caller to retire.
+    """
+    state = read_merge_table(spark, f"{state_path}/base")
+    log = _stream_log(spark, state_path)
+    if log is not None:
+        state = state.unionByName(log, allowMissingColumns=True)
+    merge_into(spark, f"{new_state_path}/base", pick_per_key(state, keys, ORDER, "max"), keys, ORDER, "max",
+               buckets)

@@ -106,3 +106,22 @@ def test_new_column_widens_state_and_old_rows_read_null(spark):
     Chg.apply_changes(spark, state, late, CUSTOMER_KEYS, DIM_CUSTOMER_COLUMNS, buckets=4)
     dim = Chg.current_dimension(spark, state, CUSTOMER_KEYS, DIM_CUSTOMER_COLUMNS)
     assert rows(dim, "customer_id", "city", "marketing_opt_in") == [("C1", "Y", None), ("C2", "Z", True)]
+
+
+def test_compacted_state_reads_the_same_and_the_stream_continues(spark):
+    snap = customers(spark, [("C1", "n1", None, None, "X", None), ("C2", "n2", None, None, "X", None)])
+    root = tempfile.mkdtemp(prefix="cdc-compact-")
+    src, old, new = os.path.join(root, "changes"), os.path.join(root, "s1"), os.path.join(root, "s2")
+    Chg.initialize_state(spark, old, snap, CUSTOMER_KEYS, DIM_CUSTOMER_COLUMNS, buckets=4)
+    ck = os.path.join(root, "ck")
+    changes(spark, [(3, 1, "delete", "C1", None), (1, 1, "update", "C2", "Y")]).write.parquet(src + "/a")
+    stream = file_stream(spark, src + "/*", CUSTOMER_CHANGES)
+    run_until_idle(Chg.stream_changes(spark, stream, old, ck, CUSTOMER_KEYS, DIM_CUSTOMER_COLUMNS))
+    before = rows(Chg.current_dimension(spark, old, CUSTOMER_KEYS, DIM_CUSTOMER_COLUMNS))
+    Chg.compact_state(spark, old, new, CUSTOMER_KEYS, buckets=4)
+    assert rows(Chg.current_dimension(spark, new, CUSTOMER_KEYS, DIM_CUSTOMER_COLUMNS)) == before
+    # an older update of the deleted key arrives after compaction: it must not revive it
+    changes(spark, [(2, 1, "update", "C1", "back?")]).write.parquet(src + "/b")
+    stream = file_stream(spark, src + "/*", CUSTOMER_CHANGES)
+    run_until_idle(Chg.stream_changes(spark, stream, new, ck, CUSTOMER_KEYS, DIM_CUSTOMER_COLUMNS))
+    assert rows(Chg.current_dimension(spark, new, CUSTOMER_KEYS), "customer_id") == [("C2",)]
