@@ -417,7 +417,11 @@ def customer_state_as_of(spark: SparkSession, source_dir: str, as_of=CUSTOMER_ST
 
 # ---- streams and incremental jobs -------------------------------------------------
 
-def _topic_stream(spark: SparkSession, source_dir: str, max_files: int | None = None) -> DataFrame:
+# Files of a captured topic taken per micro-batch (the replay's counterpart of the offset cap).
+TOPIC_FILES_PER_TRIGGER = 100
+
+
+def _topic_stream(spark: SparkSession, source_dir: str, max_files: int | None = TOPIC_FILES_PER_TRIGGER) -> DataFrame:
     ensure_utc(spark)
     return Src.topic_file_stream(spark, Src.stream_glob(table_path(source_dir, "order_events")), max_files)
 
