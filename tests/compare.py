@@ -14,7 +14,7 @@ import duckdb
 from larder.reference_sql import reference_sql
 from larder.schemas import SOURCE_TABLES
 
-JSON_COLUMNS = {"items", "planning_information", "value_json"}
+JSON_COLUMNS = {"items", "planning_information"}
 
 
 def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
