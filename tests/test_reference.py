@@ -105,3 +105,28 @@ def test_range_estimate_from_daily_sketches(spark, sf001):
     estimate = approx_customers_in_range(sketches, start, end).first().approx_customers
     exact = facts.filter(F.col("order_date").between(start, end)).select("customer_id").distinct().count()
     assert abs(estimate - exact) <= 0.05 * exact
+
+
+def test_snapshot_copies_every_source_row(spark, sf001):
+    from larder.sources.tables import read_source
+    report = {r.table: r.rows for r in jobs.source_snapshot_load(spark, sf001).collect()}
+    assert report == {name: read_source(spark, sf001, name).count() for name in report}
+    assert set(report) == {"order_history", "reviews", "customers", "menu_items", "restaurants"}
+
+
+def test_review_classification_answers_every_text(spark, sf001):
+    import json
+
+    from larder.functions.reviews import ISSUES, REVIEW_INSTRUCTION, SENTIMENTS
+    from larder.sources.tables import read_source
+    out = jobs.review_classification(spark, sf001).collect()
+    texts = {r.review_id: r.review_text for r in read_source(spark, sf001, "reviews").collect()}
+    assert len(out) == len(texts)
+    for r in out:
+        if texts[r.review_id] is None:
+            assert r.analysis_json is None and r.prompt is None
+            continue
+        assert r.prompt == REVIEW_INSTRUCTION + texts[r.review_id]
+        answer = json.loads(r.analysis_json)
+        assert answer["sentiment"] in SENTIMENTS
+        assert all(isinstance(answer[f"issue_{i}"], bool) for i in ISSUES)
