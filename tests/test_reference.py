@@ -23,7 +23,8 @@ CHECKED = [
 ]
 ODD_CHECKED = ["bronze_orders", "silver_fact_orders", "silver_fact_order_items", "dim_customers",
                "dim_menu_items", "gold_sales_summary", "gold_customer_360", "rejected_orders",
-               "deduplicate_orders", "csv_export_roundtrip", "run_log_planning", "flow_latest_status"]
+               "deduplicate_orders", "csv_export_roundtrip", "run_log_planning", "flow_latest_status",
+               "order_stream_dedup", "customer_cdc_stream"]
 
 
 @pytest.mark.parametrize("name", CHECKED)
