@@ -88,12 +88,12 @@ class LicenceClassifier:
     """Logistic regression over the words and word pairs of a paragraph.
 
     ``temperature`` makes its probabilities fit held-out paragraphs.  What is
-    likely a licence, but less than ``sure`` of any one family or unlike all
-    its statements, is ``unknown``.
+    likely a licence, but less than ``sure`` of any one family or only partly like
+    its statements, is ``unknown``; what shares less than ``hint`` with them is none.
     """
 
-    def __init__(self, width: int = 60, sure: float = 0.5, alike: float = 0.6):
-        self.families, self.width, self.sure, self.alike, self.temperature = [NOTHING, *sorted(STATEMENTS)], width, sure, alike, 1.0
+    def __init__(self, width: int = 60, sure: float = 0.5, alike: float = 0.6, hint: float = 0.25):
+        self.families, self.width, self.sure, self.alike, self.hint, self.temperature = [NOTHING, *sorted(STATEMENTS)], width, sure, alike, hint, 1.0
         self.weights = np.zeros((1 << _BITS, len(self.families)), np.float32)
         self.bias = np.zeros(len(self.families))
         self.templates = {f: [np.unique(_features(_paragraphs(t, 10**6)[0])[1]) for t in texts] for f, texts in STATEMENTS.items()}
@@ -164,6 +164,8 @@ class LicenceClassifier:
             best = int(chance[number, 1:].argmax()) + 1
             family, probability = self.families[best], float(chance[number, best])
             alike = self._template(words[start:end], family)[1]
+            if alike < self.hint:
+                continue
             if probability < self.sure or alike < self.alike:
                 family, probability = UNKNOWN, float(1 - chance[number, 0])
             if line not in found or (family != UNKNOWN, alike) > (found[line][0] != UNKNOWN, found[line][2]):
