@@ -25,7 +25,7 @@ PARTS = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
 class PartCache(dict):
     """Ids (little-endian 32-bit, as bytes) of text parts; emptied when ``limit`` parts are held."""
 
-    def __init__(self, encode, limit: int = 400_000):
+    def __init__(self, encode, limit: int = 1_000_000):
         super().__init__()
         self._encode, self._limit = encode, limit
 
@@ -41,6 +41,11 @@ class PartCache(dict):
         return b"".join(map(self.__getitem__, PARTS.findall(text)))
 
 
+def rank_encoder(ranks: dict[bytes, int]):
+    """A function from text to ids; names of special tokens are ordinary text to it."""
+    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+
 def plain(value: bytes | None) -> str:
     return (value or b"").decode("utf-8", "replace")
 
@@ -50,8 +55,7 @@ class Vocabulary:
 
     def __init__(self, ranks: bytes):
         table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-        encoder = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=table, special_tokens={})
-        self.cache = PartCache(encoder.encode_ordinary)
+        self.cache = PartCache(rank_encoder(table))
         self.tokens = [b""] * (max(table.values(), default=-1) + 1)
         for token, rank in table.items():
             self.tokens[rank] = token

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import zlib
 from collections import defaultdict
 from functools import lru_cache
@@ -10,19 +11,36 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window, functions as F
-from tokenizers import Tokenizer
 
-from larder.llm.encoding import PartCache, plain
+from larder.llm.encoding import PartCache, plain, rank_encoder
 from larder.llm.storage import Workspace
 
 END_ID = 1
 
 
+def token_ranks(vocabulary: str) -> dict[bytes, int]:
+    """Bytes and id of every token of a byte-level BPE tokenizer file whose ids follow its merge order.
+
+    With such ids, a token's id is also its merge rank.
+    """
+    model = json.loads(vocabulary)["model"]
+    # Printable bytes stand for themselves, all others for the characters from 256 on.
+    shown = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
+    byte = {chr(b): b for b in shown} | {chr(256 + k): b for k, b in enumerate(b for b in range(256) if b not in shown)}
+    pairs = (m.split(" ") if isinstance(m, str) else m for m in model["merges"])
+    merged = [model["vocab"][a + b] for a, b in pairs]
+    if merged != sorted(merged):
+        raise ValueError("the tokenizer's ids do not follow its merge order")
+    made = set(merged)
+    return {
+        bytes(map(byte.__getitem__, token)): rank for token, rank in model["vocab"].items()
+        if rank in made or len(token) == 1 and token in byte
+    }
+
+
 @lru_cache(maxsize=2)
 def _part_cache(vocabulary: str) -> PartCache:
-    tokenizer = Tokenizer.from_str(vocabulary)
-    tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-    return PartCache(lambda part: tokenizer.encode(part, add_special_tokens=False).ids)
+    return PartCache(rank_encoder(token_ranks(vocabulary)))
 
 
 def _pieces(vocabulary, window: int, step: int):
