@@ -23,7 +23,7 @@ from larder.llm.components import connected_components
 from larder.llm.shingles import mix, shingle_set
 from larder.llm.storage import Workspace
 
-GROUP_MEMBERS = 64
+GROUP_TOKENS = 30_000
 _SLACK = 2
 
 
@@ -142,7 +142,7 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     stars = verified(blocks.filter("doc <> first").select(F.col("doc").alias("src"), F.col("first").alias("dst")).distinct(), "stars")
     groups = connected_components(stars, work)
     matrix = _token_groups(blocks, tokens, groups, work)
-    more = verified(_open_groups(blocks, tokens, matrix, percent, work), "more")
+    more = work.keep(_open_groups(tokens, matrix, percent), "more")
 
     links = stars.unionByName(more).unionByName(copies.select(F.col("doc").alias("src"), F.col("leader").alias("dst")))
     found = connected_components(links, work)
@@ -152,38 +152,51 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
 
 
 def _token_groups(blocks: DataFrame, tokens: DataFrame, groups: DataFrame, work: Workspace) -> DataFrame:
-    """(doc, component, weight, part) for documents of blocks in which several components meet.
+    """(key, doc, component, weight, part) for documents of blocks in which several components meet.
 
-    A component is cut into parts of about ``GROUP_MEMBERS`` documents, so no
-    group's token union grows with the data.
+    A component is cut into parts of about ``GROUP_TOKENS`` tokens, so no
+    group grows with the data.
     """
     placed = blocks.join(groups.withColumnRenamed("node", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
     open_blocks = placed.join(mixed.select("key"), "key").select("key", "doc", "component")
-    weights = open_blocks.select("doc", "component").distinct().groupBy("component").agg(F.count("*").alias("weight"))
-    parts = F.pmod(F.xxhash64("doc"), F.ceil(F.col("weight") / GROUP_MEMBERS))
-    return work.keep(open_blocks.join(weights, "component").withColumn("part", parts), "groups")
+    sizes = open_blocks.select("doc", "component").distinct().join(tokens.select("doc", F.size("tokens").alias("size")), "doc")
+    weights = sizes.groupBy("component").agg(F.count("*").alias("weight"), F.sum("size").alias("total"))
+    parts = F.pmod(F.xxhash64("doc"), F.ceil(F.col("total") / GROUP_TOKENS))
+    return work.keep(open_blocks.join(weights.select("component", "weight", "total"), "component").withColumn("part", parts).drop("total"), "groups")
 
 
-def _open_groups(blocks: DataFrame, tokens: DataFrame, matrix: DataFrame, percent: int, work: Workspace) -> DataFrame:
-    """Pairs (src, dst) of documents with the members of every group that may hold a partner.
+def _open_groups(tokens: DataFrame, matrix: DataFrame, percent: int) -> DataFrame:
+    """Links (src, dst) between documents and members of groups from other components.
 
-    Of two components that meet, the larger is searched as groups and the
-    documents of the smaller are the queries.
+    Of two components that meet in a block, the larger is searched as groups
+    and the documents of the smaller are the queries.  A group is opened for a
+    query only if its token union holds enough of the query's tokens.
     """
     member = matrix.select("doc", "component", "part").distinct()
     unions = member.join(tokens, "doc").groupBy("component", "part").agg(
-        F.array_distinct(F.flatten(F.collect_list("tokens"))).alias("union"), F.min(F.size("tokens")).alias("least")
-    )
+        F.collect_list(F.struct("doc", "tokens")).alias("members"), F.min(F.size("tokens")).alias("least")
+    ).withColumn("union", F.array_distinct(F.flatten("members.tokens")))
     columns = matrix.select("key", F.struct("weight", "component").alias("side"), "part").distinct()
     queries = matrix.select("key", F.struct("weight", "component").alias("own"), "doc")
-    meets = queries.join(columns, "key").filter("own < side").select(
-        F.col("doc"), F.col("side.component").alias("component"), "part"
-    ).distinct()
+    meets = queries.join(columns, "key").filter("own < side").select("doc", F.col("side.component").alias("component"), "part").distinct()
     shared = F.size(F.array_intersect("tokens", "union")).cast("long")
-    qualify = work.keep(
-        meets.join(tokens, "doc").join(unions, ["component", "part"])
-        .filter(shared * 100 >= percent * F.greatest(F.size("tokens"), F.col("least")))
-        .select(F.col("doc").alias("src"), "component", "part"), "qualifying",
+    qualify = meets.join(tokens, "doc").join(unions, ["component", "part"]).filter(
+        shared * 100 >= percent * F.greatest(F.size("tokens"), F.col("least"))
     )
-    return qualify.join(member.withColumnRenamed("doc", "dst"), ["component", "part"]).select("src", "dst")
+
+    def compare(batches):
+        for batch in batches:
+            src, dst = [], []
+            for doc, own, members in zip(*batch.columns, strict=True):
+                own = np.sort(own.values.to_numpy())
+                others = members.values.field("tokens")
+                flat, sizes = others.flatten().to_numpy(), others.value_lengths().to_numpy()
+                found = own[np.minimum(np.searchsorted(own, flat), len(own) - 1)] == flat
+                both = np.add.reduceat(found.astype(np.int64), np.cumsum([0, *sizes[:-1]]))  # no member is empty
+                near = np.flatnonzero(both * 100 >= percent * (len(own) + sizes - both))
+                dst += members.values.field("doc").take(pa.array(near)).to_pylist()
+                src += [doc.as_py()] * len(near)
+            yield pa.RecordBatch.from_arrays([pa.array(src, pa.int64()), pa.array(dst, pa.int64())], ["src", "dst"])
+
+    return qualify.select("doc", "tokens", "members").mapInArrow(compare, "src long, dst long")
