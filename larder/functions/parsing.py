@@ -25,17 +25,22 @@ def parse_order_timestamp(text) -> Column:
     return F.when(text.rlike(ISO_TIMESTAMP_PATTERN), F.try_to_timestamp(text))
 
 
+def starts_json(text, opening: str) -> Column:
+    """Whether ``text`` begins with ``opening`` after the white space that JSON allows."""
+    return F.ltrim(_col(text), F.lit(" \t\n\r")).startswith(opening)
+
+
 def items_json_text(items) -> Column:
     """The line array as JSON text: a JSON string holding the array is unwrapped once."""
     items = _col(items)
     wrapped = F.get_json_object(F.concat(F.lit('{"v":'), items, F.lit("}")), "$.v")
-    return F.when(F.ltrim(items).startswith('"'), wrapped).otherwise(items)
+    return F.when(starts_json(items, '"'), wrapped).otherwise(items)
 
 
 def parse_items(items) -> Column:
     """Parsed line array (array<struct>), or NULL when the text is not a JSON array."""
     text = items_json_text(items)
-    return F.when(F.ltrim(text).startswith("["), F.from_json(text, ORDER_LINES))
+    return F.when(starts_json(text, "["), F.from_json(text, ORDER_LINES))
 
 
 def money(c, precision: int = 10) -> Column:

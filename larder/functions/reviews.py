@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, functions as F, types as T
 
+from larder.functions.parsing import starts_json
+
 # Issue types and sentiment labels of a review answer.
 ISSUES = ["delivery", "food_quality", "pricing", "portion_size"]
 SENTIMENTS = ["positive", "neutral", "negative"]
@@ -116,7 +118,7 @@ def analysis_fields(analysis_json) -> list[Column]:
     fence) yields NULL in every field.
     """
     a = F.col(analysis_json) if isinstance(analysis_json, str) else analysis_json
-    parsed = F.from_json(F.when(F.ltrim(a).startswith("{"), a), ANALYSIS_SCHEMA)
+    parsed = F.from_json(F.when(starts_json(a, "{"), a), ANALYSIS_SCHEMA)
     out = [parsed["sentiment"].alias("sentiment")]
     for issue in ISSUES:
         flag = F.lower(parsed[f"issue_{issue}"])

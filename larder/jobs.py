@@ -28,10 +28,12 @@ from larder.sources.snapshot import SNAPSHOT_TABLES, snapshot_tables
 from larder.sources.tables import read_source, table_path
 from larder.streaming import changes as Chg, live as Live, metrics as Metrics, refresh as Ref, reviews as Rev
 from larder.streaming import sources as Src
-from larder.streaming.sinks import overwrite_table, run_until_idle
+from larder.streaming.sinks import read_version, run_until_idle, write_version
 
 # Reference date of the customer profile's at-risk flag.
 PROFILE_AS_OF = dt.date(2025, 10, 1)
+# Files that a stream of stored rows takes per micro-batch, so that a failure repeats little.
+FILES_PER_TRIGGER = 1000
 # Columns of the stored daily sales summary, in order.
 SALES_SUMMARY_COLUMNS = ["order_date", "total_orders", "total_revenue", "avg_order_value", "unique_customers",
                          "unique_restaurants", "dine_in_orders", "takeaway_orders", "delivery_orders"]
@@ -60,6 +62,14 @@ def _fact_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.fact_reviews(_src(spark, source_dir, "reviews"))
 
 
+def _rated_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reviews of the silver fact for questions that need no classification.
+
+    The default classifier answers for every text, so these are the same rows.
+    """
+    return R.valid_reviews(_src(spark, source_dir, "reviews"))
+
+
 def _dim_restaurants(spark: SparkSession, source_dir: str) -> DataFrame:
     return D.dim_restaurants(_src(spark, source_dir, "restaurants"))
 
@@ -90,10 +100,13 @@ def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
 
 def publish(spark: SparkSession, df: DataFrame, name: str, root: str | None = None) -> DataFrame:
-    """Store ``df`` as table ``name`` (replacing any previous version) and return the stored rows."""
-    path = f"{root or run_folder(spark, name)}/{name}"
-    overwrite_table(df, path)
-    return spark.read.parquet(path).select(*df.columns)
+    """Store ``df`` as the current version of table ``name`` and return the stored rows."""
+    return write_version(df, f"{root or run_folder(spark, name)}/{name}").select(*df.columns)
+
+
+def published(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The table that the last job run with this ``root`` has stored under ``name``."""
+    return read_version(spark, f"{root}/{name}")
 
 
 # ---- bronze -----------------------------------------------------------------
@@ -105,7 +118,7 @@ def bronze_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def load_order_history(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Batch-load the order history export (explicit schema) and append it to bronze orders."""
-    path = f"{root or run_folder(spark, 'bronze')}/bronze/history"
+    path = f"{root or run_folder(spark, 'bronze')}/bronze/history_load"
     B.bronze_from_history(_src(spark, source_dir, "order_history")).write.mode("append").parquet(path)
     return spark.read.schema(Live.BRONZE_SCHEMA).parquet(path)
 
@@ -116,16 +129,17 @@ def _silver_streams(spark: SparkSession, source_dir: str, root: str, facts: tupl
     """History and topic into per-feed bronze folders, then the requested silver fact streams."""
     ensure_utc(spark)
     run_until_idle(Live.ingest_history_files(spark, Src.stream_glob(table_path(source_dir, "order_history")),
-                                             f"{root}/bronze/history", f"{root}/checkpoints/history"))
+                                             f"{root}/bronze/history", f"{root}/checkpoints/history",
+                                             max_files_per_trigger=FILES_PER_TRIGGER))
     run_until_idle(Live.ingest_order_events(_topic_stream(spark, source_dir), f"{root}/bronze/live",
                                             f"{root}/checkpoints/live"))
-    queries = Live.stream_bronze_to_silver(spark, [f"{root}/bronze/history", f"{root}/bronze/live"],
-                                           f"{root}/fact_orders", f"{root}/fact_order_items",
-                                           f"{root}/checkpoints", facts=facts)
-    for fact, query in zip(facts, queries):
-        run_until_idle(query)
-        name = "fact_orders_rules" if fact == "orders" else "fact_order_items_rules"
-        Metrics.append_rule_counts(spark, query, name, f"{root}/quality/{name}")
+    with Metrics.RuleCountRecorder(spark, f"{root}/quality") as recorder:
+        for query in Live.stream_bronze_to_silver(spark, [f"{root}/bronze/history", f"{root}/bronze/live"],
+                                                  f"{root}/fact_orders", f"{root}/fact_order_items",
+                                                  f"{root}/checkpoints", facts=facts,
+                                                  max_files_per_trigger=FILES_PER_TRIGGER):
+            run_until_idle(query)
+            recorder.wait(query)
 
 
 def silver_fact_orders(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
@@ -148,36 +162,37 @@ def silver_fact_reviews(spark: SparkSession, source_dir: str, root: str | None =
     ensure_utc(spark)
     root = root or run_folder(spark, "silver-reviews")
     reviews = Src.file_stream(spark, Src.stream_glob(table_path(source_dir, "reviews")), REVIEWS)
-    query = Rev.stream_reviews_to_silver(reviews, f"{root}/fact_reviews", f"{root}/checkpoints/reviews")
-    run_until_idle(query)
-    Metrics.append_rule_counts(spark, query, "fact_reviews_rules", f"{root}/quality/fact_reviews_rules")
+    with Metrics.RuleCountRecorder(spark, f"{root}/quality") as recorder:
+        query = Rev.stream_reviews_to_silver(reviews, f"{root}/fact_reviews", f"{root}/checkpoints/reviews")
+        run_until_idle(query)
+        recorder.wait(query)
     return _read_facts(spark, f"{root}/fact_reviews", R.FACT_REVIEW_COLUMNS)
 
 
-def dim_restaurants(spark: SparkSession, source_dir: str) -> DataFrame:
+def dim_restaurants(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """The silver restaurant dimension, replaced on each run."""
-    return publish(spark, _dim_restaurants(spark, source_dir), "dim_restaurants")
+    return publish(spark, _dim_restaurants(spark, source_dir), "dim_restaurants", root)
 
 
-def dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+def dim_customers(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """The silver customer dimension (snapshot plus change log), replaced on each run."""
-    return publish(spark, _dim_customers(spark, source_dir), "dim_customers")
+    return publish(spark, _dim_customers(spark, source_dir), "dim_customers", root)
 
 
-def dim_menu_items(spark: SparkSession, source_dir: str) -> DataFrame:
+def dim_menu_items(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """The silver menu dimension (snapshot plus change log), replaced on each run."""
     dim = D.dim_menu_items(_src(spark, source_dir, "menu_items"), _src(spark, source_dir, "menu_changes"))
-    return publish(spark, dim, "dim_menu_items")
+    return publish(spark, dim, "dim_menu_items", root)
 
 
 # ---- gold -------------------------------------------------------------------
 
-def gold_sales_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+def gold_sales_summary(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Daily sales summary over the silver order fact, stored as the gold table."""
-    return publish(spark, _sales_summary(spark, source_dir), "sales_summary")
+    return publish(spark, _sales_summary(spark, source_dir), "sales_summary", root)
 
 
-def gold_customer_360(spark: SparkSession, source_dir: str) -> DataFrame:
+def gold_customer_360(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Customer profiles as of PROFILE_AS_OF over stored silver facts, stored as the gold table."""
     bronze = _bronze(spark, source_dir)
     profile = G.customer_360(
@@ -185,15 +200,15 @@ def gold_customer_360(spark: SparkSession, source_dir: str) -> DataFrame:
         _dim_restaurants(spark, source_dir),
         stored(spark, S.fact_orders(bronze), "fact_orders"),  # read by three branches
         S.fact_order_items(bronze),
-        _fact_reviews(spark, source_dir),
+        _rated_reviews(spark, source_dir),
         PROFILE_AS_OF,
     )
-    return publish(spark, profile, "customer_360")
+    return publish(spark, profile, "customer_360", root)
 
 
-def gold_restaurant_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
+def gold_restaurant_reviews(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Per-restaurant review summary, stored as the gold table."""
-    return publish(spark, _restaurant_reviews(spark, source_dir), "restaurant_reviews")
+    return publish(spark, _restaurant_reviews(spark, source_dir), "restaurant_reviews", root)
 
 
 # ---- dashboards ---------------------------------------------------------------
@@ -204,7 +219,7 @@ def _facts(spark: SparkSession, source_dir: str):
 
 
 def sales_kpis(spark: SparkSession, source_dir: str, start=None, end=None) -> DataFrame:
-    return Dash.sales_kpis(stored(spark, _fact_orders(spark, source_dir), "fact_orders"), start, end)
+    return Dash.sales_kpis(stored(spark, _fact_orders(spark, source_dir).select(*Dash.KPI_COLUMNS), "fact_orders"), start, end)
 
 
 def daily_sales(spark: SparkSession, source_dir: str, start=None, end=None) -> DataFrame:
@@ -231,14 +246,14 @@ def revenue_by_category(spark: SparkSession, source_dir: str, start=None, end=No
     return Dash.revenue_by_category(_fact_items(spark, source_dir), start, end)
 
 
-def _scoped_reviews(spark: SparkSession, source_dir: str, restaurant_name: str | None) -> DataFrame:
-    return Dash.restaurant_filter(_fact_reviews(spark, source_dir),
+def _scoped_reviews(spark: SparkSession, source_dir: str, restaurant_name: str | None, reviews=_fact_reviews) -> DataFrame:
+    return Dash.restaurant_filter(reviews(spark, source_dir),
                                   _dim_restaurants(spark, source_dir), restaurant_name)
 
 
 def review_volume(spark: SparkSession, source_dir: str, grain: str = "day",
                   restaurant_name: str | None = None) -> DataFrame:
-    return Dash.review_volume(_scoped_reviews(spark, source_dir, restaurant_name), grain)
+    return Dash.review_volume(_scoped_reviews(spark, source_dir, restaurant_name, _rated_reviews), grain)
 
 
 def restaurant_rating(spark: SparkSession, source_dir: str, restaurant_name: str | None = None) -> DataFrame:
@@ -255,7 +270,7 @@ def sentiment_trend(spark: SparkSession, source_dir: str, grain: str = "day",
 
 
 def rating_distribution(spark: SparkSession, source_dir: str, restaurant_name: str | None = None) -> DataFrame:
-    return Dash.rating_distribution(_scoped_reviews(spark, source_dir, restaurant_name))
+    return Dash.rating_distribution(_scoped_reviews(spark, source_dir, restaurant_name, _rated_reviews))
 
 
 def issue_categories(spark: SparkSession, source_dir: str, restaurant_name: str | None = None) -> DataFrame:
@@ -314,12 +329,12 @@ def late_order_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---- analytics ----------------------------------------------------------------------
 
 def rating_by_order_type(spark: SparkSession, source_dir: str) -> DataFrame:
-    return An.rating_by_order_type(_fact_reviews(spark, source_dir), _fact_orders(spark, source_dir))
+    return An.rating_by_order_type(_rated_reviews(spark, source_dir), _fact_orders(spark, source_dir))
 
 
 def restaurant_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
     return An.restaurant_scorecard(_dim_restaurants(spark, source_dir), _fact_orders(spark, source_dir),
-                                   _fact_reviews(spark, source_dir))
+                                   _rated_reviews(spark, source_dir))
 
 
 def city_monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -384,7 +399,7 @@ def deduplicate_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 def csv_export_roundtrip(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the history as headered CSV in time order and read it back."""
     path = out_dir or f"{run_folder(spark, 'csv-export')}/order_history"
-    Csv.csv_export(_src(spark, source_dir, "order_history"), path, "timestamp")
+    Csv.csv_export(_src(spark, source_dir, "order_history"), path, "timestamp", "order_id")
     return Csv.csv_scan(spark, path, ORDER_HISTORY)
 
 

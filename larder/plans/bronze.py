@@ -19,14 +19,15 @@ BRONZE_MESSAGE = T.StructType([f for f in ORDER_MESSAGE.fields if f.name != "cre
 def decode_order_value(value, with_created_at: bool = False) -> Column:
     """Decode a message value (binary UTF-8 JSON) into the order message struct.
 
-    A NULL value, text that is not JSON, or JSON that is not an object gives a
+    A NULL value, bytes that are not UTF-8, text that is not JSON, or JSON that is not an object gives a
     struct of NULLs.  Lines stay JSON text: a real array is kept as its
     (compact) JSON text and an array sent inside a JSON string becomes that
     string's content.  Unknown fields are ignored.
     """
     value = F.col(value) if isinstance(value, str) else value
     schema = ORDER_MESSAGE if with_created_at else BRONZE_MESSAGE
-    return F.from_json(value.cast("string"), schema)
+    text = value.cast("string")
+    return F.from_json(F.when(F.is_valid_utf8(text), text), schema)
 
 
 def bronze_from_topic(topic: DataFrame, keep: list[str] | None = None) -> DataFrame:

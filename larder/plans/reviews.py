@@ -43,14 +43,16 @@ def valid_reviews(reviews: DataFrame) -> DataFrame:
 
 
 def review_stats(fact: DataFrame, key: str) -> DataFrame:
-    """Per key: distinct reviews, mean rating half-up to two places, star and sentiment counts."""
+    """Per key: distinct reviews, mean rating half-up to two places, star counts, and
+    sentiment counts if the reviews are classified."""
     c = F.col
+    sentiments = SENTIMENTS if "sentiment" in fact.columns else []
     return fact.groupBy(key).agg(
         F.countDistinct("review_id").alias("total_reviews"),
         F.sum("rating").alias("_rating_sum"),
         F.count("rating").alias("_rating_n"),
         *[F.count_if(c("rating") == r).alias(f"rating_{r}_count") for r in (5, 4, 3, 2, 1)],
-        *[F.count_if(c("sentiment") == s).alias(f"sentiment_{s}_count") for s in SENTIMENTS],
+        *[F.count_if(c("sentiment") == s).alias(f"sentiment_{s}_count") for s in sentiments],
     ).withColumn("avg_rating", mean_of_ints_half_up("_rating_sum", "_rating_n")).drop("_rating_sum", "_rating_n")
 
 

@@ -8,10 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from larder.functions.parsing import starts_json
+
 
 def _details(run_log: DataFrame) -> DataFrame:
     v = F.expr("try_parse_json(details)")
-    is_object = F.ltrim(F.col("details")).startswith("{")
+    is_object = starts_json("details", "{")
     return run_log.withColumn("_d", F.when(is_object, v))
 
 

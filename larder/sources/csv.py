@@ -11,11 +11,12 @@ CSV_WRITE_OPTIONS = {**CSV_OPTIONS, "ignoreLeadingWhiteSpace": "false", "ignoreT
 CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000"}
 
 
-def csv_export(df: DataFrame, path: str, order_by: str) -> None:
-    """Write headered CSV in ascending ``order_by`` (NULLs last).  Quotes are doubled, so
+def csv_export(df: DataFrame, path: str, *order_by: str) -> None:
+    """Write headered CSV in ascending ``order_by`` (NULLs last; a second
+    column keeps equal or missing values of the first from gathering in one task).  Quotes are doubled, so
     embedded quotes, commas, JSON and line breaks survive; NULL is written empty and the
     empty string as \"\"."""
-    df.orderBy(F.asc_nulls_last(order_by)).write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(path)
+    df.orderBy(*map(F.asc_nulls_last, order_by)).write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def csv_scan(spark, path: str, schema) -> DataFrame:

@@ -1,18 +1,17 @@
 """Change-feed apply, in batches and as a stream of micro-batches.
 
-A dimension's state lives under one folder:
+A dimension's state lives under one folder, and nothing in it is ever rewritten:
 
-- ``base``: a keyed merge table (``larder.streaming.keyed``) seeded with the
-  snapshot; batches applied with ``apply_changes`` merge into the buckets
-  their keys touch.
+- ``base``: the snapshot it began with;
+- ``changes``: the changes of every batch given to ``apply_changes``;
 - ``log``: written by ``stream_changes``.  The deciding change per key is kept
   in the stream's state store (keyed lookups, so work per micro-batch follows
   the batch), and each batch appends the keys whose deciding change it saw,
   as its own partition, so a retried batch replaces only its own rows.
 
 Every row carries its (source, lsn, seq, is_delete) order; the current
-dimension is the highest row per key over base and log with tombstones
-dropped.  Because deletes are kept as tombstones, an older change arriving in
+dimension is the highest row per key over all three with tombstones dropped.
+So a change that is stored twice counts once, and an older change arriving in
 a later batch can never revive a deleted key.
 """
 
@@ -20,12 +19,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from larder.operators.cdc import DELETE
-from larder.streaming.keyed import merge_into, pick_per_key, read_merge_table
+from larder.streaming.keyed import pick_per_key
 from larder.streaming.sinks import foreach_batch, table_exists, write_batch_partition
 
 BATCH = "_batch"
@@ -50,38 +48,36 @@ def snapshot_rows(snapshot: DataFrame, keys: Sequence[str], value_columns: Seque
 
 
 def initialize_state(spark: SparkSession, state_path: str, snapshot: DataFrame, keys: Sequence[str],
-                     value_columns: Sequence[str], buckets: int = 64) -> None:
+                     value_columns: Sequence[str]) -> None:
     """Seed the state with the snapshot once; a state that already exists is left alone."""
     base = f"{state_path}/base"
     if not table_exists(spark, base):
-        merge_into(spark, base, pick_per_key(snapshot_rows(snapshot, keys, value_columns), keys, ORDER),
-                   keys, ORDER, "max", buckets)
+        snapshot_rows(snapshot, keys, value_columns).write.mode("append").parquet(base)
 
 
 def apply_changes(spark: SparkSession, state_path: str, changes: DataFrame, keys: Sequence[str],
-                  value_columns: Sequence[str], buckets: int = 64) -> None:
-    """Merge one batch of changes into the state (idempotent: a retry changes nothing more).
+                  value_columns: Sequence[str]) -> None:
+    """Add one batch of changes to the state (a retry changes nothing more).
 
     New columns in the changes widen the state; rows they do not touch read NULL there.
     """
-    merge_into(spark, f"{state_path}/base", change_rows(changes, keys, value_columns), keys, ORDER, "max",
-               buckets)
+    change_rows(changes, keys, value_columns).write.mode("append").parquet(f"{state_path}/changes")
 
 
-def _stream_log(spark: SparkSession, state_path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(f"{state_path}/log").drop(BATCH)
-    except AnalysisException:
-        return None
+def state_rows(spark: SparkSession, state_path: str, keys: Sequence[str]) -> DataFrame:
+    """The deciding row per key, tombstones included."""
+    state = spark.read.parquet(f"{state_path}/base")
+    for part in ("changes", "log"):
+        if table_exists(spark, f"{state_path}/{part}"):
+            rows = spark.read.option("mergeSchema", "true").parquet(f"{state_path}/{part}").drop(BATCH)
+            state = state.unionByName(rows, allowMissingColumns=True)
+    return pick_per_key(state, keys, ORDER, "max")
 
 
 def current_dimension(spark: SparkSession, state_path: str, keys: Sequence[str],
                       value_columns: Sequence[str] | None = None) -> DataFrame:
-    """The live rows: the highest row per key over base and stream log, tombstones dropped."""
-    state = read_merge_table(spark, f"{state_path}/base")
-    log = _stream_log(spark, state_path)
-    if log is not None:
-        state = pick_per_key(state.unionByName(log, allowMissingColumns=True), keys, ORDER, "max")
+    """The live rows: the deciding row per key unless it is a delete."""
+    state = state_rows(spark, state_path, keys)
     values = [c for c in (value_columns or state.columns) if c in state.columns and c not in ORDER
               and c not in keys]
     return state.filter(F.col("_del") == 0).select(*keys, *values)
@@ -102,17 +98,11 @@ def stream_changes(spark: SparkSession, change_stream: DataFrame, state_path: st
     return foreach_batch(best, handle, checkpoint, processing_time, output_mode="update")
 
 
-def compact_state(spark: SparkSession, state_path: str, new_state_path: str, keys: Sequence[str],
-                  buckets: int = 64) -> None:
-    """Fold base and stream log into a new state folder, tombstones kept.
+def compact_state(spark: SparkSession, state_path: str, new_state_path: str, keys: Sequence[str]) -> None:
+    """Fold a state into the base of a new state folder, tombstones kept.
 
     Reads then need only the new base until the stream (restarted with
     ``new_state_path``) logs again; the stream's own state store is unaffected.
     The old folder is left in place for the caller to retire.
     """
-    state = read_merge_table(spark, f"{state_path}/base")
-    log = _stream_log(spark, state_path)
-    if log is not None:
-        state = state.unionByName(log, allowMissingColumns=True)
-    merge_into(spark, f"{new_state_path}/base", pick_per_key(state, keys, ORDER, "max"), keys, ORDER, "max",
-               buckets)
+    state_rows(spark, state_path, keys).write.parquet(f"{new_state_path}/base")

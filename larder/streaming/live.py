@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from larder.plans.bronze import bronze_from_history, bronze_from_topic
-from larder.functions.parsing import parse_order_timestamp
 from larder.operators.quality import expect_all_or_drop
 from larder.plans.silver import (
     order_fact_columns, order_line_columns, order_line_rules, order_rules, with_ingestion_timestamp,
@@ -74,25 +73,24 @@ def with_order_month(df: DataFrame) -> DataFrame:
     return df.withColumn(FACT_PARTITION, F.trunc("order_date", "month"))
 
 
-def cluster_by_date(bronze: DataFrame) -> DataFrame:
-    """Range-partition bronze rows by (order date, order id) before the facts are derived.
+# Files that one micro-batch writes for a month at most.
+FILES_PER_MONTH = 8
 
-    Each task then holds a contiguous run of dates, so every written file
-    covers a narrow date range and its statistics let date filters skip it;
-    a micro-batch writes about one file per task plus one per month boundary,
-    and a date holding a large share of the rows is still split across tasks
-    by order id.  The range partitioner samples its input by running the plan
-    below it, so the key is only the cheaply parsed order time: the line
-    parse, the rules and their counters all run after the shuffle, once.
+
+def gather_months(facts: DataFrame) -> DataFrame:
+    """Bring a micro-batch's rows of a month together in at most ``FILES_PER_MONTH`` tasks, by order id.
+
+    This runs on the finished fact rows, so the shuffle carries no raw text, and
+    a month that holds most of the rows is still split.
     """
-    date = F.to_date(parse_order_timestamp("order_timestamp"))
-    return bronze.repartitionByRange(date, F.col("order_id"))
+    return facts.repartition(FACT_PARTITION, F.pmod(F.xxhash64("order_id"), F.lit(FILES_PER_MONTH)))
 
 
 def stream_bronze_to_silver(spark: SparkSession, bronze_path, fact_orders_path: str,
                             fact_items_path: str, checkpoint_root: str,
                             processing_time: str | None = None,
-                            facts: tuple[str, ...] = ("orders", "items")) -> tuple[StreamingQuery, ...]:
+                            facts: tuple[str, ...] = ("orders", "items"),
+                            max_files_per_trigger: int | None = None) -> tuple[StreamingQuery, ...]:
     """Two independent readers of bronze: the order fact and the order line fact.
 
     Both facts are partitioned by order month, so date-scoped refreshes and
@@ -101,10 +99,10 @@ def stream_bronze_to_silver(spark: SparkSession, bronze_path, fact_orders_path:
     names ``fact_orders_rules`` and ``fact_order_items_rules`` (see the
     query's progress events).
     """
-    orders = with_order_month(order_fact_columns(cluster_by_date(bronze_stream(spark, bronze_path))))
-    orders = with_ingestion_timestamp(expect_all_or_drop(orders, order_rules(), "fact_orders_rules"))
-    items = with_order_month(order_line_columns(cluster_by_date(bronze_stream(spark, bronze_path))))
-    items = with_ingestion_timestamp(expect_all_or_drop(items, order_line_rules(), "fact_order_items_rules"))
+    orders = with_order_month(order_fact_columns(bronze_stream(spark, bronze_path, max_files_per_trigger)))
+    orders = with_ingestion_timestamp(gather_months(expect_all_or_drop(orders, order_rules(), "fact_orders_rules")))
+    items = with_order_month(order_line_columns(bronze_stream(spark, bronze_path, max_files_per_trigger)))
+    items = with_ingestion_timestamp(gather_months(expect_all_or_drop(items, order_line_rules(), "fact_order_items_rules")))
     parts = [FACT_PARTITION]
     queries = []
     if "orders" in facts:
@@ -119,8 +117,7 @@ def stream_bronze_to_silver(spark: SparkSession, bronze_path, fact_orders_path:
 def fact_stream(spark: SparkSession, fact_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Rows appended to a stored order fact (partitioned by order_date) since the last batch."""
     schema = spark.read.parquet(fact_path).schema
-    return spark.readStream.schema(schema).option(
-        "maxFilesPerTrigger", str(max_files_per_trigger or 1000)).parquet(fact_path)
+    return file_stream(spark, fact_path, schema, "parquet", max_files_per_trigger or 1000)
 
 
 DEDUP_ORDER = ["_broker_ts", "_partition", "_offset"]

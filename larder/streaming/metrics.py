@@ -1,34 +1,60 @@
-"""Per-batch quality metrics published by streaming queries.
+"""Rule failure counts of streaming queries, stored batch by batch.
 
 Rule counters are attached to a stream with ``DataFrame.observe``; Spark
-reports their values with each micro-batch's progress.  These helpers turn
-the progress of a query into rows (one per batch and rule) and append them
-to a quality table, so failure counts can be queried like any other table.
+reports their values once with each micro-batch.  A recorder stores every
+report as it comes, so counts are current while a query keeps running and
+don't depend on how many reports Spark remembers.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+import threading
 
-RULE_COUNT_SCHEMA = "observation string, batch_id long, rule string, failed long"
+from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
+from larder.streaming.sinks import write_batch_partition
 
-def observed_rule_counts(spark: SparkSession, query: StreamingQuery, observation: str) -> DataFrame:
-    """(observation, batch_id, rule, failed) for the query's recent batches that reported ``observation``.
+RULE_COUNT_SCHEMA = "observation string, rule string, failed long"
 
-    One row per batch and rule, so the size is bounded by the number of
-    progress updates Spark keeps for the query times the number of rules.
+
+class RuleCountRecorder(StreamingQueryListener):
+    """Stores (observation, rule, failed, batch_id) of all streams of a session under ``folder``.
+
+    Each observation has a table of its own, partitioned by batch id, so a batch
+    that is reported again replaces its own rows.  Use it as a context manager
+    around the streams, or add it to ``spark.streams`` for as long as they run.
     """
-    rows = []
-    for progress in query.recentProgress:
-        metrics = progress.observedMetrics.get(observation)
-        if metrics is not None:
-            rows += [(observation, progress.batchId, rule, int(failed or 0))
-                     for rule, failed in metrics.asDict().items()]
-    return spark.createDataFrame(rows, RULE_COUNT_SCHEMA)
-
-
-def append_rule_counts(spark: SparkSession, query: StreamingQuery, observation: str, path: str) -> None:
-    """Append the query's reported rule failure counts to the quality table at ``path``."""
-    observed_rule_counts(spark, query, observation).write.mode("append").parquet(path)
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self._folder, self._ended, self._change = spark, folder, set(), threading.Condition()
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        for observation, metrics in event.progress.observedMetrics.items():
+            rows = [(observation, rule, int(failed or 0)) for rule, failed in metrics.asDict().items()]
+            counts = self._spark.createDataFrame(rows, RULE_COUNT_SCHEMA).coalesce(1)
+            write_batch_partition(counts, f"{self._folder}/{observation}", event.progress.batchId, "batch_id")
+
+    def onQueryTerminated(self, event) -> None:
+        with self._change:
+            self._ended.add(str(event.runId))
+            self._change.notify_all()
+
+    def wait(self, query: StreamingQuery, seconds: float = 300) -> None:
+        """Wait until all reports of an ended query are stored."""
+        with self._change:
+            if not self._change.wait_for(lambda: str(query.runId) in self._ended, seconds):
+                raise TimeoutError("the query's last reports have not arrived")
+
+    def __enter__(self) -> RuleCountRecorder:
+        self._spark.streams.addListener(self)
+        return self
+
+    def __exit__(self, *error) -> None:
+        self._spark.streams.removeListener(self)

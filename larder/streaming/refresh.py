@@ -20,9 +20,6 @@ from larder.streaming.sinks import foreach_batch, overwrite_partitions
 
 Aggregate = Callable[[DataFrame], DataFrame]
 
-# Most touched keys passed to the scan as literal filters; more use a semi join.
-MAX_LITERAL_KEYS = 5000
-
 
 def refresh_partitions(spark: SparkSession, facts: DataFrame, new_rows: DataFrame, aggregate: Aggregate,
                        out_path: str, partition_col: str, prune_col: str | None = None) -> None:
@@ -38,21 +35,17 @@ def refresh_partitions(spark: SparkSession, facts: DataFrame, new_rows: DataFram
 
 def touched_facts(facts: DataFrame, new_rows: DataFrame, partition_col: str,
                   prune_col: str | None = None) -> DataFrame:
-    """The stored facts of the partitions ``new_rows`` touch."""
-    keys = [partition_col] + ([prune_col] if prune_col else [])
-    touched = new_rows.select(*keys).distinct()
-    few = touched.limit(MAX_LITERAL_KEYS + 1).collect()
-    if len(few) <= MAX_LITERAL_KEYS:
-        # A bounded set (one entry per calendar date in the batch): as literals the
-        # filters reach the scan, pruning storage partitions and skipping files and
-        # row groups whose date range misses every touched date.
-        cond = F.col(partition_col).isin(sorted({r[0] for r in few}))
-        if prune_col:
-            cond = cond & F.col(prune_col).isin(sorted({r[1] for r in few}))
-        scoped = facts.filter(cond)
-    else:
-        scoped = facts.join(touched.select(partition_col), partition_col, "left_semi")
-    return scoped
+    """The stored facts of the partitions ``new_rows`` touch.
+
+    The range of touched keys, and the storage partitions (``prune_col``, such as
+    months) they lie in, reach the scan as literals; a semi join keeps exactly
+    the touched keys.
+    """
+    low, high = new_rows.agg(F.min(partition_col), F.max(partition_col)).first()
+    facts = facts.filter(F.col(partition_col).between(F.lit(low), F.lit(high)))
+    if prune_col:
+        facts = facts.filter(F.col(prune_col).isin([r[0] for r in new_rows.select(prune_col).distinct().collect()]))
+    return facts.join(new_rows.select(partition_col).distinct(), partition_col, "left_semi").select(facts.columns)
 
 
 def stream_refresh(spark: SparkSession, new_fact_stream: DataFrame, read_facts: Callable[[], DataFrame],

@@ -7,8 +7,10 @@ as a whole, or per partition when only some partitions change.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -42,14 +44,21 @@ def run_until_idle(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace the table at ``path`` with ``df`` (a materialized view refresh)."""
-    if partition_by:
-        df = df.repartition(*partition_by)
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+def write_version(df: DataFrame, path: str) -> DataFrame:
+    """Store ``df`` as the newest version of the table at ``path`` and read it back.
+
+    Readers that are still at an older version keep its files; retiring them is
+    left to the operator.
+    """
+    version = f"{path}/version={time.time_ns():020d}"
+    df.write.parquet(version)
+    return df.sparkSession.read.parquet(version)
+
+
+def read_version(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete version at ``path``."""
+    files = spark.read.parquet(path).inputFiles()
+    return spark.read.parquet(f"{path}/version={max(f.split('/version=')[-1].split('/')[0] for f in files)}")
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
@@ -73,9 +82,11 @@ def write_batch_partition(df: DataFrame, path: str, batch_id: int, column: str =
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when a completed write left its success marker at ``path``."""
+    """Whether Parquet files with a schema lie at ``path``; other read errors are raised."""
     try:
-        spark.read.text(f"{path}/_SUCCESS").limit(1).collect()
+        spark.read.parquet(path)
         return True
-    except Exception:
-        return False
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise

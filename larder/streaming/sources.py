@@ -49,15 +49,24 @@ def order_topic_stream(spark: SparkSession, options: dict[str, str] | None = Non
     return spark.readStream.format("kafka").options(**(options or order_topic_options(spark))).load()
 
 
+# Files count as new whatever their date.  Spark's own default would skip a newly
+# landed file that is dated a week before the newest one read.
+KEEP_FILES = "36500d"
+
+
 def stream_glob(path: str) -> str:
     """A glob matching ``path`` itself, so a single file can feed a file stream."""
     return f"{path[:-1]}[{path[-1]}]"
 
 
 def file_stream(spark: SparkSession, path: str, schema, fmt: str = "parquet",
-                max_files_per_trigger: int | None = None, **options) -> DataFrame:
-    """Files under ``path`` as a stream: each file is read once, oldest first."""
-    reader = spark.readStream.schema(schema).format(fmt).options(**options)
+                max_files_per_trigger: int | None = None, max_file_age: str = KEEP_FILES, **options) -> DataFrame:
+    """Files under ``path`` as a stream: each file is read once, oldest first.
+
+    ``max_file_age`` lets the stream forget, and skip, files dated longer before
+    the newest one; shorten it only where files land in the order of their dates.
+    """
+    reader = spark.readStream.schema(schema).format(fmt).options(**options).option("maxFileAge", max_file_age)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(path)

@@ -76,7 +76,7 @@ def test_stream_apply_matches_batch_after_every_batch_and_restart(spark):
     root = tempfile.mkdtemp(prefix="cdc-stream-")
     src = os.path.join(root, "changes")
     state = os.path.join(root, "state")
-    Chg.initialize_state(spark, state, snap, CUSTOMER_KEYS, DIM_CUSTOMER_COLUMNS, buckets=4)
+    Chg.initialize_state(spark, state, snap, CUSTOMER_KEYS, DIM_CUSTOMER_COLUMNS)
     seen = []
     for i, batch in enumerate(batches):
         changes(spark, batch).coalesce(1).write.mode("append").parquet(src)
@@ -89,7 +89,7 @@ def test_stream_apply_matches_batch_after_every_batch_and_restart(spark):
         assert rows(got) == rows(expected)
     # a retried batch (the same changes applied again) leaves the table unchanged
     before = rows(Chg.current_dimension(spark, state, CUSTOMER_KEYS, DIM_CUSTOMER_COLUMNS))
-    Chg.apply_changes(spark, state, changes(spark, batches[1]), CUSTOMER_KEYS, DIM_CUSTOMER_COLUMNS, buckets=4)
+    Chg.apply_changes(spark, state, changes(spark, batches[1]), CUSTOMER_KEYS, DIM_CUSTOMER_COLUMNS)
     assert rows(Chg.current_dimension(spark, state, CUSTOMER_KEYS, DIM_CUSTOMER_COLUMNS)) == before
     assert ("C1",) not in rows(Chg.current_dimension(spark, state, CUSTOMER_KEYS), "customer_id")
 
@@ -98,12 +98,12 @@ def test_new_column_widens_state_and_old_rows_read_null(spark):
     snap = customers(spark, [("C1", "n1", None, None, "X", None), ("C2", "n2", None, None, "X", None)])
     root = tempfile.mkdtemp(prefix="cdc-widen-")
     state = os.path.join(root, "state")
-    Chg.initialize_state(spark, state, snap, CUSTOMER_KEYS, DIM_CUSTOMER_COLUMNS, buckets=4)
+    Chg.initialize_state(spark, state, snap, CUSTOMER_KEYS, DIM_CUSTOMER_COLUMNS)
     early = changes(spark, [(1, 1, "update", "C1", "Y")]).drop("marketing_opt_in")
-    Chg.apply_changes(spark, state, early, CUSTOMER_KEYS, DIM_CUSTOMER_COLUMNS, buckets=4)
+    Chg.apply_changes(spark, state, early, CUSTOMER_KEYS, DIM_CUSTOMER_COLUMNS)
     assert "marketing_opt_in" not in Chg.current_dimension(spark, state, CUSTOMER_KEYS).columns
     late = changes(spark, [(2, 1, "update", "C2", "Z")]).withColumn("marketing_opt_in", F.lit(True))
-    Chg.apply_changes(spark, state, late, CUSTOMER_KEYS, DIM_CUSTOMER_COLUMNS, buckets=4)
+    Chg.apply_changes(spark, state, late, CUSTOMER_KEYS, DIM_CUSTOMER_COLUMNS)
     dim = Chg.current_dimension(spark, state, CUSTOMER_KEYS, DIM_CUSTOMER_COLUMNS)
     assert rows(dim, "customer_id", "city", "marketing_opt_in") == [("C1", "Y", None), ("C2", "Z", True)]
 
@@ -112,13 +112,13 @@ def test_compacted_state_reads_the_same_and_the_stream_continues(spark):
     snap = customers(spark, [("C1", "n1", None, None, "X", None), ("C2", "n2", None, None, "X", None)])
     root = tempfile.mkdtemp(prefix="cdc-compact-")
     src, old, new = os.path.join(root, "changes"), os.path.join(root, "s1"), os.path.join(root, "s2")
-    Chg.initialize_state(spark, old, snap, CUSTOMER_KEYS, DIM_CUSTOMER_COLUMNS, buckets=4)
+    Chg.initialize_state(spark, old, snap, CUSTOMER_KEYS, DIM_CUSTOMER_COLUMNS)
     ck = os.path.join(root, "ck")
     changes(spark, [(3, 1, "delete", "C1", None), (1, 1, "update", "C2", "Y")]).write.parquet(src + "/a")
     stream = file_stream(spark, src + "/*", CUSTOMER_CHANGES)
     run_until_idle(Chg.stream_changes(spark, stream, old, ck, CUSTOMER_KEYS, DIM_CUSTOMER_COLUMNS))
     before = rows(Chg.current_dimension(spark, old, CUSTOMER_KEYS, DIM_CUSTOMER_COLUMNS))
-    Chg.compact_state(spark, old, new, CUSTOMER_KEYS, buckets=4)
+    Chg.compact_state(spark, old, new, CUSTOMER_KEYS)
     assert rows(Chg.current_dimension(spark, new, CUSTOMER_KEYS, DIM_CUSTOMER_COLUMNS)) == before
     # an older update of the deleted key arrives after compaction: it must not revive it
     changes(spark, [(2, 1, "update", "C1", "back?")]).write.parquet(src + "/b")

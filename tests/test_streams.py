@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
+import time
 
 from larder.plans import bronze as B, gold as G, silver as S
 from larder.streaming import live as Live, refresh as Ref
+from larder.streaming.metrics import RuleCountRecorder
 from larder.streaming.sinks import run_until_idle
 from larder.streaming.sources import topic_file_stream
 from tests.helpers import order, rows, topic_df
@@ -104,3 +107,43 @@ def test_continuous_trigger_picks_up_files_landing_while_running(spark):
     finally:
         query.stop()
     assert rows(spark.read.schema(Live.BRONZE_SCHEMA).parquet(bronze), "order_id") == [("A",), ("B",), ("C",)]
+
+
+def test_a_file_dated_long_before_the_newest_is_still_ingested_once(spark):
+    root = tempfile.mkdtemp(prefix="old-file-")
+    topic, bronze, old = (os.path.join(root, name) for name in ("topic", "bronze", "old"))
+
+    def ingest():
+        run_until_idle(Live.ingest_order_events(topic_file_stream(spark, topic), bronze, os.path.join(root, "ck")))
+        return [r[0] for r in rows(spark.read.schema(Live.BRONZE_SCHEMA).parquet(bronze), "order_id")]
+
+    _land(topic_df(spark, [order(order_id="new")]), topic)
+    assert ingest() == ["new"]
+    _land(topic_df(spark, [order(order_id="old")], 1), old)
+    part = next(name for name in os.listdir(old) if name.startswith("part-"))
+    landed = os.path.join(topic, part)
+    shutil.copy(os.path.join(old, part), landed)
+    ten_days_ago = time.time() - 10 * 86_400
+    os.utime(landed, (ten_days_ago, ten_days_ago))
+    assert ingest() == ["new", "old"]
+    assert ingest() == ["new", "old"]
+
+
+def test_rule_counts_of_every_batch_are_stored_once(spark):
+    root = tempfile.mkdtemp(prefix="rules-")
+    bronze, quality = os.path.join(root, "bronze"), os.path.join(root, "quality")
+    for batch in range(6):
+        _land(B.bronze_from_topic(topic_df(spark, [order(order_id=None), order(order_id=f"O{batch}")])), bronze)
+    before = spark.conf.get("spark.sql.streaming.numRecentProgressUpdates")
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "3")
+    try:
+        for _ in range(2):  # the second run has nothing to read
+            with RuleCountRecorder(spark, quality) as recorder:
+                query, = Live.stream_bronze_to_silver(spark, bronze, os.path.join(root, "fo"), os.path.join(root, "fi"),
+                                                      os.path.join(root, "ck"), facts=("orders",), max_files_per_trigger=1)
+                run_until_idle(query)
+                recorder.wait(query)
+    finally:
+        spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", before)
+    counts = spark.read.parquet(os.path.join(quality, "fact_orders_rules")).filter("failed > 0")
+    assert sorted(r.batch_id for r in counts.collect() if r.failed == 1) == list(range(6))
