@@ -14,6 +14,7 @@ share doesn't fill whole blocks, so it brings few of them together.
 from __future__ import annotations
 
 from itertools import count
+from math import ceil, exp, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,6 @@ from larder.llm.shingles import mix, shingle_set
 from larder.llm.storage import Workspace
 
 GROUP_TOKENS = 30_000
-_SLACK = 2
 
 
 def size_classes(percent: int):
@@ -36,6 +36,12 @@ def size_classes(percent: int):
         low = high + 1
 
 
+def spare_blocks(low: int, differ: int) -> int:
+    """How many blocks to add so that a set of ``low`` tokens hardly ever has more empty ones than that."""
+    empty = 1.2 * (differ + 1) * exp(-low / (differ + 1))
+    return ceil(empty + 4 * sqrt(empty) + 1) if differ else 0
+
+
 def block_keys(tokens: np.ndarray, percent: int) -> np.ndarray:
     """Keys of a sorted token set; any two sets at or over ``percent`` similarity share at least one.
 
@@ -52,7 +58,8 @@ def block_keys(tokens: np.ndarray, percent: int) -> np.ndarray:
         if high < size:
             continue
         differ = 2 * high * (100 - percent) // (100 + percent)
-        blocks = differ + 1 + (_SLACK if differ else 0)
+        spare = spare_blocks(low, differ)
+        blocks = differ + 1 + spare
         block = ((tokens >> np.uint64(32)) * np.uint64(blocks)) >> np.uint64(32)
         ends = np.searchsorted(block, np.arange(blocks + 1, dtype=np.uint64))
         total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(tokens))))
@@ -60,7 +67,7 @@ def block_keys(tokens: np.ndarray, percent: int) -> np.ndarray:
         full = ends[1:] > ends[:-1]
         names = np.arange(blocks, dtype=np.uint64) + np.uint64(label << 40)
         found = mix(sums + mix(names))
-        keys.append(found if np.count_nonzero(~full) > _SLACK else found[full])
+        keys.append(found if np.count_nonzero(~full) > spare else found[full])
     return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
 
 
