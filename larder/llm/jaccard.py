@@ -25,6 +25,8 @@ from larder.llm.shingles import mix, shingle_set
 from larder.llm.storage import Workspace
 
 GROUP_TOKENS = 30_000
+#: Components of more documents than this form groups of their own.
+LARGE_COMPONENT = 100
 
 
 def size_classes(percent: int):
@@ -149,7 +151,7 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     stars = verified(blocks.filter("doc <> first").select(F.col("doc").alias("src"), F.col("first").alias("dst")).distinct(), "stars")
     groups = connected_components(stars, work)
     matrix = _token_groups(blocks, tokens, groups, work)
-    more = work.keep(_open_groups(tokens, matrix, percent), "more")
+    more = work.keep(_open_groups(tokens, matrix, percent, work), "more")
 
     links = stars.unionByName(more).unionByName(copies.select(F.col("doc").alias("src"), F.col("leader").alias("dst")))
     found = connected_components(links, work)
@@ -159,51 +161,71 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
 
 
 def _token_groups(blocks: DataFrame, tokens: DataFrame, groups: DataFrame, work: Workspace) -> DataFrame:
-    """(key, doc, component, weight, part) for documents of blocks in which several components meet.
+    """(key, side, doc, component) for documents of blocks in which several components meet.
 
-    A component is cut into parts of about ``GROUP_TOKENS`` tokens, so no
-    group grows with the data.
+    ``side`` names a document's group.  Large components form groups of their
+    own; all other documents are grouped by the fullest block they are in, so
+    that those sharing a passage lie together.  Groups are cut into parts of
+    about ``GROUP_TOKENS`` tokens, so none grows with the data.
     """
     placed = blocks.join(groups.withColumnRenamed("node", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
-    mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-    open_blocks = placed.join(mixed.select("key"), "key").select("key", "doc", "component")
-    sizes = open_blocks.select("doc", "component").distinct().join(tokens.select("doc", F.size("tokens").alias("size")), "doc")
-    weights = sizes.groupBy("component").agg(F.count("*").alias("weight"), F.sum("size").alias("total"))
-    parts = F.pmod(F.xxhash64("doc"), F.ceil(F.col("total") / GROUP_TOKENS))
-    return work.keep(open_blocks.join(weights.select("component", "weight", "total"), "component").withColumn("part", parts).drop("total"), "groups")
+    mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("docs")).filter("low < high")
+    meeting = work.keep(placed.join(mixed.select("key", "docs"), "key").select("key", "docs", "doc", "component"), "meeting")
+
+    fullest = meeting.groupBy("doc", "component").agg(F.max(F.struct("docs", "key")).alias("fullest"))
+    weights = fullest.groupBy("component").agg(F.count("*").alias("weight"))
+    large = F.col("weight") > LARGE_COMPONENT
+    homes = fullest.join(weights, "component").join(tokens.select("doc", F.size("tokens").alias("size")), "doc").select(
+        "doc", "size", large.alias("large"), F.when(large, F.col("component")).otherwise(F.col("fullest.key")).alias("home")
+    )
+    totals = homes.groupBy("large", "home").agg(F.sum("size").alias("total"))
+    part = F.pmod(F.xxhash64("doc"), F.ceil(F.col("total") / GROUP_TOKENS))
+    sides = homes.join(totals, ["large", "home"]).select("doc", F.struct("large", "home", part.alias("part")).alias("side"))
+    return work.keep(meeting.join(sides, "doc").select("key", "side", "doc", "component"), "groups")
 
 
-def _open_groups(tokens: DataFrame, matrix: DataFrame, percent: int) -> DataFrame:
-    """Links (src, dst) between documents and members of groups from other components.
+def _open_groups(tokens: DataFrame, matrix: DataFrame, percent: int, work: Workspace) -> DataFrame:
+    """Links (src, dst) between documents of different components whose groups meet in a block.
 
-    Of two components that meet in a block, the larger is searched as groups
-    and the documents of the smaller are the queries.  A group is opened for a
-    query only if its token union holds enough of the query's tokens.
+    The documents of one group are the queries to the other.  The other group is
+    opened for a query only if its token union holds enough of the query's tokens.
     """
-    member = matrix.select("doc", "component", "part").distinct()
-    unions = member.join(tokens, "doc").groupBy("component", "part").agg(
-        F.collect_list(F.struct("doc", "tokens")).alias("members"), F.min(F.size("tokens")).alias("least")
-    ).withColumn("union", F.array_distinct(F.flatten("members.tokens")))
-    columns = matrix.select("key", F.struct("weight", "component").alias("side"), "part").distinct()
-    queries = matrix.select("key", F.struct("weight", "component").alias("own"), "doc")
-    meets = queries.join(columns, "key").filter("own < side").select("doc", F.col("side.component").alias("component"), "part").distinct()
-    shared = F.size(F.array_intersect("tokens", "union")).cast("long")
-    qualify = meets.join(tokens, "doc").join(unions, ["component", "part"]).filter(
-        shared * 100 >= percent * F.greatest(F.size("tokens"), F.col("least"))
+    members = matrix.select("side", "doc", "component").distinct().join(tokens, "doc")
+    stored = work.keep(
+        members.groupBy("side").agg(F.collect_list(F.struct("doc", "component", "tokens")).alias("members"))
+        .withColumn("union", F.array_sort(F.array_distinct(F.flatten("members.tokens")))), "unions",
+    )
+    columns = matrix.select("key", "side").distinct()
+    one_component = F.col("side.large") & F.col("other.large") & (F.col("side.home") == F.col("other.home"))
+    meets = columns.join(columns.withColumnRenamed("side", "other"), "key").filter((F.col("side") <= F.col("other")) & ~one_component)
+    pairs = meets.select("side", "other").distinct().join(stored.select("side", F.col("members").alias("queries")), "side").join(
+        stored.withColumnRenamed("side", "other"), "other"
     )
+    return pairs.select("queries", "members", "union").mapInArrow(_compare(percent), "src long, dst long")
+
+
+def _compare(percent: int):
+    def counts(flat, known, sizes):
+        """How many tokens of each set (one after the other in ``flat``, none empty) are in the sorted ``known``."""
+        found = known[np.minimum(np.searchsorted(known, flat), len(known) - 1)] == flat
+        return np.add.reduceat(found.astype(np.int64), np.cumsum([0, *sizes[:-1]]))
 
-    def compare(batches):
+    def columns(members):
+        sets = members.values.field("tokens")
+        ids = (members.values.field(name).to_numpy() for name in ("doc", "component"))
+        return *ids, sets.flatten().to_numpy(), sets.value_lengths().to_numpy().astype(np.int64)
+
+    def run(batches):
         for batch in batches:
-            src, dst = [], []
-            for doc, own, members in zip(*batch.columns, strict=True):
-                own = np.sort(own.values.to_numpy())
-                others = members.values.field("tokens")
-                flat, sizes = others.flatten().to_numpy(), others.value_lengths().to_numpy()
-                found = own[np.minimum(np.searchsorted(own, flat), len(own) - 1)] == flat
-                both = np.add.reduceat(found.astype(np.int64), np.cumsum([0, *sizes[:-1]]))  # no member is empty
-                near = np.flatnonzero(both * 100 >= percent * (len(own) + sizes - both))
-                dst += members.values.field("doc").take(pa.array(near)).to_pylist()
-                src += [doc.as_py()] * len(near)
-            yield pa.RecordBatch.from_arrays([pa.array(src, pa.int64()), pa.array(dst, pa.int64())], ["src", "dst"])
-
-    return qualify.select("doc", "tokens", "members").mapInArrow(compare, "src long, dst long")
+            src, dst = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            for queries, members, union in zip(*batch.columns, strict=True):
+                asking, own, tokens, lengths = columns(queries)
+                docs, others, flat, sizes = columns(members)
+                shared, ends = counts(tokens, union.values.to_numpy(), lengths), np.cumsum(lengths)
+                for k in np.flatnonzero(shared * 100 >= percent * np.maximum(lengths, sizes.min())):
+                    both = counts(flat, np.sort(tokens[ends[k] - lengths[k] : ends[k]]), sizes)
+                    near = docs[(both * 100 >= percent * (lengths[k] + sizes - both)) & (others != own[k])]
+                    src.append(np.full(len(near), asking[k]))
+                    dst.append(near)
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(src)), pa.array(np.concatenate(dst))], ["src", "dst"])
+    return run
