@@ -147,8 +147,10 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
         )
         return work.keep(both.filter(_similar("a", "b", percent)).select("src", "dst"), name)
 
-    # Groups of similar documents: each is compared with the first document of every block it is in.
-    stars = verified(blocks.filter("doc <> first").select(F.col("doc").alias("src"), F.col("first").alias("dst")).distinct(), "stars")
+    # Groups of similar documents: each is compared with that first document of its blocks with which it shares most of them.
+    firsts = blocks.filter("doc <> first").groupBy("doc", "first").agg(F.count("*").alias("shared"))
+    nearest = firsts.groupBy(F.col("doc").alias("src")).agg(F.max(F.struct("shared", "first")).alias("most"))
+    stars = verified(nearest.select("src", F.col("most.first").alias("dst")), "stars")
     groups = connected_components(stars, work)
     matrix = _token_groups(blocks, tokens, groups, work)
     more = work.keep(_open_groups(tokens, matrix, percent, work), "more")
@@ -180,15 +182,16 @@ def _token_groups(blocks: DataFrame, tokens: DataFrame, groups: DataFrame, work:
     )
     totals = homes.groupBy("large", "home").agg(F.sum("size").alias("total"))
     part = F.pmod(F.xxhash64("doc"), F.ceil(F.col("total") / GROUP_TOKENS))
-    sides = homes.join(totals, ["large", "home"]).select("doc", F.struct("large", "home", part.alias("part")).alias("side"))
+    sides = homes.join(totals, ["large", "home"]).select("doc", F.struct("total", "large", "home", part.alias("part")).alias("side"))
     return work.keep(meeting.join(sides, "doc").select("key", "side", "doc", "component"), "groups")
 
 
 def _open_groups(tokens: DataFrame, matrix: DataFrame, percent: int, work: Workspace) -> DataFrame:
     """Links (src, dst) between documents of different components whose groups meet in a block.
 
-    The documents of one group are the queries to the other.  The other group is
-    opened for a query only if its token union holds enough of the query's tokens.
+    The documents of the smaller group are the queries to the other, so little is
+    sent for each pair of groups.  The other group is opened for a query only if
+    its token union holds enough of the query's tokens.
     """
     members = matrix.select("side", "doc", "component").distinct().join(tokens, "doc")
     stored = work.keep(
