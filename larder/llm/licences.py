@@ -48,6 +48,21 @@ STATEMENTS = {
     "MPL": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "Licensed under the Mozilla Public License 2.0."],
     "all rights reserved": ["All rights reserved.", "Copyright 2020 by the authors. All rights reserved.", "No part of this publication may be reproduced without prior written permission of the publisher."],
 }
+#: Statements of other licences, from which the classifier learns what an unknown one looks like.
+UNLISTED = {
+    "Artistic": ["This package is free software; you may redistribute it under the terms of the Artistic License 2.0."],
+    "Boost": ["Distributed under the Boost Software License, Version 1.0.", "Permission is hereby granted to any person or organization obtaining a copy of the software to use, reproduce, display and distribute it"],
+    "CDDL": ["The contents of this file are subject to the terms of the Common Development and Distribution License."],
+    "EPL": ["This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0"],
+    "EUPL": ["Licensed under the European Union Public Licence, version 1.2."],
+    "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"],
+    "OFL": ["This font software is licensed under the SIL Open Font License, Version 1.1."],
+    "PostgreSQL": ["Permission to use, copy, modify, and distribute this software and its documentation for any purpose, without fee, and without a written agreement is hereby granted"],
+    "Unlicense": ["This is free and unencumbered software released into the public domain.", "Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software"],
+    "public domain": ["The authors have placed this software in the public domain.", "This file was released into the public domain by its author."],
+    "WTFPL": ["Everyone is permitted to copy and distribute verbatim or modified copies of this license document"],
+    "zlib": ["Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely"],
+}
 #: Sentences that share words with licences but grant nothing.
 OTHERS = [
     "She lost her driving license on the way to work.", "The public was free to use the library.", "All rooms are reserved for the guests.",
@@ -60,20 +75,22 @@ _BITS = 18
 _BREAK = word_hashes(b"\x00")[0]
 
 
-def _paragraphs(text: str, width: int) -> tuple[np.ndarray, list[tuple[int, int, int]]]:
+def _paragraphs(text: str, *widths: int) -> tuple[np.ndarray, list[tuple[int, int, int]]]:
     """Word hashes of a text, letters and digits only, and its windows (line, first word, end).
 
-    A line of up to ``width`` words is one window; a longer one has several that overlap by half.
+    For each of ``widths``, a line of up to so many words is one window; a longer
+    one has several that overlap by half.
     """
     plain = text.replace("\x00", " ").replace("\n", " \x00 ").translate(_MARKS)
     words = word_hashes(plain.encode("utf-8", "replace"))
     breaks = np.flatnonzero(words == _BREAK)
     windows = []
     for line, (start, end) in enumerate(zip([0, *(breaks + 1)], [*breaks, len(words)], strict=True)):
-        for first in range(start, max(end - width // 2, start + 1), width // 2):
-            if first < end:
-                windows.append((line, first, min(first + width, end)))
-    return words, windows
+        for width in widths:
+            for first in range(start, max(end - width // 2, start + 1), width // 2):
+                if first < end:
+                    windows.append((line, first, min(first + width, end)))
+    return words, list(dict.fromkeys(windows))
 
 
 _MARKS = str.maketrans({c: " " for c in "\"'()[]{}<>,;:.!?*#/|_"})
@@ -87,13 +104,16 @@ def _features(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 class LicenceClassifier:
     """Logistic regression over the words and word pairs of a paragraph.
 
-    ``temperature`` makes its probabilities fit held-out paragraphs.  What is
+    ``temperature`` makes its probabilities fit held-out paragraphs.  Half of what
+    it learns from are licences; of real windows, at most about ``rate`` are.  What is
     likely a licence, but less than ``sure`` of any one family or only partly like
-    its statements, is ``unknown``; what shares less than ``hint`` with them is none.
+    its statements, is ``unknown``.  Long lines are judged in windows of each of
+    ``widths`` words, so that neither short nor long statements drown in others.
     """
 
-    def __init__(self, width: int = 60, sure: float = 0.5, alike: float = 0.6, hint: float = 0.25):
-        self.families, self.width, self.sure, self.alike, self.hint, self.temperature = [NOTHING, *sorted(STATEMENTS)], width, sure, alike, hint, 1.0
+    def __init__(self, widths: tuple[int, ...] = (8, 20, 60), sure: float = 0.5, alike: float = 0.6, rate: float = 0.1):
+        self.families, self.widths, self.sure, self.alike, self.temperature = [NOTHING, *sorted(STATEMENTS), UNKNOWN], widths, sure, alike, 1.0
+        self.prior = np.array([np.log((1 - rate) / rate)] + [0.0] * (len(self.families) - 1))
         self.weights = np.zeros((1 << _BITS, len(self.families)), np.float32)
         self.bias = np.zeros(len(self.families))
         self.templates = {f: [np.unique(_features(_paragraphs(t, 10**6)[0])[1]) for t in texts] for f, texts in STATEMENTS.items()}
@@ -107,20 +127,27 @@ class LicenceClassifier:
         start, end = np.array([w[1] for w in windows]), np.array([w[2] for w in windows])
         return self.bias + total[end] - total[start] + pairs[end - 1] - pairs[start]
 
-    def fit(self, plain_lines: list[str], copies: int = 20, rounds: int = 100, seed: int = 3) -> LicenceClassifier:
+    def fit(self, plain_lines: list[str], copies: int = 20, rounds: int = 100, seed: int = 3, unlisted: dict[str, list[str]] = UNLISTED) -> LicenceClassifier:
         """Learn from the statements, varied and put between ordinary words, against ``plain_lines`` and ``OTHERS``."""
         draw = random.Random(seed)
         pool = " ".join(plain_lines).split()[:100_000] or ["word"]
         some = lambda most: draw.choices(pool, k=draw.choice([0, 0, draw.randint(1, most)]))
         texts, labels = [], []
-        for family, statements in STATEMENTS.items():
-            for statement in statements:
-                for _ in range(copies):
-                    words = [w for w in statement.split() if draw.random() > 0.05]
-                    texts.append(" ".join([*some(15), *words, *some(15)]))
-                    labels.append(self.families.index(family))
+        known = [(family, statement) for family, statements in STATEMENTS.items() for statement in statements]
+        for family, statement in known + [(UNKNOWN, statement) for statements in unlisted.values() for statement in statements]:
+            for _ in range(copies):
+                words, before = [w for w in statement.split() if draw.random() > 0.05], some(15)
+                line, width = [*before, *words, *some(15)], draw.choice(self.widths)
+                if len(words) <= 1.5 * width:  # a window that holds most of the statement
+                    most = min(width, len(words)) * 3 // 4
+                    first = max(0, draw.randint(len(before) + most - width, len(before) + len(words) - most))
+                    line = line[first : first + width]
+                texts.append(" ".join(line))
+                labels.append(self.families.index(family))
         clean = [line for line in plain_lines if line.strip() and not self._template(word_hashes(line.translate(_MARKS).encode("utf-8", "replace")))[1] >= self.alike]
-        ordinary = [*clean, *(" ".join([*some(15), *o.split(), *some(15)]) for o in OTHERS for _ in range(copies))]
+        pieces = [line.split() for line in clean]
+        pieces = [p[k : k + width] for p in pieces for width in self.widths[:-1] if len(p) > width for k in [draw.randrange(len(p) - width)]]
+        ordinary = [*clean, *map(" ".join, pieces), *(" ".join([*some(15), *o.split(), *some(15)]) for o in OTHERS for _ in range(copies))]
         texts, labels = texts + ordinary, np.array(labels + [0] * len(ordinary))
         rows = [np.unique(np.concatenate(_features(word_hashes(t.replace("\n", " ").translate(_MARKS).encode("utf-8", "replace"))))) for t in texts]
         columns, place = np.unique(np.concatenate(rows), return_inverse=True)
@@ -154,18 +181,16 @@ class LicenceClassifier:
 
     def scan(self, text: str) -> list[tuple[int, str, float, float]]:
         """(line, family, probability, template share) of each line that states a licence."""
-        words, windows = _paragraphs(text, self.width)
+        words, windows = _paragraphs(text, *self.widths)
         if not windows:
             return []
-        chance = _softmax(self._scores(words, windows) / self.temperature)
+        chance = _softmax(self._scores(words, windows) / self.temperature + self.prior)
         found: dict[int, tuple[str, float, float]] = {}
         for number in np.flatnonzero(chance[:, 0] < 1 - self.sure):
             line, start, end = windows[number]
-            best = int(chance[number, 1:].argmax()) + 1
+            best = int(chance[number, 1:-1].argmax()) + 1
             family, probability = self.families[best], float(chance[number, best])
             alike = self._template(words[start:end], family)[1]
-            if alike < self.hint:
-                continue
             if probability < self.sure or alike < self.alike:
                 family, probability = UNKNOWN, float(1 - chance[number, 0])
             if line not in found or (family != UNKNOWN, alike) > (found[line][0] != UNKNOWN, found[line][2]):

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from larder.llm.languages import fit_languages, held_out, identify_languages
-from larder.llm.licences import LicenceClassifier, find_licences
+from larder.llm.licences import UNLISTED, LicenceClassifier, find_licences
 
 # Syllables of two made-up languages.
 SYLLABLES = {"xa": "ka to mi re so lu".split(), "xb": "brim schol treng wusk flant grop".split()}
@@ -47,9 +47,26 @@ def test_licence_lines_are_found_among_ordinary_ones(spark):
     assert {(r.doc_id, r.line, r.licence) for r in found} == {(k, 1, family) for k, family in enumerate(lines)}
 
 
-@pytest.mark.xfail(reason="a short statement amid two dozen ordinary words of its line is often missed", strict=False)
 def test_licence_statement_inside_a_long_line():
     rng = random.Random(2)
     classifier = LicenceClassifier().fit([text(rng, lang, rng.randint(3, 60)) for lang in SYLLABLES for _ in range(300)])
     line = f"{text(rng, 'xa', 12)} Licensed under the Apache License, Version 2.0. {text(rng, 'xa', 12)}"
     assert [found[1] for found in classifier.scan(line)] == ["Apache"]
+
+
+UNSEEN = ("ISC", "Unlicense", "zlib")
+
+
+@pytest.fixture(scope="module")
+def without_unseen():
+    rng = random.Random(2)
+    plain = [text(rng, lang, rng.randint(3, 60)) for lang in SYLLABLES for _ in range(300)]
+    return LicenceClassifier().fit(plain, unlisted={k: v for k, v in UNLISTED.items() if k not in UNSEEN})
+
+
+missed = pytest.mark.xfail(reason="shares too few words with the statements of other licences", strict=False)
+
+
+@pytest.mark.parametrize("family, number", [("ISC", 0), ("Unlicense", 0), pytest.param("Unlicense", 1, marks=missed), ("zlib", 0)])
+def test_statements_of_licences_never_seen_are_unknown(without_unseen, family, number):
+    assert [found[1] for found in without_unseen.scan(UNLISTED[family][number])] == ["unknown"]
