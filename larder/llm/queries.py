@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from larder.llm import encoding, extraction, forest, jaccard, languages, licences, lines, metric_tree, packing, warc
+from larder.llm import encoding, extraction, forest, jaccard, languages, licences, lines, metric_tree, packing, ranking, sharding, warc
+from larder.llm.storage import Workspace
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -90,3 +91,18 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents to 24 shards of near-equal bytes and tell what each shard holds."""
+    stored = sharding.write_shards(_table(spark, folder, "documents"), Workspace(spark, "sharded").folder("documents"), shards=24)
+    text = F.coalesce("text", F.lit(""))
+    return stored.select(
+        "doc_id", sharding.document_bytes(F.col("text")).alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def documents_for_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """For every benchmark item, the ten documents that match its words best."""
+    return ranking.rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
