@@ -14,24 +14,26 @@ sources to it.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.functions.reviews import review_prompt
+from larder.lakehouse import PROFILE_AS_OF, Lakehouse
 from larder.operators.classify import classify_reviews
-from larder.plans import analytics as An, bronze as B, dashboards as Dash, dimensions as D, gold as G
-from larder.plans import prepare as P, reports as Rep, reviews as R, runlog as RunLog, silver as S
+from larder.plans import analytics as An, baskets as Bask, bronze as B, customers as Cust, dashboards as Dash
+from larder.plans import dimensions as D, gold as G, menu as Menu, prepare as P, reports as Rep, reviews as R, runlog as RunLog, silver as S
 from larder.schemas import CUSTOMER_CHANGES, ORDER_HISTORY, REVIEWS
 from larder.session import ensure_utc, run_folder
 from larder.sources import csv as Csv
 from larder.sources.snapshot import SNAPSHOT_TABLES, snapshot_tables
 from larder.sources.tables import read_source, table_path
-from larder.streaming import changes as Chg, live as Live, metrics as Metrics, refresh as Ref, reviews as Rev
+from larder.streaming import changes as Chg, checked as Checked, live as Live, refresh as Ref, reviews as Rev
 from larder.streaming import sources as Src
 from larder.streaming.sinks import read_version, run_until_idle, write_version
 
-# Reference date of the customer profile's at-risk flag.
-PROFILE_AS_OF = dt.date(2025, 10, 1)
+# Session setting that names the root of stored layers; gold, dashboard and report jobs then read its silver tables.
+LAKEHOUSE_CONF = "larder.lakehouse"
 # Files that a stream of stored rows takes per micro-batch, so that a failure repeats little.
 FILES_PER_TRIGGER = 1000
 # Columns of the stored daily sales summary, in order.
@@ -50,16 +52,23 @@ def _bronze(spark: SparkSession, source_dir: str) -> DataFrame:
     return B.bronze_orders(_src(spark, source_dir, "order_events"), _src(spark, source_dir, "order_history"))
 
 
+def _silver(spark: SparkSession, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Silver table ``name``: stored below the root in ``larder.lakehouse`` if that is set, or else computed."""
+    ensure_utc(spark)
+    root = spark.conf.get(LAKEHOUSE_CONF, None)
+    return Lakehouse(spark, root).read("silver", name) if root else compute()
+
+
 def _fact_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    return S.fact_orders(_bronze(spark, source_dir))
+    return _silver(spark, "fact_orders", lambda: S.fact_orders(_bronze(spark, source_dir)))
 
 
 def _fact_items(spark: SparkSession, source_dir: str) -> DataFrame:
-    return S.fact_order_items(_bronze(spark, source_dir))
+    return _silver(spark, "fact_order_items", lambda: S.fact_order_items(_bronze(spark, source_dir)))
 
 
 def _fact_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.fact_reviews(_src(spark, source_dir, "reviews"))
+    return _silver(spark, "fact_reviews", lambda: R.fact_reviews(_src(spark, source_dir, "reviews")))
 
 
 def _rated_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -67,15 +76,16 @@ def _rated_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
 
     The default classifier answers for every text, so these are the same rows.
     """
-    return R.valid_reviews(_src(spark, source_dir, "reviews"))
+    return _silver(spark, "fact_reviews", lambda: R.valid_reviews(_src(spark, source_dir, "reviews")))
 
 
 def _dim_restaurants(spark: SparkSession, source_dir: str) -> DataFrame:
-    return D.dim_restaurants(_src(spark, source_dir, "restaurants"))
+    return _silver(spark, "dim_restaurants", lambda: D.dim_restaurants(_src(spark, source_dir, "restaurants")))
 
 
 def _dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return D.dim_customers(_src(spark, source_dir, "customers"), _src(spark, source_dir, "customer_changes"))
+    return _silver(spark, "dim_customers", lambda: D.dim_customers(
+        _src(spark, source_dir, "customers"), _src(spark, source_dir, "customer_changes")))
 
 
 def _sales_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -133,13 +143,11 @@ def _silver_streams(spark: SparkSession, source_dir: str, root: str, facts: tupl
                                              max_files_per_trigger=FILES_PER_TRIGGER))
     run_until_idle(Live.ingest_order_events(_topic_stream(spark, source_dir), f"{root}/bronze/live",
                                             f"{root}/checkpoints/live"))
-    with Metrics.RuleCountRecorder(spark, f"{root}/quality") as recorder:
-        for query in Live.stream_bronze_to_silver(spark, [f"{root}/bronze/history", f"{root}/bronze/live"],
-                                                  f"{root}/fact_orders", f"{root}/fact_order_items",
-                                                  f"{root}/checkpoints", facts=facts,
-                                                  max_files_per_trigger=FILES_PER_TRIGGER):
-            run_until_idle(query)
-            recorder.wait(query)
+    for query in Live.stream_bronze_to_silver(spark, [f"{root}/bronze/history", f"{root}/bronze/live"],
+                                              f"{root}/fact_orders", f"{root}/fact_order_items",
+                                              f"{root}/checkpoints", facts=facts,
+                                              max_files_per_trigger=FILES_PER_TRIGGER):
+        run_until_idle(query)
 
 
 def silver_fact_orders(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
@@ -162,10 +170,7 @@ def silver_fact_reviews(spark: SparkSession, source_dir: str, root: str | None =
     ensure_utc(spark)
     root = root or run_folder(spark, "silver-reviews")
     reviews = Src.file_stream(spark, Src.stream_glob(table_path(source_dir, "reviews")), REVIEWS)
-    with Metrics.RuleCountRecorder(spark, f"{root}/quality") as recorder:
-        query = Rev.stream_reviews_to_silver(reviews, f"{root}/fact_reviews", f"{root}/checkpoints/reviews")
-        run_until_idle(query)
-        recorder.wait(query)
+    run_until_idle(Rev.stream_reviews_to_silver(reviews, f"{root}/fact_reviews", f"{root}/checkpoints/reviews"))
     return _read_facts(spark, f"{root}/fact_reviews", R.FACT_REVIEW_COLUMNS)
 
 
@@ -194,12 +199,12 @@ def gold_sales_summary(spark: SparkSession, source_dir: str, root: str | None =
 
 def gold_customer_360(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Customer profiles as of PROFILE_AS_OF over stored silver facts, stored as the gold table."""
-    bronze = _bronze(spark, source_dir)
+    orders = _fact_orders(spark, source_dir)
     profile = G.customer_360(
         _dim_customers(spark, source_dir),
         _dim_restaurants(spark, source_dir),
-        stored(spark, S.fact_orders(bronze), "fact_orders"),  # read by three branches
-        S.fact_order_items(bronze),
+        orders if spark.conf.get(LAKEHOUSE_CONF, None) else stored(spark, orders, "fact_orders"),  # read by three branches
+        _fact_items(spark, source_dir),
         _rated_reviews(spark, source_dir),
         PROFILE_AS_OF,
     )
@@ -211,12 +216,14 @@ def gold_restaurant_reviews(spark: SparkSession, source_dir: str, root: str | No
     return publish(spark, _restaurant_reviews(spark, source_dir), "restaurant_reviews", root)
 
 
-# ---- dashboards ---------------------------------------------------------------
+def build_lakehouse(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Bronze, silver and gold below one root, each layer from the stored one before; rows per stored table."""
+    house = Lakehouse(spark, root or run_folder(spark, "lakehouse"))
+    house.build(source_dir)
+    return house.inventory()
 
-def _facts(spark: SparkSession, source_dir: str):
-    bronze = _bronze(spark, source_dir)
-    return S.fact_orders(bronze), S.fact_order_items(bronze)
 
+# ---- dashboards ---------------------------------------------------------------
 
 def sales_kpis(spark: SparkSession, source_dir: str, start=None, end=None) -> DataFrame:
     return Dash.sales_kpis(stored(spark, _fact_orders(spark, source_dir).select(*Dash.KPI_COLUMNS), "fact_orders"), start, end)
@@ -308,8 +315,7 @@ def order_total_reconciliation(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def lines_of_rejected_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    orders, items = _facts(spark, source_dir)
-    return Rep.lines_of_rejected_orders(orders, items)
+    return Rep.lines_of_rejected_orders(_fact_orders(spark, source_dir), _fact_items(spark, source_dir))
 
 
 def orphan_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -369,6 +375,56 @@ def review_issue_trend(spark: SparkSession, source_dir: str, restaurant_name: st
     return An.review_issue_trend(_scoped_reviews(spark, source_dir, restaurant_name))
 
 
+def dishes_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Bask.dishes_bought_together(_fact_items(spark, source_dir))
+
+
+def dish_review_mentions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Bask.dish_review_mentions(_rated_reviews(spark, source_dir), _fact_items(spark, source_dir))
+
+
+def active_customers_rolling(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Different customers in the day, week, month, quarter and year up to each date, from stored customer days.
+
+    ``plans.customers.unique_customers`` answers for any range of dates from the same store.
+    """
+    path = f"{root or run_folder(spark, 'customer-days')}/customer_days"
+    Cust.add_customer_days(_fact_orders(spark, source_dir), path)
+    return Cust.active_customers_rolling(spark.read.parquet(path))
+
+
+def customer_churn_scores(spark: SparkSession, source_dir: str, cutoff: dt.date = dt.date(2025, 7, 1)) -> DataFrame:
+    """How likely each customer is to stay away for 90 days from ``cutoff``, and whether they did."""
+    orders = _fact_orders(spark, source_dir).select("customer_id", "order_id", "order_date", "total_amount")
+    return Cust.customer_churn_scores(stored(spark, orders, "fact_orders"), cutoff)
+
+
+# ---- the menu over time ---------------------------------------------------------------
+
+# End of the order data, up to which the effect of a price change can be seen.
+ORDERS_UNTIL = dt.datetime(2025, 10, 1, tzinfo=dt.timezone.utc)
+
+
+def _menu_log(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+    return _src(spark, source_dir, "menu_items"), _src(spark, source_dir, "menu_changes")
+
+
+def menu_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Menu.menu_price_history(*_menu_log(spark, source_dir))
+
+
+def menu_price_compliance(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Menu.menu_price_compliance(_fact_items(spark, source_dir), *_menu_log(spark, source_dir))
+
+
+def ingredient_demand(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Menu.ingredient_demand(_fact_items(spark, source_dir), *_menu_log(spark, source_dir))
+
+
+def price_change_effect(spark: SparkSession, source_dir: str, until: dt.datetime = ORDERS_UNTIL) -> DataFrame:
+    return Menu.price_change_effect(_fact_items(spark, source_dir), *_menu_log(spark, source_dir), until)
+
+
 # ---- preparation --------------------------------------------------------------------
 
 def order_event_encode(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -464,6 +520,18 @@ def stream_orders_to_silver(spark: SparkSession, source_dir: str, root: str | No
     return _read_facts(spark, f"{root}/fact_orders", S.FACT_ORDER_COLUMNS)
 
 
+def stream_rule_counts(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Checked and failed rows per quality rule of the silver streams over the live topic and the reviews."""
+    root = root or run_folder(spark, "rule-counts")
+    stream_orders_to_silver(spark, source_dir, root)
+    silver_fact_reviews(spark, source_dir, root)
+    return Checked.stored_rule_counts(spark, {
+        "fact_orders": (S.order_rules(), f"{root}/fact_orders"),
+        "fact_order_items": (S.order_line_rules(), f"{root}/fact_order_items"),
+        "fact_reviews": (R.review_rules(), f"{root}/fact_reviews"),
+    })
+
+
 def order_stream_dedup(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Live orders with redeliveries removed across micro-batches; one row per order id."""
     root = root or run_folder(spark, "order-stream-dedup")

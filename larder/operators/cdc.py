@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 DELETE = "delete"
 
@@ -102,3 +102,27 @@ def merge_change_logs(old: DataFrame, new: DataFrame, cursor=0) -> DataFrame:
         for c, t in new.dtypes
     ]
     return new.unionByName(carried.select(*cols))
+
+
+def state_timeline(snapshot: DataFrame, changes: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """One row per key: (keys..., timeline), the key's states in time order.
+
+    A state holds ``since`` (null for the snapshot), ``listed`` and ``columns``.  It is
+    what ``cdc_apply`` gives for the changes committed until then, so a change that is
+    committed late but lies early in the log changes nothing.
+    """
+    types = {**dict(snapshot.dtypes), **dict(changes.dtypes)}
+    first = _versioned(snapshot, keys, columns, types, is_change=False).withColumn("since", F.lit(None).cast("timestamp"))
+    later = _versioned(changes.withColumn("since", F.col("commit_time")), [*keys, "since"], columns, types, is_change=True)
+    moments = first.unionByName(later).groupBy(*keys, "since").agg(F.max("v").alias("v"))
+    until = Window.partitionBy(*keys).orderBy(F.asc_nulls_first("since"))
+    states = moments.withColumn("v", F.max("v").over(until)).select(
+        *keys, F.struct("since", (F.col("v.is_delete") == 0).alias("listed"), *[F.col(f"v.{c}").alias(c) for c in columns]).alias("state"))
+    return states.groupBy(*keys).agg(F.sort_array(F.collect_list("state")).alias("timeline"))
+
+
+def value_at(timeline: str, time: Column) -> Column:
+    """The state of a timeline that holds at ``time``, null where the key was not listed then."""
+    past = F.filter(timeline, lambda state: state["since"].isNull() | (state["since"] <= time))
+    last = F.element_at(past, F.when(F.size(past) > 0, F.lit(-1)))
+    return F.when(last["listed"], last)

@@ -47,6 +47,11 @@ def failed_rule_names(rules: Mapping[str, Column]) -> Column:
 
 def rule_failure_counts(df: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     """One row per rule with the number of rows failing it, in one aggregation pass."""
-    counts = df.agg(*[F.count_if(~passes(rule)).alias(name) for name, rule in rules.items()])
-    stack = ", ".join(f"'{name}', `{name}`" for name in rules)
-    return counts.selectExpr(f"stack({len(rules)}, {stack}) as (rule, failed)")
+    return rule_counts(df, rules).drop("checked")
+
+
+def rule_counts(df: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
+    """One row per rule: (rule, checked, failed), where every row of ``df`` is checked by every rule."""
+    counts = df.agg(F.count(F.lit(1)).alias("_checked"), *[F.count_if(~passes(rule)).alias(name) for name, rule in rules.items()])
+    stack = ", ".join(f"'{name}', _checked, `{name}`" for name in rules)
+    return counts.selectExpr(f"stack({len(rules)}, {stack}) as (rule, checked, failed)")

@@ -27,14 +27,18 @@ def review_rules() -> dict[str, Column]:
     }
 
 
+def review_fact_columns(reviews: DataFrame, model: Model | None = None) -> DataFrame:
+    """Every review with the classifier's answer and its nine fields, before any rule is applied."""
+    analysed = classify_reviews(reviews.select(*REVIEW_COLUMNS, "review_timestamp"), model)
+    parsed = analysed.select("*", parse_once(F.struct(*analysis_fields("analysis_json")).alias("_a")))
+    return parsed.select(*REVIEW_COLUMNS, "analysis_json", "_a.*", "review_timestamp")
+
+
 def fact_reviews(
     reviews: DataFrame, model: Model | None = None, observation: Observation | str | None = None
 ) -> DataFrame:
     """Classified reviews that pass both rules, with the answer and its nine fields."""
-    analysed = classify_reviews(reviews.select(*REVIEW_COLUMNS, "review_timestamp"), model)
-    parsed = analysed.select("*", parse_once(F.struct(*analysis_fields("analysis_json")).alias("_a")))
-    fact = parsed.select(*REVIEW_COLUMNS, "analysis_json", "_a.*", "review_timestamp")
-    return expect_all_or_drop(fact, review_rules(), observation)
+    return expect_all_or_drop(review_fact_columns(reviews, model), review_rules(), observation)
 
 
 def valid_reviews(reviews: DataFrame) -> DataFrame:

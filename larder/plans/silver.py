@@ -48,14 +48,14 @@ def order_rules() -> dict[str, Column]:
 
 
 def order_line_rules() -> dict[str, Column]:
-    """The ten order line rules, by name."""
+    """The ten order line rules, each named after the column it checks."""
     c = F.col
     rules = {
-        f"valid_{name}": c(name).isNotNull()
+        name: c(name).isNotNull()
         for name in ["order_id", "order_timestamp", "order_date", "restaurant_id",
                      "item_id", "item_name", "category"]
     }
-    rules.update({f"valid_{name}": c(name) > 0 for name in ["quantity", "unit_price", "subtotal"]})
+    rules.update({name: c(name) > 0 for name in ["quantity", "unit_price", "subtotal"]})
     return rules
 
 

@@ -25,6 +25,9 @@ FRAGMENTS = {
     "dim_menu_items": [],
     "valid_reviews": [],
     "gold_sales_summary": ["silver_fact_orders"],
+    "menu_log": [],
+    "price_periods": ["menu_log"],
+    "lines_with_menu": ["silver_fact_order_items", "menu_log"],
 }
 
 # Fragments each query statement reads directly.
@@ -55,6 +58,15 @@ QUERY_NEEDS = {
     "ingest_order_events": ["bronze_orders"],
     "stream_orders_to_silver": ["fact_orders_all"],
     "live_hourly_revenue": ["fact_orders_all"],
+    "build_lakehouse": ["silver_fact_orders", "silver_fact_order_items", "valid_reviews", "dim_customers", "dim_menu_items"],
+    "stream_rule_counts": ["order_line_columns"],
+    "menu_price_history": ["price_periods"],
+    "menu_price_compliance": ["lines_with_menu"],
+    "ingredient_demand": ["lines_with_menu"],
+    "price_change_effect": ["price_periods", "silver_fact_order_items"],
+    "dishes_bought_together": ["silver_fact_order_items"],
+    "dish_review_mentions": ["valid_reviews", "silver_fact_order_items"],
+    "active_customers_rolling": ["silver_fact_orders"],
     "customer_cdc_stream": ["dim_customers"],
     "refresh_sales_summary_incremental": ["gold_sales_summary"],
     "customer_cohort_retention": ["silver_fact_orders"],

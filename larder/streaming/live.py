@@ -13,11 +13,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from larder.plans.bronze import bronze_from_history, bronze_from_topic
-from larder.operators.quality import expect_all_or_drop
-from larder.plans.silver import (
-    order_fact_columns, order_line_columns, order_line_rules, order_rules, with_ingestion_timestamp,
-)
+from larder.plans.silver import order_fact_columns, order_line_columns, order_line_rules, order_rules
 from larder.schemas import ORDER_HISTORY
+from larder.streaming.checked import append_checked
 from larder.streaming.keyed import pick_per_key
 from larder.streaming.sinks import append_stream, foreach_batch, table_exists, write_batch_partition
 from larder.streaming.sources import file_stream
@@ -73,19 +71,6 @@ def with_order_month(df: DataFrame) -> DataFrame:
     return df.withColumn(FACT_PARTITION, F.trunc("order_date", "month"))
 
 
-# Files that one micro-batch writes for a month at most.
-FILES_PER_MONTH = 8
-
-
-def gather_months(facts: DataFrame) -> DataFrame:
-    """Bring a micro-batch's rows of a month together in at most ``FILES_PER_MONTH`` tasks, by order id.
-
-    This runs on the finished fact rows, so the shuffle carries no raw text, and
-    a month that holds most of the rows is still split.
-    """
-    return facts.repartition(FACT_PARTITION, F.pmod(F.xxhash64("order_id"), F.lit(FILES_PER_MONTH)))
-
-
 def stream_bronze_to_silver(spark: SparkSession, bronze_path, fact_orders_path: str,
                             fact_items_path: str, checkpoint_root: str,
                             processing_time: str | None = None,
@@ -94,23 +79,17 @@ def stream_bronze_to_silver(spark: SparkSession, bronze_path, fact_orders_path:
     """Two independent readers of bronze: the order fact and the order line fact.
 
     Both facts are partitioned by order month, so date-scoped refreshes and
-    dashboard filters read only the months they need.  Rule failures are
-    published per micro-batch through ``observe`` under the
-    names ``fact_orders_rules`` and ``fact_order_items_rules`` (see the
-    query's progress events).
+    dashboard filters read only the months they need.  Each micro-batch stores how
+    many rows it checked and how many failed each rule along with its facts.
     """
-    orders = with_order_month(order_fact_columns(bronze_stream(spark, bronze_path, max_files_per_trigger)))
-    orders = with_ingestion_timestamp(gather_months(expect_all_or_drop(orders, order_rules(), "fact_orders_rules")))
-    items = with_order_month(order_line_columns(bronze_stream(spark, bronze_path, max_files_per_trigger)))
-    items = with_ingestion_timestamp(gather_months(expect_all_or_drop(items, order_line_rules(), "fact_order_items_rules")))
-    parts = [FACT_PARTITION]
+    chosen = {
+        "orders": ("fact_orders", fact_orders_path, order_fact_columns, order_rules),
+        "items": ("fact_order_items", fact_items_path, order_line_columns, order_line_rules),
+    }
     queries = []
-    if "orders" in facts:
-        queries.append(append_stream(orders, fact_orders_path, f"{checkpoint_root}/fact_orders", parts,
-                                     processing_time=processing_time))
-    if "items" in facts:
-        queries.append(append_stream(items, fact_items_path, f"{checkpoint_root}/fact_order_items", parts,
-                                     processing_time=processing_time))
+    for name, path, columns, rules in (chosen[fact] for fact in chosen if fact in facts):
+        rows = with_order_month(columns(bronze_stream(spark, bronze_path, max_files_per_trigger)))
+        queries.append(append_checked(rows, rules(), path, f"{checkpoint_root}/{name}", [FACT_PARTITION], processing_time))
     return tuple(queries)
 
 

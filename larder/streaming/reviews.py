@@ -12,14 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from larder.operators.classify import Model
-from larder.plans.reviews import fact_reviews
-from larder.plans.silver import with_ingestion_timestamp
-from larder.streaming.sinks import append_stream
+from larder.plans.reviews import review_fact_columns, review_rules
+from larder.streaming.checked import append_checked
 
 
 def stream_reviews_to_silver(reviews: DataFrame, fact_path: str, checkpoint: str, model: Model | None = None,
                              processing_time: str | None = None) -> StreamingQuery:
-    """Append classified, rule-checked reviews to the review fact (failures observed per rule
-    under ``fact_reviews_rules``)."""
-    fact = with_ingestion_timestamp(fact_reviews(reviews, model, observation="fact_reviews_rules"))
-    return append_stream(fact, fact_path, checkpoint, processing_time=processing_time)
+    """Append classified, rule-checked reviews to the review fact, with each micro-batch's rule counts."""
+    return append_checked(review_fact_columns(reviews, model), review_rules(), fact_path, checkpoint,
+                          processing_time=processing_time)

@@ -71,14 +71,16 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str])
      .partitionBy(*partition_by).parquet(path))
 
 
-def write_batch_partition(df: DataFrame, path: str, batch_id: int, column: str = "_batch") -> None:
-    """Write one micro-batch's rows as partition ``column=batch_id`` of the table at ``path``.
+def write_batch_partition(df: DataFrame, path: str, batch_id: int, column: str = "_batch",
+                          partition_by: Sequence[str] = ()) -> None:
+    """Write one micro-batch's rows as partition ``column=batch_id`` of the table at ``path``,
+    further partitioned by ``partition_by``.
 
     A retried batch replaces its own partition and nothing else, so the write
     is idempotent per batch id.
     """
     (df.withColumn(column, F.lit(batch_id).cast("long")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path))
+     .option("partitionOverwriteMode", "dynamic").partitionBy(column, *partition_by).parquet(path))
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:

@@ -1,5 +1,5 @@
 """Plan properties: one decode per row, pruned scans, no Python on default paths,
-observed rule counts, and broker settings taken from configuration."""
+stored rule counts, and broker settings taken from configuration."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ import tempfile
 from larder import jobs
 from larder.plans import silver as S
 from larder.streaming import live as Live
+from larder.streaming.checked import rule_counts_path
 from larder.streaming.sinks import run_until_idle
 from larder.streaming.sources import order_topic_options, topic_file_stream
 from tests.helpers import order, topic_df
@@ -41,21 +42,20 @@ def test_scans_read_only_needed_columns(spark, sf001):
     assert "ReadSchema: struct<value:binary,timestamp:timestamp>" in plan
 
 
-def test_rule_failures_are_observed_per_micro_batch(spark):
-    root = tempfile.mkdtemp(prefix="observe-")
+def test_rule_failures_are_stored_with_their_micro_batch(spark):
+    root = tempfile.mkdtemp(prefix="rules-")
     topic, bronze = os.path.join(root, "topic"), os.path.join(root, "bronze")
     topic_df(spark, [order(order_id="a"), order(order_id="b", payment_method="voucher"),
                      order(order_id="c", customer_id=None)]).coalesce(1).write.parquet(topic)
     run_until_idle(Live.ingest_order_events(topic_file_stream(spark, topic), bronze, os.path.join(root, "ck1")))
-    q1, q2 = Live.stream_bronze_to_silver(spark, bronze, os.path.join(root, "fo"), os.path.join(root, "fi"),
-                                          os.path.join(root, "ck"))
-    run_until_idle(q1)
-    run_until_idle(q2)
-    metrics = q1.recentProgress[-1]["observedMetrics"]["fact_orders_rules"]
-    assert metrics["valid_payment_method"] == 1 and metrics["valid_customer_id"] == 1
-    assert metrics["valid_order_id"] == 0
+    for query in Live.stream_bronze_to_silver(spark, bronze, os.path.join(root, "fo"), os.path.join(root, "fi"),
+                                              os.path.join(root, "ck")):
+        run_until_idle(query)
+    failed = {r.rule: r.failed for r in spark.read.parquet(rule_counts_path(os.path.join(root, "fo"))).filter("_batch = 0").collect()}
+    assert failed["valid_payment_method"] == 1 and failed["valid_customer_id"] == 1
+    assert failed["valid_order_id"] == 0
     assert spark.read.parquet(os.path.join(root, "fo")).count() == 1
-    assert set(S.order_rules()) == set(metrics.asDict())
+    assert set(S.order_rules()) == set(failed)
 
 
 def test_broker_settings_come_from_configuration(spark):
@@ -78,7 +78,7 @@ def test_rule_failure_counts_are_stored_per_batch(spark, sf001):
     from larder.session import run_folder
     root = run_folder(spark, "quality-test")
     facts = jobs.silver_fact_orders(spark, sf001, root=root)
-    counts = spark.read.parquet(os.path.join(root, "quality", "fact_orders_rules"))
+    counts = spark.read.parquet(rule_counts_path(os.path.join(root, "fact_orders")))
     per_rule = {r.rule: r.n for r in counts.groupBy("rule").agg(F.sum("failed").alias("n")).collect()}
     expected = {r.rule: r.failed for r in jobs.order_quality_rule_counts(spark, sf001).collect()}
     assert per_rule == expected

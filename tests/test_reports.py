@@ -106,3 +106,11 @@ def test_reconciliation_lists_orders_whose_lines_disagree(spark):
     got = order_total_reconciliation(bronze.withColumn("feed", F.lit("history"))).collect()
     assert [(r.order_id, str(r.lines_total), str(r.difference)) for r in got] == [("off", "9.00", "1.00")]
     assert S.fact_orders(bronze).count() == 2
+
+
+def test_messages_that_are_not_text_are_never_late(spark):
+    from larder.plans.reports import late_order_arrivals
+    from tests.helpers import order, topic_df
+    body = b'{"timestamp": "2025-06-30T00:00:00Z", "note": "%s"}'  # made up for the test: one with a broken byte
+    late = late_order_arrivals(topic_df(spark, [body % b"ok", body % b"\xff", order(timestamp="2025-06-30T00:00:00Z")])).collect()
+    assert [r.late_messages for r in late] == [2]

@@ -7,9 +7,11 @@ import shutil
 import tempfile
 import time
 
+from pyspark.sql import functions as F
+
 from larder.plans import bronze as B, gold as G, silver as S
 from larder.streaming import live as Live, refresh as Ref
-from larder.streaming.metrics import RuleCountRecorder
+from larder.streaming.checked import stored_rule_counts
 from larder.streaming.sinks import run_until_idle
 from larder.streaming.sources import topic_file_stream
 from tests.helpers import order, rows, topic_df
@@ -131,19 +133,48 @@ def test_a_file_dated_long_before_the_newest_is_still_ingested_once(spark):
 
 def test_rule_counts_of_every_batch_are_stored_once(spark):
     root = tempfile.mkdtemp(prefix="rules-")
-    bronze, quality = os.path.join(root, "bronze"), os.path.join(root, "quality")
+    bronze = os.path.join(root, "bronze")
     for batch in range(6):
         _land(B.bronze_from_topic(topic_df(spark, [order(order_id=None), order(order_id=f"O{batch}")])), bronze)
-    before = spark.conf.get("spark.sql.streaming.numRecentProgressUpdates")
-    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "3")
+
+    def run(facts=("orders", "items"), files=1):
+        for query in Live.stream_bronze_to_silver(spark, bronze, os.path.join(root, "fo"), os.path.join(root, "fi"),
+                                                  os.path.join(root, "ck"), facts=facts, max_files_per_trigger=files):
+            run_until_idle(query)
+        counts = stored_rule_counts(spark, {"orders": (S.order_rules(), os.path.join(root, "fo")),
+                                            "lines": (S.order_line_rules(), os.path.join(root, "fi"))}).collect()
+        assert len(counts) == 18 and all(r.checked == 12 for r in counts)
+        assert {(r.dataset, r.rule): r.failed for r in counts if r.failed} == {("orders", "valid_order_id"): 6, ("lines", "order_id"): 6}
+        assert spark.read.parquet(os.path.join(root, "fo")).count() == spark.read.parquet(os.path.join(root, "fi")).count() == 6
+
+    run()  # two streams of one session at once
+    run()  # nothing new
+    for name in ("fact_orders", "fact_order_items"):  # as if killed after the last batch had stored its rows, before its commit
+        commits = os.path.join(root, "ck", name, "commits")
+        for file in (f for f in os.listdir(commits) if f.strip(".crc") == "5"):
+            os.remove(os.path.join(commits, file))
+    run()
+
+
+def test_a_stream_without_valid_rows_still_has_a_table(spark):
+    root = tempfile.mkdtemp(prefix="no-rows-")
+    _land(B.bronze_from_topic(topic_df(spark, [order(order_id=None)])), os.path.join(root, "bronze"))
+    query, = Live.stream_bronze_to_silver(spark, os.path.join(root, "bronze"), os.path.join(root, "fo"), "", os.path.join(root, "ck"), facts=("orders",))
+    run_until_idle(query)
+    assert spark.read.parquet(os.path.join(root, "fo")).select(*S.FACT_ORDER_COLUMNS).count() == 0
+
+
+def test_a_busy_month_is_written_by_more_than_one_task(spark):
+    root = tempfile.mkdtemp(prefix="busy-")
+    orders = topic_df(spark, [order()]).crossJoin(spark.range(200_000)).drop("id")
+    decoded = B.bronze_from_topic(orders).withColumn("order_id", F.uuid())
+    decoded.repartition(8).write.parquet(os.path.join(root, "bronze"))
+    before = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "2m")
     try:
-        for _ in range(2):  # the second run has nothing to read
-            with RuleCountRecorder(spark, quality) as recorder:
-                query, = Live.stream_bronze_to_silver(spark, bronze, os.path.join(root, "fo"), os.path.join(root, "fi"),
-                                                      os.path.join(root, "ck"), facts=("orders",), max_files_per_trigger=1)
-                run_until_idle(query)
-                recorder.wait(query)
+        query, = Live.stream_bronze_to_silver(spark, os.path.join(root, "bronze"), os.path.join(root, "fo"), "", os.path.join(root, "ck"), facts=("orders",))
+        run_until_idle(query)
     finally:
-        spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", before)
-    counts = spark.read.parquet(os.path.join(quality, "fact_orders_rules")).filter("failed > 0")
-    assert sorted(r.batch_id for r in counts.collect() if r.failed == 1) == list(range(6))
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", before)
+    facts = spark.read.parquet(os.path.join(root, "fo"))
+    assert facts.count() == 200_000 and len(facts.inputFiles()) > 4
