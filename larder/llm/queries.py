@@ -63,8 +63,8 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_document_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of a document that repeats a line kept elsewhere, with the place of that line."""
-    return lines.repeated_lines(_table(spark, folder, "documents"))
+    """Every document's text without lines that are kept elsewhere, and where each of these is kept."""
+    return lines.strip_repeated_lines(_table(spark, folder, "documents")).select("doc_id", "text", "removed")
 
 
 def largest_embedding_products(spark: SparkSession, folder: str) -> DataFrame:
