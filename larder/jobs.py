@@ -338,6 +338,10 @@ def rating_by_order_type(spark: SparkSession, source_dir: str) -> DataFrame:
     return An.rating_by_order_type(_rated_reviews(spark, source_dir), _fact_orders(spark, source_dir))
 
 
+def delivery_rating_gap(spark: SparkSession, source_dir: str) -> DataFrame:
+    return An.delivery_rating_gap(_rated_reviews(spark, source_dir), _fact_orders(spark, source_dir))
+
+
 def restaurant_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
     return An.restaurant_scorecard(_dim_restaurants(spark, source_dir), _fact_orders(spark, source_dir),
                                    _rated_reviews(spark, source_dir))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, functions as F
 from larder.functions.money import half_up_mean, mean_of_ints_half_up
 from larder.functions.reviews import ISSUES
 from larder.plans.dashboards import date_range_filter
+from larder.plans.gold import ORDER_TYPES
 from larder.plans.reviews import review_stats
 
 # Log2 of the register count of the distinct-count sketches (2^14 registers, ~0.8% error).
@@ -27,6 +28,26 @@ def rating_by_order_type(reviews: DataFrame, fact_orders: DataFrame) -> DataFram
     return agg.select("order_type", "reviews", mean_of_ints_half_up("_s", "_n").alias("avg_rating"))
 
 
+def delivery_rating_gap(reviews: DataFrame, fact_orders: DataFrame) -> DataFrame:
+    """Per restaurant and month of order, how delivery orders rate against dine-in and takeaway orders.
+
+    Reviews match the different (restaurant, month, delivery or not) of their order's rows
+    and count once under each.  The gap is that of the rounded means.
+    """
+    orders = fact_orders.filter(F.col("order_type").isin(*ORDER_TYPES)).select(
+        "order_id", "restaurant_id", F.to_date(F.trunc("order_date", "month")).alias("month"),
+        (F.col("order_type") == "delivery").alias("delivered")).distinct()
+    matched = reviews.select("order_id", "rating").join(orders, "order_id")
+    side = lambda delivered: F.when(F.col("delivered") == delivered, F.col("rating"))
+    sums = matched.groupBy("restaurant_id", "month").agg(*[
+        agg(side(delivered)).alias(f"{name}_{part}") for name, delivered in (("delivery", True), ("other", False))
+        for part, agg in (("reviews", F.count), ("sum", F.sum))])
+    rating = lambda name: mean_of_ints_half_up(f"{name}_sum", f"{name}_reviews", 12)
+    return sums.select("restaurant_id", "month", "delivery_reviews", rating("delivery").alias("delivery_rating"),
+                       "other_reviews", rating("other").alias("other_rating"),
+                       (rating("delivery") - rating("other")).cast("decimal(13,2)").alias("rating_gap"))
+
+
 def restaurant_scorecard(restaurants: DataFrame, fact_orders: DataFrame, reviews: DataFrame) -> DataFrame:
     """Sales and review health side by side, one row per dimension restaurant."""
     sales = fact_orders.groupBy("restaurant_id").agg(

@@ -58,6 +58,7 @@ QUERY_NEEDS = {
     "ingest_order_events": ["bronze_orders"],
     "stream_orders_to_silver": ["fact_orders_all"],
     "live_hourly_revenue": ["fact_orders_all"],
+    "delivery_rating_gap": ["valid_reviews", "silver_fact_orders"],
     "build_lakehouse": ["silver_fact_orders", "silver_fact_order_items", "valid_reviews", "dim_customers", "dim_menu_items"],
     "stream_rule_counts": ["order_line_columns"],
     "menu_price_history": ["price_periods"],
