@@ -264,7 +264,8 @@ def review_volume(spark: SparkSession, source_dir: str, grain: str = "day",
 
 
 def restaurant_rating(spark: SparkSession, source_dir: str, restaurant_name: str | None = None) -> DataFrame:
-    return Dash.restaurant_rating(_restaurant_reviews(spark, source_dir), restaurant_name)
+    reviews = R.restaurant_reviews(_rated_reviews(spark, source_dir), _dim_restaurants(spark, source_dir))
+    return Dash.restaurant_rating(reviews, restaurant_name)
 
 
 def sentiment_counts(spark: SparkSession, source_dir: str, restaurant_name: str | None = None) -> DataFrame:

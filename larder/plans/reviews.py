@@ -61,7 +61,10 @@ def review_stats(fact: DataFrame, key: str) -> DataFrame:
 
 
 def restaurant_reviews(fact: DataFrame, restaurants: DataFrame) -> DataFrame:
-    """Gold restaurant review summary: one row per dimension restaurant, zeros when unreviewed."""
+    """Gold restaurant review summary: one row per dimension restaurant, zeros when unreviewed.
+
+    Reviews that aren't classified give no sentiment counts.
+    """
     stats = review_stats(fact, "restaurant_id")
     counts = ["total_reviews", "rating_5_count", "rating_4_count", "rating_3_count",
               "rating_2_count", "rating_1_count", "sentiment_positive_count",
@@ -72,5 +75,5 @@ def restaurant_reviews(fact: DataFrame, restaurants: DataFrame) -> DataFrame:
         "restaurant_id", "restaurant_name", "city",
         F.coalesce("total_reviews", F.lit(0)).cast("long").alias("total_reviews"),
         F.coalesce("avg_rating", F.lit(0)).cast("decimal(3,2)").alias("avg_rating"),
-        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts[1:]],
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts[1:] if c in stats.columns],
     )

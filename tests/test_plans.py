@@ -98,3 +98,7 @@ def test_refresh_reads_only_touched_month_partitions_and_dates(spark, sf001):
     assert "PartitionFilters: [isnotnull(order_month" in scan and "2025-03-01" in scan
     pushed = scan.split("PushedFilters: [")[1].split("]")[0]
     assert "order_date" in pushed and "2025-03-14" in pushed
+
+
+def test_ratings_need_no_classification(spark, sf001):
+    assert "regexp" not in _plan(jobs.restaurant_rating(spark, sf001)).lower()
