@@ -71,10 +71,11 @@ def test_recent_feed_is_newest_first_per_sentiment(spark, sf001):
 
 
 def test_restaurant_name_filter(spark, sf001):
-    some = jobs.dim_restaurants(spark, sf001).first()["name"]
+    names = {r.restaurant_id: r.name for r in jobs.dim_restaurants(spark, sf001).collect()}
+    reviewed = [names.get(r.restaurant_id) for r in jobs._rated_reviews(spark, sf001).collect()]
+    some = max(set(names.values()), key=reviewed.count)
     scoped = jobs.rating_distribution(spark, sf001, restaurant_name=some).collect()
-    total = jobs.rating_distribution(spark, sf001).collect()
-    assert sum(r.reviews for r in scoped) <= sum(r.reviews for r in total)
+    assert 0 < sum(r.reviews for r in scoped) == reviewed.count(some) < len(reviewed)
     weekly = jobs.review_volume(spark, sf001, grain="week").collect()
     assert all(r.period_start.weekday() == 0 for r in weekly)
 

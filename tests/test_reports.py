@@ -24,7 +24,8 @@ def test_date_range_filters_match_a_brute_force_filter(spark, sf001):
     assert {r.order_type: r.orders for r in got} == {r.order_type: r.n for r in brute}
     kpis = Dash.sales_kpis(facts, start, end).first()
     assert kpis.total_orders == scoped.select("order_id").distinct().count()
-    assert kpis.active_customers <= kpis.unique_customers
+    last = facts.groupBy("customer_id").agg(F.max("order_date").alias("last")).filter(F.col("last").between(start, end)).count()
+    assert 0 < kpis.active_customers == last < kpis.unique_customers == scoped.select("customer_id").distinct().count()
     only_start = Dash.orders_by_weekday(facts, start=start).collect()
     assert sum(r.orders for r in only_start) >= sum(r.orders for r in Dash.orders_by_weekday(facts, start, end).collect())
     assert Dash.sales_kpis(facts, dt.date(1990, 1, 1), dt.date(1990, 1, 2)).first().avg_order_value is None
