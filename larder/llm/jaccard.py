@@ -8,13 +8,15 @@ so only groups that pass this bound are opened and compared member by member.
 Which documents and groups meet at all is settled by blocks of tokens: the range
 of hash values is cut into so many blocks that two sets which are similar enough
 must agree on one whole block that isn't empty.  A passage that many documents
-share doesn't fill whole blocks, so it brings few of them together.
+share doesn't fill whole blocks, so it brings few of them together.  Large sets
+agree on many blocks, so a fixed part of theirs is enough: two that are similar
+enough miss each other with a chance below ``MISSED``.
 """
 
 from __future__ import annotations
 
 from itertools import count
-from math import ceil, exp, sqrt
+from math import ceil, exp, log, log1p, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,8 @@ from larder.llm.shingles import mix, shingle_set
 from larder.llm.storage import Workspace
 
 GROUP_TOKENS = 30_000
+#: Highest chance that two large sets which are similar enough share no key.
+MISSED = 1e-12
 #: Components of more documents than this form groups of their own.
 LARGE_COMPONENT = 100
 
@@ -44,6 +48,16 @@ def spare_blocks(low: int, differ: int) -> int:
     return ceil(empty + 4 * sqrt(empty) + 1) if differ else 0
 
 
+def enough_blocks(low: int, differ: int, blocks: int, percent: int) -> int:
+    """How many of the blocks to use so that similar sets of ``low`` tokens or more share a full one, but for ``MISSED``.
+
+    Tokens are hashes, so those that differ, at most ``differ``, fall on the blocks at random.
+    """
+    shared, other = 2 * low * percent / (100 + percent), 1 - 1 / blocks
+    equal = other**differ * (1 - other**shared)
+    return min(blocks, ceil(log(MISSED) / log1p(-equal))) if equal < 1 else blocks
+
+
 def block_keys(tokens: np.ndarray, percent: int) -> np.ndarray:
     """Keys of a sorted token set; any two sets at or over ``percent`` similarity share at least one.
 
@@ -51,9 +65,11 @@ def block_keys(tokens: np.ndarray, percent: int) -> np.ndarray:
     (x + y)(100 - percent)/(100 + percent) tokens.  With more blocks than that,
     some blocks are equal.  Each set is cut for its own size class and for those
     in which a larger partner may lie.  Empty blocks count only where a set has
-    more of them than the spare blocks make up for.
+    more of them than the spare blocks make up for.  Of large sets only the first
+    ``enough_blocks`` are used.
     """
     size, keys = len(tokens), []
+    total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(tokens))))
     for label, (low, high) in enumerate(size_classes(percent)):
         if not size or low * percent > size * 100:
             break
@@ -62,14 +78,14 @@ def block_keys(tokens: np.ndarray, percent: int) -> np.ndarray:
         differ = 2 * high * (100 - percent) // (100 + percent)
         spare = spare_blocks(low, differ)
         blocks = differ + 1 + spare
+        used = enough_blocks(low, differ, blocks, percent)
         block = ((tokens >> np.uint64(32)) * np.uint64(blocks)) >> np.uint64(32)
-        ends = np.searchsorted(block, np.arange(blocks + 1, dtype=np.uint64))
-        total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(tokens))))
+        ends = np.searchsorted(block, np.arange(used + 1, dtype=np.uint64))
         sums = total[ends[1:]] - total[ends[:-1]]
         full = ends[1:] > ends[:-1]
-        names = np.arange(blocks, dtype=np.uint64) + np.uint64(label << 40)
+        names = np.arange(used, dtype=np.uint64) + np.uint64(label << 40)
         found = mix(sums + mix(names))
-        keys.append(found if np.count_nonzero(~full) > spare else found[full])
+        keys.append(found if used == blocks and np.count_nonzero(~full) > spare else found[full])
     return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
 
 
