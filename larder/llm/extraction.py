@@ -20,7 +20,7 @@ BLOCKS = frozenset(
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose text isn't shown as text of the page.
-HIDDEN = frozenset("script style title template noscript textarea select option button iframe object svg math canvas audio video".split())
+HIDDEN = frozenset("script style title template noscript textarea select option button iframe object svg annotation annotation-xml canvas audio video".split())
 #: Elements that a new one of the listed kinds ends.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "tbody": {"tbody", "thead"}, "tfoot": {"tbody", "thead"}, "option": {"option"}}
 #: Elements inside which those stay open.
@@ -33,14 +33,24 @@ class PageTree(HTMLParser):
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.parents, self.features, self.labels = [-1], [["root"]], [False]
+        self.parents, self.features, self.labels = [-1], [["tag body"]], [False]
         self.blocks: list[tuple[int, str]] = []
         self._open, self._counts, self._text, self._linked, self._sizes = [("", 0)], Counter(), [], 0, [[0, 0]]
         self._hidden = self._links = 0
+        self._cell: tuple[list[str], str | None] = [], None  # features and label of the table cell begun last
         self.feed(html)
         self.close()
         self._end_block()
-        for features, (size, linked) in zip(self.features, self._sizes, strict=True):
+        held, marked = [0] * len(self.parents), any(f[0] in ("tag article", "tag main") for f in self.features)
+        for node, features in enumerate(self.features):
+            if node and features[0] in ("tag p", "tag div"):
+                held[self.parents[node]] += self._sizes[node][0] - self._sizes[node][1]
+        for features, prose, (size, linked) in zip(self.features, held, self._sizes, strict=True):
+            if not marked:
+                features.append(f"{features[0]} of page without article")
+            if prose:
+                features.append(f"paragraphs {'short' if prose < 80 else 'long'}")
+                features.append(f"{features[-2]} paragraphs")
             if size:
                 features.append("text short" if size < 25 else "text medium" if size < 250 else "text long")
                 features.append(f"links {min(4 * linked // size, 3)}")
@@ -56,8 +66,8 @@ class PageTree(HTMLParser):
 
     def _pop(self, count: int):
         for _ in range(count):
-            tag, _ = self._open[-1]
-            if tag in BLOCKS:
+            tag, node = self._open[-1]
+            if tag in BLOCKS or node != self._open[-2][1]:
                 self._end_block()
             self._open.pop()
             self._counts[tag] -= 1
@@ -75,9 +85,31 @@ class PageTree(HTMLParser):
             if tag in stop:
                 return
 
+    def _add(self, parent: int, features: list[str], label: str | None = None) -> int:
+        self.parents.append(parent)
+        self.features.append(features)
+        self.labels.append(self.labels[parent] if label is None else label == "main")
+        self._sizes.append([0, 0])
+        return len(self.parents) - 1
+
+    def _split_row(self):
+        """Make the open table cell an element of its own, since it holds blocks; other cells are text of their row."""
+        for at in range(len(self._open) - 1, 0, -1):
+            tag, node = self._open[at]
+            if tag in ("td", "th") and node == self._open[at - 1][1]:
+                cell = self._add(node, *self._cell)
+                self._open[at:] = [(inner, cell) for inner, _ in self._open[at:]]
+            if tag in BLOCKS or tag in ("td", "th"):
+                return
+
     def handle_starttag(self, tag, attrs):
+        names = dict(attrs)
+        words = {f"name {w.lower().removesuffix('s')}" for w in _WORD.findall(" ".join(names.get(k) or "" for k in ("class", "id", "role", "itemprop")))}
         if tag in ("br", "td", "th", "img"):
             self._text.append(" ")
+        if tag in ("td", "th"):
+            self._close({"td", "th"}, SCOPES - {"td"})
+            self._cell = [f"tag {tag}", *words], names.get("data-label")
         if tag in BLOCKS:
             while self._hidden and self._open[-1][0] in ("title", "textarea", "select", "option", "button"):
                 self._pop(1)
@@ -85,18 +117,16 @@ class PageTree(HTMLParser):
                 self._close({"p"}, SCOPES)
                 self._close(ENDS.get(tag, ()), SCOPES)
             self._end_block()
+            if not self._hidden:
+                self._split_row()
         if tag in VOID:
             return
         node = self._open[-1][1]
-        if tag in BLOCKS and not self._hidden:
-            names = dict(attrs)
-            words = _WORD.findall(" ".join(names.get(k) or "" for k in ("class", "id", "role", "itemprop")))
-            self.parents.append(node)
-            self.features.append([f"tag {tag}", *{f"name {w.lower().removesuffix('s')}" for w in words}])
-            label = names.get("data-label")
-            self.labels.append(self.labels[node] if label is None else label == "main")
-            self._sizes.append([0, 0])
-            node = len(self.parents) - 1
+        if tag in ("html", "body"):  # every page has these, written or not
+            self.features[0] += words
+            self.labels[0] |= names.get("data-label") == "main"
+        elif tag in BLOCKS and not self._hidden:
+            node = self._add(node, [f"tag {tag}", *words], names.get("data-label"))
         self._open.append((tag, node))
         self._counts[tag] += 1
         self._hidden += tag in HIDDEN

@@ -87,8 +87,30 @@ class _Writer:
         blocks = [title] * (draw.random() < 0.85) + [self.block() for _ in range(draw.choice([1, 2, 5, 12]))]
         if draw.random() < 0.3:
             blocks.insert(draw.randint(1, len(blocks)), self.other(draw.choice(["prose", "links", "replies"])))
-        parts = [*around("links", "prose", "fields"), _element(draw.choice(MAIN), "".join(blocks), "main"), *around("replies", "prose", "links", "fields")]
-        inner = "".join(parts)
+        if draw.random() < 0.15:  # paragraphs that aren't marked as such
+            blocks = [block.replace("<p>", "<div>").replace("</p>", "</div>") for block in blocks]
+        before, after = around("links", "prose", "fields"), around("replies", "prose", "links", "fields")
+        layout = draw.random()
+        if layout < 0.25:  # no element of its own holds the text
+            inner = "".join([*before, *blocks, *after])
+            if draw.random() < 0.5:
+                inner = _element(draw.choice(["div class=container", "div class=wrapper", "div id=page", "center", "div"]), inner)
+            return f'<html><body data-label="main">{inner}</body></html>'
+        if layout < 0.45:  # columns, of a grid or of a table
+            column, row, grid = draw.choice([("div class=col", "div class=row", "div class=container"), ("div class=column", "div class=grid", "div"), ("td", "tr", "table"), ("td", "tr", "table")])
+            cells = [_element(column, "".join(blocks), "main")]
+            cells.insert(draw.randint(0, 1), _element(column, self.other(draw.choice(["links", "prose"])), "other"))
+            rows = [_element(row, "".join(cells))]
+            if column == "td":
+                if draw.random() < 0.6:  # links and notes that stand in cells of their own
+                    cells = [_element("td", " ".join(self.link() for _ in range(draw.randint(1, 6)))), _element("td", "".join(blocks), "main")]
+                    rows = [_element(row, "".join(cells))]
+                rows.insert(0, _element(row, _element("td", " ".join(self.link() for _ in range(draw.randint(1, 6))))))
+                rows.append(_element(row, _element("td", self.words(2, 8))))
+            middle = _element(grid, "".join(rows))
+        else:
+            middle = _element(draw.choice(MAIN), "".join(blocks), "main")
+        inner = "".join([*before, middle, *after])
         return f"<html><body>{_element(draw.choice(['div class=wrapper', 'div id=page', 'div']), inner) if draw.random() < 0.4 else inner}</body></html>"
 
 

@@ -26,6 +26,34 @@ def test_article_without_its_surroundings():
     ]
 
 
+FIRST = "The town opened its new bridge on Monday after three years of work by local builders."
+SECOND = "Many people came to see it, and the mayor spoke for a long time about the river and its floods."
+ARTICLE = f"<h1>A new bridge</h1><p>{FIRST}</p><p>{SECOND}</p>"
+LINKS = "<ul><li><a href=/>Home</a><li><a href=/a>News</a></ul>"
+# Invented pages on which no article element holds the text.
+LAYOUTS = {
+    "body": f"<body><div id=header>{LINKS}</div>{ARTICLE}<div id=footer>&copy; 2024 Somebody</div></body>",
+    "grid": f'<div id=header>{LINKS}</div><div class=container><div class=row><div class="col-md-8">{ARTICLE}</div>'
+            f'<div class="col-md-4"><div class=sidebar>{LINKS}</div></div></div></div><div id=footer>&copy; 2024 Somebody</div>',
+    "table": "<table><tr><td colspan=2><a href=/>Home</a> <a href=/b>News</a></td></tr><tr><td><a href=/a>One</a><br><a href=/b>Two</a></td>"
+             f"<td>{ARTICLE}</td></tr><tr><td colspan=2>&copy; 2024 Somebody</td></tr></table>",
+}
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_pages_without_an_article_element(layout):
+    assert default_model().main_text(LAYOUTS[layout]).split("\n\n") == ["A new bridge", FIRST, SECOND]
+
+
+def test_a_page_of_one_paragraph():
+    assert default_model().main_text(f"<p>{FIRST}</p>") == FIRST
+
+
+def test_formulas_stay_in_their_sentence():
+    formula = "<math><mi>x</mi><mo>=</mo><mn>2</mn><annotation encoding=tex>x=2</annotation></math>"
+    assert default_model().main_text(f"<article><p>We know that {formula} holds, as was said.</p></article>") == "We know that x=2 holds, as was said."
+
+
 def test_marginals_equal_the_sum_over_all_labellings():
     model = default_model()
     page = PageTree("<body><article class=post><h1>Some title</h1><p>Text of it.</p></article><footer>End<ul><li><a>x</a></ul></footer></body>")
