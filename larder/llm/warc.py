@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import gzip
 import hashlib
 import io
 import json
+import re
 import zlib
 
 import pyarrow as pa
@@ -20,7 +22,11 @@ _END = b"\r\n"
 
 
 def _open(path: str, mode: str):
-    """A stream on any store that pyarrow knows by its URI; plain paths are local or mounted folders."""
+    """A stream on any store that pyarrow knows by its URI; plain paths are local or mounted folders.
+
+    The names that Hadoop gives to S3 are understood; its region and credentials come from the environment.
+    """
+    path = re.sub("^s3[an]://", "s3://", path)
     store, name = fs.FileSystem.from_uri(path) if "://" in path or path.startswith("file:") else (fs.LocalFileSystem(), path)
     if mode == "r":
         return store.open_input_file(name)
@@ -28,6 +34,12 @@ def _open(path: str, mode: str):
     return store.open_output_stream(name, compression=None)
 
 
+def _full_path(spark, folder: str) -> str:
+    """``folder`` with the name of its store: a plain path lies on Spark's default one, which tasks can't know."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
+
+
 def record_bytes(headers: dict[str, str | None], block: bytes) -> bytes:
     """One WARC/1.1 record; headers without a value are left out."""
     lines = [f"{k}: {' '.join(v.split())}" for k, v in headers.items() if v is not None]
@@ -63,9 +75,12 @@ def write_archives(pages: DataFrame, folder: str, page_id: str = "page_id", url:
     """Write each page as a response record, many to one gzip stream, as simple crawlers do.
 
     Returns (archive, position, page_id, payload_digest, payload_bytes).  An
-    archive is closed once it holds ``archive_bytes``.  A task that runs again
+    archive is closed once it holds ``archive_bytes``.  All records are dated with
+    the time of this call, since pages don't say when they were fetched.  A task that runs again
     writes files of its own; only those of the attempt that counted are listed.
     """
+    date = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+
     def write(batches):
         context, archive, out, held, number, position = TaskContext.get(), None, None, 0, 0, 0
         for batch in batches:
@@ -78,7 +93,7 @@ def write_archives(pages: DataFrame, folder: str, page_id: str = "page_id", url:
                 payload = payload or b""
                 digest = hashlib.sha1(payload).hexdigest()
                 headers = {
-                    "WARC-Type": "response", "WARC-Record-ID": f"<{PAGE_ID}{page}>", "WARC-Target-URI": link,
+                    "WARC-Type": "response", "WARC-Record-ID": f"<{PAGE_ID}{page}>", "WARC-Date": date, "WARC-Target-URI": link,
                     "WARC-Payload-Digest": f"sha1:{digest}", "Content-Type": "application/http; msgtype=response",
                 }
                 out.write(record_bytes(headers, response_block(payload)))
@@ -227,6 +242,7 @@ def archive_pages(pages: DataFrame, page_id: str = "page_id", url: str = "url",
     target URI, and every row gets a record of its own, also where rows repeat.
     """
     work = Workspace(pages.sparkSession, "archives")
-    written = work.keep(write_archives(pages, work.folder("crawl"), page_id, url, html), "records")
+    folder = lambda name: _full_path(pages.sparkSession, work.folder(name))
+    written = work.keep(write_archives(pages, folder("crawl"), page_id, url, html), "records")
     revisits = repeated_payloads(written, least_bytes)
-    return work.keep(normalise_archives(written, work.folder("archives"), revisits), "index")
+    return work.keep(normalise_archives(written, folder("archives"), revisits), "index")

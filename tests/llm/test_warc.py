@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import gzip
 import hashlib
@@ -27,6 +28,7 @@ def test_pages_come_back_from_the_archives(spark):
         r, payload = found[f"<urn:page:{page}>"], (html or "").encode()
         assert r.headers["warc-payload-digest"] == "sha1:" + hashlib.sha1(payload).hexdigest()
         assert int(r.headers["http:content-length"]) == len(payload)
+        assert dt.datetime.strptime(r.headers["warc-date"], "%Y-%m-%dT%H:%M:%SZ")
         assert r.record_type == ("revisit" if page in refers else "response")
         assert bytes(r.payload) == (b"" if page in refers else payload)
         assert r.headers.get("warc-refers-to") == (f"<urn:page:{refers[page]}>" if page in refers else None)
