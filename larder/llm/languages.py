@@ -21,7 +21,10 @@ def _letters() -> np.ndarray:
 
 
 def letter_grams(text: str, width: int) -> np.ndarray:
-    """Hashes of all runs of ``width`` characters, after reducing what lies between letters to one space."""
+    """Hashes of all runs of ``width`` characters, after reducing what lies between letters to one space.
+
+    A text with fewer characters is filled up with spaces, so that any letter gives a run.
+    """
     found = []
     for at in range(0, len(text), _BLOCK):
         chars = np.frombuffer(f" {text[at : at + _BLOCK + width - 1].lower()} ".encode("utf-32-le", "replace"), np.uint32)
@@ -30,7 +33,8 @@ def letter_grams(text: str, width: int) -> np.ndarray:
         keep[1:] |= letter[:-1]
         keep[0] = True
         chars = np.where(letter, chars, 32)[keep].astype(np.uint64)
-        if letter.any() and len(chars) >= width:
+        if letter.any():
+            chars = np.append(chars, np.full(max(0, width - len(chars)), 32, np.uint64))
             grams = chars[: len(chars) - width + 1]
             for k in range(1, width):
                 grams = grams * np.uint64(0x110000) + chars[k : len(chars) - width + 1 + k]
@@ -114,10 +118,9 @@ def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang", sampl
     rates = counts.groupBy("lang").agg(F.sum("count").alias("total"))
     counts = counts.join(F.broadcast(rates), "lang").withColumn("rate", F.col("count") / F.col("total"))  # one row a language
     counts = counts.withColumn("most", F.max("rate").over(Window.partitionBy("gram"))).filter(F.col("rate") >= strays * F.col("most"))
-    found = {}
-    for language in sizes:
-        rows = counts.filter(F.col("lang") == language).orderBy(F.desc("count"), "gram").select("gram").limit(grams).toPandas()
-        found[language] = rows["gram"].to_numpy(np.int64).view(np.uint64)
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "gram"))
+    rows = counts.withColumn("place", place).filter(F.col("place") <= grams).select("lang", "gram").toPandas()
+    found = {language: rows["gram"][rows["lang"] == language].to_numpy(np.int64).view(np.uint64) for language in sizes}
     return LanguageFilters(found, width)
 
 

@@ -21,13 +21,14 @@ def text(rng, lang, words):
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(1)
     rows = [(k, text(rng, lang, rng.randint(3, 60)), lang, "clash") for k, lang in enumerate(rng.choices(list(SYLLABLES), k=400))]
-    odd = [(1000, None, "xa", ""), (1001, "", None, ""), (1002, "12 !? 34", None, ""), (1003, text(rng, "xb", 90_000), None, "")]
+    odd = [(1000, None, "xa", ""), (1001, "", None, ""), (1002, "12 !? 34", None, ""), (1003, text(rng, "xb", 90_000), None, ""), (1004, "A", None, ""), (1005, "1 a 2", None, "")]
     docs = spark.createDataFrame(rows + odd, "doc_id long, text string, lang string, score string")
     found = identify_languages(docs.withColumn("held", held_out()), fit_languages(docs.filter(~held_out()))).collect()
     assert len(found) == len(rows) + len(odd) and all(0 <= r.score <= 1 for r in found)
     unseen = [r for r in found if r.held and r.doc_id < 1000]
     assert np.mean([r.lang_pred == r.lang for r in unseen]) > 0.98
-    assert {r.doc_id: r.lang_pred for r in found if r.doc_id >= 1000} == {1000: "und", 1001: "und", 1002: "und", 1003: "xb"}
+    assert {r.lang_pred for r in found if r.doc_id >= 1004} <= {"xa", "xb"}
+    assert {r.doc_id: r.lang_pred for r in found if 1000 <= r.doc_id < 1004} == {1000: "und", 1001: "und", 1002: "und", 1003: "xb"}
     untaught = identify_languages(docs, fit_languages(docs.limit(0)))
     assert {r.lang_pred for r in untaught.collect()} == {"und"}
 
