@@ -22,7 +22,7 @@ from larder.functions.reviews import review_prompt
 from larder.lakehouse import PROFILE_AS_OF, Lakehouse
 from larder.operators.classify import classify_reviews
 from larder.plans import analytics as An, baskets as Bask, bronze as B, customers as Cust, dashboards as Dash
-from larder.plans import dimensions as D, gold as G, menu as Menu, prepare as P, reports as Rep, reviews as R, runlog as RunLog, silver as S
+from larder.plans import demand as Demand, dimensions as D, gold as G, identities as Ident, menu as Menu, prepare as P, reports as Rep, reviews as R, runlog as RunLog, silver as S
 from larder.schemas import CUSTOMER_CHANGES, ORDER_HISTORY, REVIEWS
 from larder.session import ensure_utc, run_folder
 from larder.sources import csv as Csv
@@ -404,6 +404,17 @@ def customer_churn_scores(spark: SparkSession, source_dir: str, cutoff: dt.date
     return Cust.customer_churn_scores(stored(spark, orders, "fact_orders"), cutoff)
 
 
+def customer_identities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The person behind each customer account, by shared emails and phones."""
+    return Ident.customer_identities(_dim_customers(spark, source_dir), lambda table, name: stored(spark, table, name))
+
+
+def restaurant_demand_forecast(spark: SparkSession, source_dir: str, cutoff: dt.date = dt.date(2025, 9, 1)) -> DataFrame:
+    """Expected orders per restaurant and day for the four weeks from ``cutoff``, beside what happened."""
+    daily = stored(spark, Demand.daily_orders(_fact_orders(spark, source_dir)), "daily_orders")
+    return Demand.restaurant_demand_forecast(daily, cutoff)
+
+
 # ---- the menu over time ---------------------------------------------------------------
 
 # End of the order data, up to which the effect of a price change can be seen.

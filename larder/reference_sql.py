@@ -68,6 +68,7 @@ QUERY_NEEDS = {
     "dishes_bought_together": ["silver_fact_order_items"],
     "dish_review_mentions": ["valid_reviews", "silver_fact_order_items"],
     "active_customers_rolling": ["silver_fact_orders"],
+    "customer_identities": ["dim_customers"],
     "customer_cdc_stream": ["dim_customers"],
     "refresh_sales_summary_incremental": ["gold_sales_summary"],
     "customer_cohort_retention": ["silver_fact_orders"],

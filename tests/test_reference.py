@@ -22,14 +22,15 @@ CHECKED = [
     "restaurant_hourly_load",
     "build_lakehouse", "stream_rule_counts", "menu_price_history", "menu_price_compliance", "ingredient_demand",
     "price_change_effect", "dishes_bought_together", "dish_review_mentions", "active_customers_rolling",
-    "delivery_rating_gap",
+    "delivery_rating_gap", "customer_identities",
 ]
 ODD_CHECKED = ["bronze_orders", "silver_fact_orders", "silver_fact_order_items", "dim_customers",
                "dim_menu_items", "gold_sales_summary", "gold_customer_360", "rejected_orders",
                "deduplicate_orders", "csv_export_roundtrip", "run_log_planning", "flow_latest_status",
                "order_stream_dedup", "customer_cdc_stream", "build_lakehouse", "stream_rule_counts",
                "menu_price_history", "menu_price_compliance", "ingredient_demand", "price_change_effect",
-               "dishes_bought_together", "dish_review_mentions", "active_customers_rolling", "delivery_rating_gap"]
+               "dishes_bought_together", "dish_review_mentions", "active_customers_rolling", "delivery_rating_gap",
+               "customer_identities"]
 
 
 @pytest.mark.parametrize("name", CHECKED)
