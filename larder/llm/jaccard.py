@@ -22,9 +22,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from larder.llm.components import connected_components
 from larder.llm.shingles import mix, shingle_set
 from larder.llm.storage import Workspace
+from larder.operators.components import connected_components
 
 GROUP_TOKENS = 30_000
 #: Highest chance that two large sets which are similar enough share no key.
@@ -167,12 +167,12 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     firsts = blocks.filter("doc <> first").groupBy("doc", "first").agg(F.count("*").alias("shared"))
     nearest = firsts.groupBy(F.col("doc").alias("src")).agg(F.max(F.struct("shared", "first")).alias("most"))
     stars = verified(nearest.select("src", F.col("most.first").alias("dst")), "stars")
-    groups = connected_components(stars, work)
+    groups = connected_components(stars, work.keep)
     matrix = _token_groups(blocks, tokens, groups, work)
     more = work.keep(_open_groups(tokens, matrix, percent, work), "more")
 
     links = stars.unionByName(more).unionByName(copies.select(F.col("doc").alias("src"), F.col("leader").alias("dst")))
-    found = connected_components(links, work)
+    found = connected_components(links, work.keep)
     return sets.join(found.withColumnRenamed("node", "doc"), "doc", "left").select(
         F.col("doc").alias(doc_id), F.col("size").alias("n_shingles"), F.coalesce("component", "doc").alias("component_id")
     )
