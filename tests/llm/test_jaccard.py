@@ -87,3 +87,23 @@ def test_long_text_is_cut_without_changing_words():
     hashes = word_hashes(text)
     assert len(hashes) == 120_000 and len(np.unique(hashes)) == 2
     assert (hashes[:2] == word_hashes(b"alpha\tBETA")).all()
+
+
+def test_frequent_tokens_alone_bring_few_sets_together():
+    """Unrelated sets, a tenth of each from a few frequent tokens."""
+    rng = np.random.default_rng(3)
+    frequent = rng.integers(0, 2**64, 60, dtype=np.uint64)
+    sets = [np.unique(np.concatenate((rng.choice(frequent, 20, replace=False), rng.integers(0, 2**64, 180, dtype=np.uint64)))) for _ in range(200)]
+    keys = np.concatenate([np.unique(block_keys(tokens, 80)) for tokens in sets])
+    meeting = np.unique(keys, return_counts=True)[1]
+    assert np.sum(meeting * (meeting - 1) // 2) < 200
+
+
+@pytest.mark.parametrize("percent", [60, 80, 90])
+def test_sets_that_are_just_similar_enough_share_a_key(percent):
+    rng = np.random.default_rng(11)
+    for size in [16, 17, 20, 21, 33, 50, 90, 200, 700]:
+        for _ in range(200):
+            only = size * (100 - percent) // (100 + percent)
+            pool = rng.integers(0, 2**64, size + only, dtype=np.uint64)
+            assert len(np.intersect1d(block_keys(np.sort(pool[:size]), percent), block_keys(np.sort(pool[only:]), percent)))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from larder.llm.languages import fit_languages, held_out, identify_languages
@@ -33,6 +34,17 @@ def test_languages_of_held_out_texts(spark):
     assert {r.lang_pred for r in untaught.collect()} == {"und"}
 
 
+def test_few_texts_at_once_are_sent_to_python(spark):
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "10000")
+    docs = spark.range(3000).selectExpr("id as doc_id", "'kato mire' as text", "'xa' as lang").coalesce(1)
+    told = identify_languages(docs, fit_languages(docs))
+    sizes = told.select("score").mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"rows": [b.num_rows]}) for b in batches), "rows long")
+    assert max(r.rows for r in sizes.collect()) <= 1000
+    spark.conf.set(name, before)
+
+
 def test_licence_lines_are_found_among_ordinary_ones(spark):
     rng = random.Random(2)
     classifier = LicenceClassifier().fit([text(rng, lang, rng.randint(3, 60)) for lang in SYLLABLES for _ in range(300)])
