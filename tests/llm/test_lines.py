@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 
-from larder.llm.lines import drop_repeated_lines, repeated_lines, strip_repeated_lines
+from larder.llm.lines import differing_part, drop_repeated_lines, repeated_lines, strip_repeated_lines
 
 SCHEMA = "doc_id long, text string, line string, kept int"
 
@@ -100,6 +100,17 @@ def test_nine_tenths_of_one_letter_edits_are_found_at_every_length(spark, sf001)
     assert len(shares) == 5 and min(shares.values()) >= 0.9, shares
 
 
+def test_only_the_differing_part_of_two_lines_is_compared(spark):
+    pairs = [("a b c d", "a x c d"), ("a b", "a b b"), ("a b a b", "a b"), ("one", "two three"), ("same", "same"), ("a bc d", "a b c d")]
+    rng = random.Random(3)
+    some = lambda: " ".join(rng.choices(["a", "b", "ab", "ba"], k=rng.randint(1, 7)))
+    pairs += [(some(), some()) for _ in range(300)]
+    table = spark.createDataFrame(pairs, "a string, b string").withColumn("part", differing_part("a", "b"))
+    found = table.selectExpr("part.a", "part.b", "levenshtein(a, b) as whole", "levenshtein(part.a, part.b) as cut").collect()
+    assert [(r.a, r.b) for r in found[:6]] == [("b ", "x "), ("", "b "), ("a b ", ""), ("one ", "two three "), ("", ""), ("bc ", "b c ")]
+    assert all(r.whole == r.cut for r in found)
+
+
 def test_rows_that_share_an_id_lose_only_their_own_repeats(spark):
     rows = [(1, "a line that is here twice\nfirst", "", 1), (2, "a line that is here twice\nsecond", "", 1), (2, "unique beginning\nthird", "", 1),
             (3, "the same row again", "", 1), (3, "the same row again", "", 1)]
