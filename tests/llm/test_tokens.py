@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import tracemalloc
 import zlib
 from collections import defaultdict
 
@@ -12,7 +13,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
-from larder.llm.encoding import SPLIT, decode_ids, encode_texts
+from larder.llm.encoding import SPLIT, PartCache, decode_ids, encode_texts
 from larder.llm.packing import non_negative_least_squares, pack_documents, packing_plan
 
 # Invented texts with awkward white space, scripts and long runs.
@@ -41,6 +42,18 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, docs):
             assert bytes(found[k].decoded) == (text or "").encode()
 
 
+def test_the_part_cache_stays_small():
+    cache = PartCache(lambda part: [len(part)])
+    tracemalloc.start()
+    try:
+        for k in range(600_000):
+            cache.ids(f" {k}")
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 48 << 20, peak
+
+
 def check_packing(rows, expected, window):
     pieces, sequences = defaultdict(list), defaultdict(list)
     for r in rows:
