@@ -100,6 +100,25 @@ def test_nine_tenths_of_one_letter_edits_are_found_at_every_length(spark, sf001)
     assert len(shares) == 5 and min(shares.values()) >= 0.9, shares
 
 
+def test_edits_spread_over_the_whole_limit_are_found(spark):
+    """Invented lines, each with a copy that has as many edits as are allowed, at even distances or anywhere."""
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choices("abcdefghijklmnop", k=rng.randint(2, 9)))
+    rows = []
+    for number, length in enumerate([*range(10, 130), *range(130, 1500, 23)] * 2):
+        line = form(" ".join(word() for _ in range(length // 3 + 1))[:length])
+        most, edited = len(line) * 10 // 100, list(line)
+        places = [k * len(line) // most + rng.randrange(2) for k in range(most)] if number % 2 else rng.sample(range(len(line)), most)
+        for k in places:
+            if k < len(line) and line[k] != " ":
+                edited[k] = rng.choice(["z", "", line[k] + "z"] if number % 3 else ["z"])
+        edited = "".join(edited)
+        if within(line, form(edited), max(len(line), len(form(edited))) * 10 // 100):
+            rows += [(number, line, "", 1), (number + 1_000_000, edited, "", 1)]
+    found = {r.doc_id for r in repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert len(rows) > 600 and {doc for doc, *_ in rows if doc >= 1_000_000} <= found
+
+
 def test_only_the_differing_part_of_two_lines_is_compared(spark):
     pairs = [("a b c d", "a x c d"), ("a b", "a b b"), ("a b a b", "a b"), ("one", "two three"), ("same", "same"), ("a bc d", "a b c d")]
     rng = random.Random(3)
