@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+from larder.llm import lines as search
 from larder.llm.lines import differing_part, drop_repeated_lines, repeated_lines, strip_repeated_lines
 
 SCHEMA = "doc_id long, text string, line string, kept int"
@@ -119,6 +120,17 @@ def test_edits_spread_over_the_whole_limit_are_found(spark):
     assert len(rows) > 600 and {doc for doc, *_ in rows if doc >= 1_000_000} <= found
 
 
+def test_a_search_in_turns_finds_the_same_pairs(spark, monkeypatch):
+    forms = sorted({form(line) for _, text in made_up_docs() if text for line in text.split("\n") if form(line)})
+    table = spark.createDataFrame([(x.encode(), x) for x in forms], "print binary, form string").localCheckpoint()
+    whole = search.candidate_pairs(table, 90)
+    monkeypatch.setattr(search, "TURN", 20)
+    turns = search.candidate_pairs(table, 90)
+    found = [{(bytes(r.print), bytes(r.other)) for r in turn.distinct().collect()} for turn in turns]
+    assert len(whole) == 1 and len(turns) == search.TURNS and sum(map(bool, found)) > 1
+    assert set().union(*found) == {(bytes(r.print), bytes(r.other)) for r in whole[0].distinct().collect()}
+
+
 def test_only_the_differing_part_of_two_lines_is_compared(spark):
     pairs = [("a b c d", "a x c d"), ("a b", "a b b"), ("a b a b", "a b"), ("one", "two three"), ("same", "same"), ("a bc d", "a b c d")]
     rng = random.Random(3)
