@@ -55,6 +55,23 @@ def test_nesting_is_the_inverse_of_exploding(spark):
     assert rows(back) == rows(lines, "order_id", "item_id", "quantity", "unit_price")
 
 
+def test_nesting_keeps_repeats_and_missing_values_and_shuffles_each_field_once(spark):
+    lines = spark.createDataFrame([
+        ("o", "A", "Dish", "Mains", 2, Decimal("1.25")), (None, "A", None, "Mains", 1, Decimal("3.00")),
+        ("o", "A", None, "Mains", 2, Decimal("1.25")), ("o", None, "Soup", None, None, Decimal("4.00")),
+        ("o", "A", "Dish", "Mains", 2, Decimal("1.25")), ("p", "B", "Dish", "Mains", 1, None),
+    ], "order_id string, item_id string, item_name string, category string, quantity int, unit_price decimal(10,2)").repartition(3)
+    nested = P.nest_order_lines(lines)
+    price, total = Decimal("1.25"), Decimal("2.50")
+    assert {r.order_id: (r.total_amount, r.line_count, [tuple(x) for x in r["items"]]) for r in nested.collect()} == {
+        "o": (3 * total, 4, [(None, "Soup", None, None, Decimal("4.00"), None), ("A", None, "Mains", 2, price, total),
+                             ("A", "Dish", "Mains", 2, price, total), ("A", "Dish", "Mains", 2, price, total)]),
+        "p": (None, 1, [("B", "Dish", "Mains", 1, None, None)]),
+        None: (Decimal("3.00"), 1, [("A", None, "Mains", 1, Decimal("3.00"), Decimal("3.00"))]),
+    }
+    assert nested._jdf.queryExecution().optimizedPlan().toString().count("category, category#") == 1
+
+
 def test_sample_is_repeatable_and_close_to_the_fraction(spark):
     facts = S.fact_orders(B.bronze_from_history(history_df(spark, [
         order(order_id=f"O{i}") for i in range(4000)])))
