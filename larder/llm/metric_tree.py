Largest inner products (op7_exact_top_k): take queries down the tree together

Symptom: The search took 1643 CPU seconds per GB of input, 1331 of them in Python (0.02 GB input).
Evidence: One stage held nearly all of the time. Each query walked the tree on its own, with several small array operations for each page it met.
Fix: Up to 1024 queries now go down the same tree together, each first into its most promising page, and a leaf scores all queries that still need it in one product. Bounds, tie order and results are the same.
Effect: at 0.6 GB of input CPU 245 -> 148 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 22 -> 3 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 7988 -> 580 s, shuffle 0.47 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.08 GB, longest task 699 -> 33 s, peak JVM execution memory of a task 189 -> 189 MB; with hot keys, at 0.6 GB of input CPU 203 -> 122 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 18 -> 3 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import heapq
-
 import numpy as np
 from pyspark.sql import DataFrame, functions as F
 
@@ -35,14 +33,65 @@ class Page:
             self.rows, self.apart = members[order], apart[order]
 
 
-def metric_search(page_rows: int, fan_out: int):
+NO_SCORE = -(2**63 - 1)
+
+
+class Search:
+    """The ``k`` largest inner products of each query with the rows it has met so far, best first.
+
+    ``asked`` and ``scored`` hold whole numbers; ``points`` are the queries as points of the tree.
+    """
+
+    def __init__(self, scored: np.ndarray, longest: float, asked: np.ndarray, k: int):
+        self.scored, self.asked, self.k = scored, asked, k
+        self.points = np.column_stack((asked.astype(float), np.zeros(len(asked))))
+        self.squares = (self.points**2).sum(axis=1) + longest
+        self.slack = 1e-6 * (1 + np.linalg.norm(self.points, axis=1) + np.sqrt(longest))  # rounding of distances
+        self.reach = np.full(len(asked), np.inf)  # the k best rows are no farther away than this
+        self.rows = np.full((len(asked), k), -1)
+        self.scores = np.full((len(asked), k), NO_SCORE, scored.dtype)
+
+    def visit(self, page: Page, who: np.ndarray, away: np.ndarray) -> None:
+        """Search a page for the queries ``who``, which are ``away`` from its pivot."""
+        if not page.pages:
+            low = np.searchsorted(page.apart, (away - self.reach[who]).min())
+            high = np.searchsorted(page.apart, (away + self.reach[who]).max(), side="right")
+            self.score(page.rows[low:high], who)
+            return
+        apart = np.full((len(page.pages), len(who)), np.inf)
+        for entry, child in enumerate(page.pages):
+            near = np.abs(away - page.apart[entry]) - child.radius <= self.reach[who]
+            apart[entry, near] = np.linalg.norm(self.points[who[near]] - child.pivot, axis=1)
+        least = apart - page.radii[:, None]
+        nearest = least.argmin(axis=0)
+        for first in (True, False):
+            for entry, child in enumerate(page.pages):
+                ready = ((nearest == entry) == first) & (least[entry] <= self.reach[who])
+                if ready.any():
+                    self.visit(child, who[ready], apart[entry, ready])
+
+    def score(self, rows: np.ndarray, who: np.ndarray) -> None:
+        """Score rows for the queries ``who`` and keep the k best of each; equal scores go to the smaller row."""
+        scores = self.asked[who] @ self.scored[rows].T
+        better = (scores >= self.scores[who, -1:]).any(axis=1)
+        who, scores = who[better], np.hstack((self.scores[who[better]], scores[better]))
+        rows = np.hstack((self.rows[who], np.tile(rows, (len(who), 1))))
+        best = np.lexsort((rows, -scores))[:, : self.k]
+        self.rows[who], self.scores[who] = np.take_along_axis(rows, best, 1), np.take_along_axis(scores, best, 1)
+        who = who[self.rows[who, -1] >= 0]
+        last = self.scores[who, -1].astype(float)
+        self.reach[who] = np.sqrt(np.maximum(0.0, self.squares[who] - 2 * last)) + self.slack[who]
+
+
+def metric_search(page_rows: int, fan_out: int, query_rows: int = 1024):
     """A search function that builds an M-tree over a block and asks it for the largest inner products.
 
     One more coordinate gives all rows the same length, so the largest inner
-    product is the smallest distance.  Pages wait in a queue by the least
-    distance they can hold.  A stored distance from the parent's pivot bounds an
-    entry's distance by the triangle inequality; it is computed only where that
-    bound can beat the k-th best so far.
+    product is the smallest distance.  Up to ``query_rows`` queries go down the
+    tree together, each first into the page that can hold the nearest rows.  A
+    stored distance from the parent's pivot bounds an entry's distance by the
+    triangle inequality; only queries whose k-th best so far that bound can beat
+    go on to the entry, and a leaf scores all of its queries in one product.
     """
     def nearest(rows: np.ndarray, queries: np.ndarray, k: int):
         rows, queries = rows.astype(np.int64), queries.astype(np.int64)
@@ -53,36 +102,11 @@ def metric_search(page_rows: int, fan_out: int):
         scored, asked = rows.astype(exact), queries.astype(exact)
         tree = Page(np.column_stack((numbers, np.sqrt(longest - squares))), np.arange(len(rows)), page_rows, fan_out)
         found = []
-        for number, query in enumerate(asked):
-            point = np.append(query.astype(float), 0.0)
-            length = point @ point
-            slack = 1e-6 * (1 + np.sqrt(length) + np.sqrt(longest))  # rounding of distances
-            best, score, reach = np.zeros(0, np.int64), np.zeros(0, exact), np.inf
-            first = float(np.linalg.norm(point - tree.pivot))
-            queue, ticket = [(max(0.0, first - tree.radius), 0, first, tree)], 1
-            while queue:
-                least, _, distance, page = heapq.heappop(queue)
-                if least > reach:
-                    break
-                if page.pages:
-                    near = np.flatnonzero(np.abs(distance - page.apart) - page.radii <= reach)
-                    apart = np.linalg.norm(page.pivots[near] - point, axis=1)
-                    for entry, away in zip(near, apart, strict=True):
-                        bound = max(0.0, float(away - page.radii[entry]))
-                        if bound <= reach:
-                            heapq.heappush(queue, (bound, ticket, float(away), page.pages[entry]))
-                            ticket += 1
-                    continue
-                low, high = np.searchsorted(page.apart, (distance - reach, distance + reach))
-                if low == high:
-                    continue
-                near = page.rows[low:high]
-                best, score = np.concatenate((best, near)), np.concatenate((score, scored[near] @ query))
-                order = np.lexsort((best, -score))[:k]
-                best, score = best[order], score[order]
-                if len(best) == k:
-                    reach = np.sqrt(max(0.0, length + longest - 2 * float(score[-1]))) + slack
-            found.append((np.full(len(best), number), best, score.astype(np.int64)))
+        for start in range(0, len(asked), query_rows):
+            search = Search(scored, longest, asked[start : start + query_rows], k)
+            search.visit(tree, np.arange(len(search.asked)), np.linalg.norm(search.points - tree.pivot, axis=1))
+            query, place = np.nonzero(search.rows >= 0)
+            found.append((start + query, search.rows[query, place], search.scores[query, place].astype(np.int64)))
         return tuple(np.concatenate(column) for column in zip(*found, strict=True))
 
     return nearest

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from larder.llm.forest import nearest_by_cosine
-from larder.llm.metric_tree import top_inner_products
+from larder.llm.metric_tree import Search, metric_search, top_inner_products
 
 SCHEMA = "vec_id long, embedding array<float>, vec string, id int"
 
@@ -53,6 +53,18 @@ def test_inner_products_are_exact(spark, block_rows):
     assert found == expected
 
 
+@pytest.mark.parametrize("count, width, size", [(900, 3, 4), (900, 12, 2**28), (4, 3, 4), (300, 5, 1)])
+def test_queries_go_down_the_tree_together(monkeypatch, count, width, size):
+    """Few products with leaves serve all queries; ties, equal rows, large numbers and fewer than k rows stay exact."""
+    rows, products, score = np.random.default_rng(5).integers(1 - size, size, (count, width)), [], Search.score
+    monkeypatch.setattr(Search, "score", lambda search, found, who: products.append(len(who)) or score(search, found, who))
+    queries = np.vstack((rows, 2 * rows[:50], np.zeros((1, width), int)))
+    query, row, found = metric_search(page_rows=64, fan_out=4, query_rows=500)(rows, queries, 6)
+    expected = [(q, int(r), int(scores[r])) for q, scores in enumerate(queries @ rows.T) for r in np.lexsort((np.arange(count), -scores))[:6]]
+    assert sorted(zip(query.tolist(), row.tolist(), found.tolist())) == sorted(expected)
+    assert len(products) < len(queries)
+
+
 @pytest.mark.parametrize("share, least", [(1.0, 1.0), (0.3, 0.9)])
 def test_cosines_and_recall(spark, share, least):
     rows = [*vectors(600), [0.0] * 12]
