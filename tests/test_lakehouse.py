@@ -84,6 +84,16 @@ def test_layers_follow_their_sources_and_gold_follows_silver(spark, sources):
     assert counts["bronze", "orders"] == counts["silver", "fact_orders"] == 12 and counts["bronze", "reviews"] == 6
 
 
+def test_the_inventory_looks_for_the_newest_build_once(spark, sources, monkeypatch):
+    house = Lakehouse(spark, tempfile.mkdtemp(prefix="house-"))
+    house.build(sources)
+    lookups, latest = [], house._latest
+    monkeypatch.setattr(house, "_latest", lambda name: lookups.append(name) or latest(name))
+    counts = {(r.layer, r.table_name): r.rows for r in house.inventory().collect()}
+    assert lookups == ["finished"]
+    assert counts == {(layer, table): house.read(layer, table).count() for layer, tables in LAYERS.items() for table in tables}
+
+
 def test_reading_before_the_first_build_is_refused(spark):
     with pytest.raises(ValueError):
         Lakehouse(spark, tempfile.mkdtemp(prefix="house-")).read("gold", "sales_summary")
